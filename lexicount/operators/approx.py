@@ -1,8 +1,8 @@
 """Approximate distinct counts and heavy hitters.
 
 Both are mergeable sketches that Spark aggregates partially on each executor,
-so only fixed-size sketches cross the shuffle: HyperLogLog++ for distinct
-counts and a frequent-items sketch for the most frequent terms.
+so only fixed-size sketches cross the shuffle: a HyperLogLog sketch for
+distinct counts and a frequent-items sketch for the most frequent terms.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ estimate. 0.005 selects
-# 2**16 registers (about 0.4% standard error), well inside a 2% allowance.
-DISTINCT_RSD = 0.005
-# For per-group estimates each group keeps its own sketch; 0.01 selects 2**14
-# registers (about 0.8% standard error).
-GROUP_DISTINCT_RSD = 0.01
+# log2 of the HyperLogLog register count. 2**16 registers give a relative
+# standard error of about 1.04 / 256 = 0.4%, so a 2% allowance is five
+# standard errors away.
+DISTINCT_LG_K = 16
+# Per-group estimates keep one sketch per group: 2**14 registers (0.8%
+# standard error) keep each group's estimate well inside a 5% allowance.
+GROUP_DISTINCT_LG_K = 14
 # Counters kept by the frequent-items sketch. Its count error is at most
 # about 3.5 / counters of all occurrences, so 2**16 counters keep every
 # estimate within 0.01% of the total.
@@ -25,11 +26,16 @@ TOP_ITEMS_TRACKED = 65536
 
 
 def approx_distinct(df: DataFrame, col: str, by: Sequence[str] = (), out: str = "distinct",
-                    rsd: float | None = None) -> DataFrame:
-    """Estimated number of distinct values of `col`, overall or per `by` group (BIGINT)."""
+                    lg_k: int | None = None) -> DataFrame:
+    """Estimated number of distinct values of `col`, overall or per `by` group (BIGINT).
+
+    Small counts are exact: the sketch keeps the values themselves until it
+    fills. An empty input gives 0.
+    """
     by = list(by)
-    rsd = rsd if rsd is not None else (GROUP_DISTINCT_RSD if by else DISTINCT_RSD)
-    est = F.approx_count_distinct(col, rsd).cast("bigint").alias(out)
+    lg_k = lg_k if lg_k is not None else (GROUP_DISTINCT_LG_K if by else DISTINCT_LG_K)
+    sketch = F.hll_sketch_agg(F.col(col), lg_k)
+    est = F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(out)
     return df.groupBy(*by).agg(est) if by else df.agg(est)
 
 
