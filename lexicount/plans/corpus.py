@@ -8,23 +8,21 @@ line reader yields them: each file's byte-order mark is dropped and null lines
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.functions.buckets import first_char_bucket
-from lexicount.functions.text import normalize
+from lexicount.functions.text import bigram_count_of, normalize, tokens
 from lexicount.operators.approx import approx_distinct, approx_top_items
 from lexicount.operators.counts import (
     bigram_count,
     explode_bigrams,
     explode_tokens,
-    line_stats,
     normalized_word_count,
     word_count,
 )
 from lexicount.operators.ranking import by_count_desc, number_rows, top_k, top_k_per_group
+from lexicount.plans.jobs import ordered_by_group
 from lexicount.plans.reference_sql import CLEAN_TEXT_LINES as _CLEAN
 from lexicount.plans.reference_sql import NORMALIZED_BIGRAMS as _BIGRAMS
 from lexicount.plans.reference_sql import RAW_WORDS as _WORDS
@@ -42,17 +40,6 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return text_lines(spark, folder)
 
 
-def single_row(*frames: DataFrame) -> DataFrame:
-    """Put the columns of several one-row aggregates side by side in one row.
-
-    The frames are stacked (each filling only its own columns) and folded with
-    `max`, which needs no join between them.
-    """
-    cols = [c for f in frames for c in f.columns]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    return stacked.agg(*[F.max(c).alias(c) for c in cols])
-
-
 # ---------------------------------------------------------------- per line
 
 
@@ -89,58 +76,85 @@ def normalized_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return normalized_word_count(_lines(spark, folder), "line")
 
 
-def bigram_total(spark: SparkSession, folder: str) -> DataFrame:
-    """One row: bigram occurrences and distinct bigram texts over the corpus."""
-    lines = _lines(spark, folder)
-    occurrences = line_stats(lines).agg(
-        F.coalesce(F.sum("_bigrams"), F.lit(0)).cast("bigint").alias("bigrams")
+# Single-scan summaries. Every line emits tagged items -- its raw words, its
+# bigrams, its file, and one item carrying the line's own measures. One
+# aggregation keyed by (group, tag, item) removes repeated items map-side and
+# in a single shuffle while summing the measures; a second, tiny aggregation
+# counts distinct items per tag. The corpus is read and tokenized once however
+# many measures are asked for.
+_WORD, _BIGRAM, _FILE, _LINE = 0, 1, 2, 3
+_MEASURES = ["lines", "null_lines", "empty_lines", "tokens", "bigrams"]
+_ITEM_TYPE = "array<struct<tag:int,item:string," + ",".join(f"{m}:bigint" for m in _MEASURES) + ">>"
+
+
+def _item(tag: int, item, **measures):
+    """One tagged item; measures not given are 0."""
+    vals = [measures.get(m, F.lit(0)).cast("bigint").alias(m) for m in _MEASURES]
+    return F.struct(F.lit(tag).alias("tag"), item.cast("string").alias("item"), *vals)
+
+
+def _tag_totals(lines: DataFrame, by: list[str], words: bool, bigrams: bool, files: bool) -> DataFrame:
+    """by..., _tag, distinct items of the tag, and the summed line measures (tag _LINE)."""
+    raw = tokens("line")
+    normed = tokens(normalize("line"))
+    n_raw = F.coalesce(F.size(raw), F.lit(0))
+    n_pairs = bigram_count_of(normed)
+    parts = [F.array(_item(
+        _LINE, F.lit(None),
+        lines=F.lit(1), null_lines=F.col("line").isNull().cast("int"),
+        empty_lines=(F.col("line").isNotNull() & (n_raw == 0)).cast("int"),
+        tokens=n_raw, bigrams=n_pairs,
+    ))]
+    if words:
+        parts.append(F.transform(raw, lambda t: _item(_WORD, t)))
+    if bigrams:
+        parts.append(F.zip_with(
+            F.slice(normed, 1, n_pairs), F.slice(normed, 2, n_pairs),
+            lambda a, b: _item(_BIGRAM, F.concat(a, F.lit(" "), b)),
+        ))
+    if files:
+        parts.append(F.array(_item(_FILE, F.col("file_path"))))
+    items = F.concat(*[F.coalesce(p, F.array().cast(_ITEM_TYPE)) for p in parts])
+    exploded = lines.select(*by, F.explode(items).alias("_it")).select(*by, "_it.*")
+    per_item = exploded.groupBy(*by, "tag", "item").agg(*[F.sum(m).alias(m) for m in _MEASURES])
+    return per_item.groupBy(*by, F.col("tag").alias("_tag")).agg(
+        F.count(F.lit(1)).alias("_distinct"), *[F.sum(m).alias(m) for m in _MEASURES]
     )
-    distinct = explode_bigrams(lines).agg(F.count_distinct("bigram").alias("distinct_bigrams"))
-    return single_row(occurrences, distinct).select(
-        "bigrams", F.coalesce("distinct_bigrams", F.lit(0)).cast("bigint").alias("distinct_bigrams")
+
+
+def _fold_tags(totals: DataFrame, by: list[str]) -> DataFrame:
+    """One row per group with the distinct counts and measures side by side."""
+    def pick(tag: int, col: str):
+        return F.coalesce(F.max(F.when(F.col("_tag") == tag, F.col(col))), F.lit(0)).cast("bigint")
+
+    return totals.groupBy(*by).agg(
+        *[pick(_LINE, m).alias(m) for m in _MEASURES],
+        pick(_WORD, "_distinct").alias("distinct_words"),
+        pick(_BIGRAM, "_distinct").alias("distinct_bigrams"),
+        pick(_FILE, "_distinct").alias("files"),
     )
 
 
+def bigram_total(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: bigram occurrences and distinct bigram texts over the corpus."""
+    totals = _tag_totals(_lines(spark, folder), [], words=False, bigrams=True, files=False)
+    return _fold_tags(totals, []).select("bigrams", "distinct_bigrams")
+
+
 def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row size summary: files, lines, null and empty lines, tokens, words, bigrams."""
-    lines = _lines(spark, folder)
-    per_line = line_stats(lines).agg(
-        F.count_distinct("file_path").alias("files"),
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum("_null"), F.lit(0)).alias("null_lines"),
-        F.coalesce(F.sum(((F.col("_tokens") == 0) & F.col("line").isNotNull()).cast("bigint")), F.lit(0)).alias("empty_lines"),
-        F.coalesce(F.sum("_tokens"), F.lit(0)).alias("tokens"),
-        F.coalesce(F.sum("_bigrams"), F.lit(0)).alias("bigrams"),
+    totals = _tag_totals(_lines(spark, folder), [], words=True, bigrams=True, files=True)
+    return _fold_tags(totals, []).select(
+        "files", "lines", "null_lines", "empty_lines", "tokens", "distinct_words", "bigrams",
+        "distinct_bigrams",
     )
-    words = explode_tokens(lines).agg(F.count_distinct("word").alias("distinct_words"))
-    pairs = explode_bigrams(lines).agg(F.count_distinct("bigram").alias("distinct_bigrams"))
-    row = single_row(per_line, words, pairs)
-    cols = ["files", "lines", "null_lines", "empty_lines", "tokens", "distinct_words", "bigrams", "distinct_bigrams"]
-    return row.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
 def token_totals_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: lines, null lines, raw tokens, distinct raw words and bigram occurrences."""
-    lines = _lines(spark, folder)
-    per_file = line_stats(lines).groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("_null").alias("null_lines"),
-        F.sum("_tokens").alias("tokens"),
-        F.sum("_bigrams").alias("bigrams"),
-    )
-    # Distinct words per file, exactly: (file, word) pairs grouped, then counted per file.
-    words = (
-        explode_tokens(lines, keep="file_path")
-        .select("file_path", "word").distinct()
-        .groupBy("file_path").agg(F.count(F.lit(1)).alias("distinct_words"))
-    )
-    return per_file.join(words, "file_path", "left").select(
-        "file_path",
-        "lines",
-        "null_lines",
-        "tokens",
-        F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
-        "bigrams",
+    totals = _tag_totals(_lines(spark, folder), ["file_path"], words=True, bigrams=False, files=False)
+    return _fold_tags(totals, ["file_path"]).select(
+        "file_path", "lines", "null_lines", "tokens", "distinct_words", "bigrams"
     )
 
 
@@ -187,14 +201,13 @@ def word_bucket_sort(spark: SparkSession, folder: str, out: str | None = None) -
     """The vocabulary in ten first-character buckets, each ordered bytewise.
 
     Returns bucket, position, word, and writes every bucket to its own folder
-    `bucket=<b>` under `out` as one file of words in position order.
+    `bucket=<b>` under `out`; its files read in name order give position order.
     """
     words = explode_tokens(_lines(spark, folder)).select("word").distinct()
     bucketed = words.withColumn("bucket", first_char_bucket("word"))
     numbered = number_rows(bucketed, ["word"], within="bucket", name="word-buckets")
     out = out or new_output_dir(spark, "word-bucket-sort")
-    layout = numbered.repartition("bucket").sortWithinPartitions("bucket", "position")
-    write_partitioned_delimited(layout, out, "bucket", ["word"])
+    write_partitioned_delimited(ordered_by_group(numbered, "bucket", "position"), out, "bucket", ["word"])
     return numbered.select("bucket", "position", "word")
 
 

@@ -176,12 +176,22 @@ def bucket_sort_records(records: DataFrame, dst: str, rejects_dst: str) -> DataF
     """
     bucketed = records.withColumn("bucket", first_char_bucket("key"))
     numbered = number_rows(bucketed, ["key", "value"], within="bucket", name="bucketed-records")
-    layout = numbered.repartition("bucket").sortWithinPartitions("bucket", "position")
+    layout = ordered_by_group(numbered, "bucket", "position")
     write_partitioned_delimited(layout.where(F.col("bucket") != NO_BUCKET), dst, "bucket", ["key", "value"])
     write_delimited(layout.where(F.col("bucket") == NO_BUCKET), rejects_dst, ["key", "value"])
     return numbered.select("bucket", "position", "key", "value")
 
 
+def ordered_by_group(numbered: DataFrame, group: str, position: str) -> DataFrame:
+    """Range-partition numbered rows by (group, position), sorted in each partition.
+
+    Written with `partitionBy(group)`, a large group is spread over many tasks,
+    each writing one file of consecutive positions into the group's folder;
+    the files of a folder read in name order give position order.
+    """
+    return numbered.repartitionByRange(F.col(group), F.col(position)).sortWithinPartitions(group, position)
+
+
 def bucket_sort_job(spark: SparkSession, src: str | Sequence[str] | DataFrame, dst: str,
                     rejects_dst: str) -> DataFrame:
     """Parse `key<TAB>value` files and write every first-character bucket sorted by key."""

@@ -81,6 +81,8 @@ class FeedState:
         self.spark = spark
         self.out = out.rstrip("/")
         self.messages = BatchLog(spark, f"{self.out}/messages", _MESSAGE_SCHEMA)
+        # One row per batch: the latest arrival the batch delivered.
+        self.progress = BatchLog(spark, f"{self.out}/progress", "arrived_us bigint")
 
     def log(self, name: str, schema: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.out}/{name}", schema)
@@ -107,12 +109,14 @@ class FeedState:
         )
 
     def progress_before(self, batch_id: int) -> int | None:
-        """Latest first arrival committed by earlier batches, in epoch microseconds."""
-        earlier = self.messages.read().where(F.col("batch_id") < batch_id)
-        return earlier.agg(F.max(F.unix_micros("first_arrival_ts")).alias("p")).collect()[0]["p"]
+        """Latest arrival delivered by earlier batches, in epoch microseconds (None at first)."""
+        earlier = self.progress.read().where(F.col("batch_id") < batch_id)
+        return earlier.agg(F.max("arrived_us").alias("p")).collect()[0]["p"]
 
-    def record_messages(self, batch_id: int, fresh: DataFrame) -> None:
+    def record_messages(self, batch_id: int, fresh: DataFrame, batch: DataFrame) -> None:
+        """Commit this batch's first deliveries, then how far the feed has advanced."""
         self.messages.append(batch_id, fresh.select(*[c.split(" ")[0] for c in _MESSAGE_SCHEMA.split(", ")]))
+        self.progress.append(batch_id, batch.agg(F.max(F.unix_micros("arrival_ts")).alias("arrived_us")))
 
 
 def _delay_us():
@@ -138,30 +142,20 @@ def _hour(ts: str = "event_ts"):
     return F.date_trunc("hour", F.col(ts)).alias("window_start")
 
 
-def _closing_hours(state: FeedState, batch_id: int, fresh: DataFrame) -> DataFrame:
-    """Event hours that this batch moves past the point where they could still change.
+def _closing(state: FeedState, batch_id: int, batch: DataFrame):
+    """Predicate on `window_start`: hours this batch moves past their closing time.
 
-    One row per hour h whose closing time h + 1 hour + allowance falls in
-    (progress before this batch, progress after it]. Only the two progress
-    numbers are gathered, as epoch microseconds.
+    An hour h closes at h + 1 hour + the lateness allowance. The hours that
+    close in this batch are those whose closing time falls in (progress
+    before the batch, progress after it]; only those two numbers are gathered.
     """
     before = state.progress_before(batch_id)
-    now = fresh.agg(F.max(F.unix_micros("first_arrival_ts")).alias("p")).collect()[0]["p"]
-    if before is not None and (now is None or now < before):
-        now = before
-    if now is None or now == before:
-        return state.spark.createDataFrame([], "window_start timestamp")
-    lag_us = (HOUR_SECONDS + LATE_AFTER_SECONDS) * 1_000_000
-    hours = (
-        state.messages.read().where(F.col("batch_id") < batch_id).select("event_ts")
-        .unionByName(fresh.select("event_ts"))
-        .select(_hour()).distinct()
-    )
-    closes = F.unix_micros("window_start") + F.lit(lag_us)
+    now = batch.agg(F.max(F.unix_micros("arrival_ts")).alias("p")).collect()[0]["p"]
+    if now is None or (before is not None and now <= before):
+        return F.lit(False)
+    closes = F.unix_micros("window_start") + F.lit((HOUR_SECONDS + LATE_AFTER_SECONDS) * 1_000_000)
     cond = closes <= F.lit(now)
-    if before is not None:
-        cond = cond & (closes > F.lit(before))
-    return hours.where(cond)
+    return cond if before is None else cond & (closes > F.lit(before))
 
 
 # ------------------------------------------------------------------ queries
@@ -175,7 +169,7 @@ def feed_dedup(spark: SparkSession, source: str, out: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh_all = batch.groupBy("msg_id").agg(F.count(F.lit(1)).alias("copies"))
         copies.append(batch_id, fresh_all)
-        state.record_messages(batch_id, state.new_messages(batch, batch_id))
+        state.record_messages(batch_id, state.new_messages(batch, batch_id), batch)
 
     run_until_caught_up(read_parquet_stream(spark, source, FEED_SCHEMA), handle, f"{out}/_checkpoint")
     total = copies.read().groupBy("msg_id").agg(F.sum("copies").alias("copies"))
@@ -192,7 +186,7 @@ def feed_word_counts(spark: SparkSession, source: str, out: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = state.new_messages(batch, batch_id)
         counts.append(batch_id, explode_tokens(fresh, "line", "word").groupBy("word").count())
-        state.record_messages(batch_id, fresh)
+        state.record_messages(batch_id, fresh, batch)
 
     run_until_caught_up(read_parquet_stream(spark, source, FEED_SCHEMA), handle, f"{out}/_checkpoint")
     return counts.read().groupBy("word").agg(F.sum("count").alias("count"))
@@ -206,7 +200,7 @@ def feed_top_bigrams(spark: SparkSession, source: str, out: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = state.new_messages(batch, batch_id)
         counts.append(batch_id, explode_bigrams(fresh, "line", "bigram").groupBy("bigram").count())
-        state.record_messages(batch_id, fresh)
+        state.record_messages(batch_id, fresh, batch)
 
     run_until_caught_up(read_parquet_stream(spark, source, FEED_SCHEMA), handle, f"{out}/_checkpoint")
     merged = counts.read().groupBy("bigram").agg(F.sum("count").alias("count"))
@@ -239,11 +233,10 @@ def _hourly(spark: SparkSession, source: str, out: str, schema: str,
         fresh = state.new_messages(batch, batch_id)
         partial.append(batch_id, per_batch(_on_time(fresh)))
         late.append(batch_id, _late(fresh))
-        hours = _closing_hours(state, batch_id, fresh)
-        upto = partial.read().where(F.col("batch_id") <= batch_id).drop("batch_id")
-        done = upto.join(F.broadcast(hours), "window_start", "left_semi")
+        closing = _closing(state, batch_id, batch)
+        done = partial.read().where((F.col("batch_id") <= batch_id) & closing).drop("batch_id")
         closed.append(batch_id, present(merge(done)))
-        state.record_messages(batch_id, fresh)
+        state.record_messages(batch_id, fresh, batch)
 
     run_until_caught_up(read_parquet_stream(spark, source, FEED_SCHEMA), handle, f"{out}/_checkpoint")
     return present(merge(partial.read().drop("batch_id")))
@@ -314,7 +307,7 @@ def late_messages(spark: SparkSession, source: str, out: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = state.new_messages(batch, batch_id)
         late.append(batch_id, _late(fresh))
-        state.record_messages(batch_id, fresh)
+        state.record_messages(batch_id, fresh, batch)
 
     run_until_caught_up(read_parquet_stream(spark, source, FEED_SCHEMA), handle, f"{out}/_checkpoint")
     return late.read().drop("batch_id")

@@ -108,7 +108,7 @@ def test_bucket_sort_job(spark, tmp_out):
     for r in sorted(got, key=lambda r: (r.bucket, r.position)):
         buckets.setdefault(r.bucket, []).append(r.key)
     assert buckets == {-1: ["", "_x", "é"], 0: ["0"], 3: ["Cat", "apple", "bee"], 4: ["Dog", "dig"]}
-    assert part_lines(f"{tmp_out}/buckets/bucket=3") == [["Cat\t2", "apple\t1", "bee\t4"]]
+    assert [x for f in part_lines(f"{tmp_out}/buckets/bucket=3") for x in f] == ["Cat\t2", "apple\t1", "bee\t4"]
     assert sorted(line for f in part_lines(f"{tmp_out}/rejects") for line in f) == ["\t8", "_x\t6", "é\t7"]
 
 
