@@ -21,7 +21,13 @@ from lexicount.operators.layout import (
     shard_layout,
     total_order_layout,
 )
-from lexicount.operators.ranking import by_count_desc, number_rows, top_k, top_k_per_group
+from lexicount.operators.ranking import (
+    by_count_desc,
+    number_rows,
+    order_by_count,
+    top_k,
+    top_k_per_group,
+)
 from lexicount.operators.sampling import (
     assign_ranges,
     bounds_list,
@@ -58,6 +64,7 @@ __all__ = [
     "merge_counts",
     "normalized_word_count",
     "number_rows",
+    "order_by_count",
     "range_id",
     "read_store",
     "sample_keys",

@@ -211,6 +211,34 @@ def word_bucket_sort(spark: SparkSession, folder: str, out: str | None = None) -
     return numbered.select("bucket", "position", "word")
 
 
+def word_frequency_spectrum(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency of frequencies: for each occurrence count n, how many raw words occur n times.
+
+    The spectrum shows how the vocabulary is spread between a few very common
+    words and many rare ones (words seen once dominate a growing corpus).
+    Returns occurrences, words.
+    """
+    counts = word_count(_lines(spark, folder))
+    return counts.groupBy(F.col("count").alias("occurrences")).agg(F.count(F.lit(1)).alias("words"))
+
+
+def bigram_successors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each normalized word, the ten words that most often follow it.
+
+    Returns word, position (1..10), next_word, count; ties by next word
+    ascending bytewise. This is the next-word table of a bigram model.
+    """
+    pairs = explode_bigrams(_lines(spark, folder), "line", "bigram")
+    split = pairs.select(
+        F.substring_index("bigram", " ", 1).alias("word"),
+        F.substring_index("bigram", " ", -1).alias("next_word"),
+    )
+    counts = split.groupBy("word", "next_word").count()
+    return top_k_per_group(counts, "word", by_count_desc("count", "next_word"), TOP_K).select(
+        "word", "position", "next_word", "count"
+    )
+
+
 # ------------------------------------------------------------- approximate
 
 
@@ -319,3 +347,13 @@ WORD_BUCKET_SORT_SQL = f"""WITH {_WORDS},
 v AS (SELECT DISTINCT word FROM words),
 b AS (SELECT {_bucket('word')} AS bucket, word FROM v)
 SELECT bucket, row_number() OVER (PARTITION BY bucket ORDER BY word) AS position, word FROM b"""
+
+WORD_FREQUENCY_SPECTRUM_SQL = f"""WITH {_WORDS},
+c AS (SELECT word, count(*) AS n FROM words GROUP BY 1)
+SELECT n AS occurrences, count(*) AS words FROM c GROUP BY 1"""
+
+BIGRAM_SUCCESSORS_SQL = f"""WITH {_BIGRAMS},
+c AS (SELECT split_part(bigram, ' ', 1) AS word, split_part(bigram, ' ', 2) AS next_word, count(*) AS count
+      FROM bigrams GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY word ORDER BY count DESC, next_word) AS position FROM c)
+SELECT word, CAST(position AS INTEGER) AS position, next_word, count FROM r WHERE position <= 10"""

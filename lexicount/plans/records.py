@@ -83,6 +83,21 @@ def approx_distinct_record_keys(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct(_records(spark, folder), "key", out="distinct_keys")
 
 
+def record_key_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key: records and distinct values, hottest keys first, with their rank.
+
+    Shows which keys dominate before choosing range splits for a sort.
+    Returns position (rows descending, then key bytewise), key, rows,
+    distinct_values.
+    """
+    per_value = _records(spark, folder).groupBy("key", "value").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_value.groupBy("key").agg(
+        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_values")
+    )
+    ranked = number_rows(per_key, [F.col("rows").desc(), F.col("key")], name="key-fanout")
+    return ranked.select("position", "key", "rows", "distinct_values")
+
+
 # ------------------------------------------------------- sample and ranges
 
 
@@ -222,3 +237,7 @@ kept AS (SELECT record_id, parts[1] AS field0, parts[2] AS field1,
 SELECT CAST(h % 10 AS INTEGER) AS shard,
        row_number() OVER (PARTITION BY h % 10 ORDER BY h, record_id) AS position, field0, field1
 FROM kept"""
+
+RECORD_KEY_FANOUT_SQL = f"""WITH {_RECORDS},
+k AS (SELECT key, count(*) AS rows, count(DISTINCT value) AS distinct_values FROM records GROUP BY 1)
+SELECT row_number() OVER (ORDER BY rows DESC, key) AS position, key, rows, distinct_values FROM k"""

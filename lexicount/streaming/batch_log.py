@@ -64,7 +64,7 @@ class BatchLog:
         except AnalysisException:
             return empty
         cols = [c.strip().split(" ")[0] for c in self.schema.split(",")]
-        # The commit table holds one row per batch, so it is broadcast.
-        return data.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi").select(
+        # One commit row per batch; adaptive execution broadcasts it while small.
+        return data.join(commits, ["batch_id", "attempt"], "left_semi").select(
             "batch_id", *cols
         )

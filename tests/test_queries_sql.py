@@ -69,6 +69,9 @@ CASES = [
     (streams.stream_channel_token_totals, streams.STREAM_CHANNEL_TOKEN_TOTALS_SQL),
     (streams.stream_late_messages, streams.STREAM_LATE_MESSAGES_SQL),
     (streams.stream_feed_dedup, streams.STREAM_FEED_DEDUP_SQL),
+    (corpus.word_frequency_spectrum, corpus.WORD_FREQUENCY_SPECTRUM_SQL),
+    (corpus.bigram_successors, corpus.BIGRAM_SUCCESSORS_SQL),
+    (records.record_key_fanout, records.RECORD_KEY_FANOUT_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
