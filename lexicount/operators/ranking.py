@@ -89,16 +89,20 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], within: str | None
     the rows themselves, so a group holding a third of the data is numbered by
     many tasks.
 
-    Rows equal in all order columns get consecutive positions in an
-    unspecified order.
+    Rows equal in all order columns get consecutive positions, in input order
+    where the input order is stable; they never force a range onto one task.
     """
     spark = df.sparkSession
-    keys = ([F.col(within).asc()] if within else []) + _cols(order)
+    data_cols = df.columns
+    # The input position is the last sort key: rows equal in every order column
+    # (a hot duplicate) can then still be cut into several ranges.
+    keys = ([F.col(within).asc()] if within else []) + _cols(order) + [F.col("_seq")]
     path = new_output_dir(spark, name)
-    df.orderBy(*keys).write.mode("errorifexists").parquet(path)
+    df.withColumn("_seq", F.monotonically_increasing_id()).orderBy(*keys).drop("_seq").write.mode(
+        "errorifexists"
+    ).parquet(path)
 
     back = spark.read.parquet(path)
-    data_cols = back.columns
     tagged = back.select(
         "*",
         _file_order(F.col("_metadata.file_name")).alias("_part"),
