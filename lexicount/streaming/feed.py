@@ -118,6 +118,16 @@ class FeedState:
         self.messages.append(batch_id, fresh.select(*[c.split(" ")[0] for c in _MESSAGE_SCHEMA.split(", ")]))
         self.progress.append(batch_id, batch.agg(F.max(F.unix_micros("arrival_ts")).alias("arrived_us")))
 
+    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Commit the batch's first deliveries and return them as committed.
+
+        Every other output of the batch is derived from the committed rows,
+        which are read back from the log: the de-duplication runs once per
+        batch, and a replayed batch sees exactly what its first attempt wrote.
+        """
+        self.record_messages(batch_id, self.new_messages(batch, batch_id), batch)
+        return self.messages.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+
 
 def _delay_us():
     return F.unix_micros("first_arrival_ts") - F.unix_micros("event_ts")
@@ -139,10 +149,13 @@ def _late(messages: DataFrame) -> DataFrame:
 
 
 def _hour(ts: str = "event_ts"):
-    return F.date_trunc("hour", F.col(ts)).alias("window_start")
+    """The UTC hour that contains `ts`, whatever the session time zone."""
+    hour_us = HOUR_SECONDS * 1_000_000
+    start = F.floor(F.unix_micros(F.col(ts)) / hour_us) * hour_us
+    return F.timestamp_micros(start.cast("bigint")).alias("window_start")
 
 
-def _closing(state: FeedState, batch_id: int, batch: DataFrame):
+def _closing(state: FeedState, batch_id: int):
     """Predicate on `window_start`: hours this batch moves past their closing time.
 
     An hour h closes at h + 1 hour + the lateness allowance. The hours that
@@ -150,7 +163,7 @@ def _closing(state: FeedState, batch_id: int, batch: DataFrame):
     before the batch, progress after it]; only those two numbers are gathered.
     """
     before = state.progress_before(batch_id)
-    now = batch.agg(F.max(F.unix_micros("arrival_ts")).alias("p")).collect()[0]["p"]
+    now = state.progress_before(batch_id + 1)
     if now is None or (before is not None and now <= before):
         return F.lit(False)
     closes = F.unix_micros("window_start") + F.lit((HOUR_SECONDS + LATE_AFTER_SECONDS) * 1_000_000)
@@ -167,9 +180,8 @@ def feed_dedup(spark: SparkSession, source: str, out: str) -> DataFrame:
     copies = state.log("copies", "msg_id bigint, copies bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh_all = batch.groupBy("msg_id").agg(F.count(F.lit(1)).alias("copies"))
-        copies.append(batch_id, fresh_all)
-        state.record_messages(batch_id, state.new_messages(batch, batch_id), batch)
+        copies.append(batch_id, batch.groupBy("msg_id").agg(F.count(F.lit(1)).alias("copies")))
+        state.admit(batch, batch_id)
 
     run_until_caught_up(read_parquet_stream(spark, source, FEED_SCHEMA), handle, f"{out}/_checkpoint")
     total = copies.read().groupBy("msg_id").agg(F.sum("copies").alias("copies"))
@@ -184,9 +196,8 @@ def feed_word_counts(spark: SparkSession, source: str, out: str) -> DataFrame:
     counts = state.log("counts", "word string, count bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = state.new_messages(batch, batch_id)
+        fresh = state.admit(batch, batch_id)
         counts.append(batch_id, explode_tokens(fresh, "line", "word").groupBy("word").count())
-        state.record_messages(batch_id, fresh, batch)
 
     run_until_caught_up(read_parquet_stream(spark, source, FEED_SCHEMA), handle, f"{out}/_checkpoint")
     return counts.read().groupBy("word").agg(F.sum("count").alias("count"))
@@ -198,9 +209,8 @@ def feed_top_bigrams(spark: SparkSession, source: str, out: str) -> DataFrame:
     counts = state.log("counts", "bigram string, count bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = state.new_messages(batch, batch_id)
+        fresh = state.admit(batch, batch_id)
         counts.append(batch_id, explode_bigrams(fresh, "line", "bigram").groupBy("bigram").count())
-        state.record_messages(batch_id, fresh, batch)
 
     run_until_caught_up(read_parquet_stream(spark, source, FEED_SCHEMA), handle, f"{out}/_checkpoint")
     merged = counts.read().groupBy("bigram").agg(F.sum("count").alias("count"))
@@ -230,13 +240,12 @@ def _hourly(spark: SparkSession, source: str, out: str, schema: str,
                                            for f in closed_cols.schema.fields))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = state.new_messages(batch, batch_id)
+        fresh = state.admit(batch, batch_id)
         partial.append(batch_id, per_batch(_on_time(fresh)))
         late.append(batch_id, _late(fresh))
-        closing = _closing(state, batch_id, batch)
+        closing = _closing(state, batch_id)
         done = partial.read().where((F.col("batch_id") <= batch_id) & closing).drop("batch_id")
         closed.append(batch_id, present(merge(done)))
-        state.record_messages(batch_id, fresh, batch)
 
     run_until_caught_up(read_parquet_stream(spark, source, FEED_SCHEMA), handle, f"{out}/_checkpoint")
     return present(merge(partial.read().drop("batch_id")))
@@ -305,9 +314,7 @@ def late_messages(spark: SparkSession, source: str, out: str) -> DataFrame:
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = state.new_messages(batch, batch_id)
-        late.append(batch_id, _late(fresh))
-        state.record_messages(batch_id, fresh, batch)
+        late.append(batch_id, _late(state.admit(batch, batch_id)))
 
     run_until_caught_up(read_parquet_stream(spark, source, FEED_SCHEMA), handle, f"{out}/_checkpoint")
     return late.read().drop("batch_id")
