@@ -62,3 +62,24 @@ def test_number_rows_does_not_depend_on_input_partitioning(spark):
     pa = {r.id: r.position for r in number_rows(a, ["k", "id"]).collect()}
     pb = {r.id: r.position for r in number_rows(b, ["k", "id"]).collect()}
     assert pa == pb
+
+
+def test_top_k_is_a_prefix_of_the_full_ranking(spark):
+    rnd = random.Random(13)
+    rows = [(f"w{rnd.randint(0, 60)}", rnd.randint(1, 9)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "term string, n long").groupBy("term").agg(F.sum("n").alias("count"))
+    order = by_count_desc("count", "term")
+    full = [(r.position, r.term) for r in number_rows(df, order).orderBy("position").collect()]
+    top = [(r.position, r.term) for r in top_k(df, order, 10).collect()]
+    assert top == full[:10]
+
+
+def test_seeded_shuffle_does_not_depend_on_partitioning(spark, tmp_out):
+    from lexicount.plans.jobs import shuffle_records
+
+    rows = [(i, f"k{i % 17}", "v") for i in range(500)]
+    a = spark.createDataFrame(rows, "id long, key string, value string").repartition(1)
+    b = spark.createDataFrame(rows, "id long, key string, value string").repartition(7, "key")
+    ra = {(r.shard, r.position): r.key for r in shuffle_records(a, "id", f"{tmp_out}-a", seed=3).collect()}
+    rb = {(r.shard, r.position): r.key for r in shuffle_records(b, "id", f"{tmp_out}-b", seed=3).collect()}
+    assert ra == rb and len(ra) == 500
