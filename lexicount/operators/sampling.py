@@ -37,7 +37,8 @@ def sample_keys(df: DataFrame, key: str, id_col: str, fraction: float = 0.15,
         raise ValueError("fraction must be within [0, 1]")
     if cap < 0:
         raise ValueError("cap must not be negative")
-    limit = int(fraction * HASH_RANGE)
+    # Compared as a double: h < 0.15 * 2**32 keeps h = floor(0.15 * 2**32).
+    limit = float(fraction) * HASH_RANGE
     drawn = (
         df.select(F.col(id_col), F.col(key), seeded_hash(seed, id_col).alias("h"))
         .where(F.col("h") < F.lit(limit))

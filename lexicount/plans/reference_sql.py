@@ -73,7 +73,7 @@ hashed AS (
 ),
 sample AS (
   SELECT record_id, key, h FROM hashed
-  WHERE h < CAST(0.15 * 4294967296 AS BIGINT)
+  WHERE h < 0.15 * 4294967296
   ORDER BY h, record_id LIMIT 5600000
 ),
 numbered_sample AS (

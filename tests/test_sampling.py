@@ -39,7 +39,7 @@ def test_empty_sample_gives_no_points(spark):
 def test_sample_matches_brute_force_with_a_cut(spark):
     rows = [(i, f"k{i % 37}") for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, key string").repartition(5)
-    drawn = sorted((h_of(9, i), i) for i, _ in rows if h_of(9, i) < int(0.3 * 2**32))
+    drawn = sorted((h_of(9, i), i) for i, _ in rows if h_of(9, i) < 0.3 * 2**32)
     for cap in [10, 150, 10_000]:
         got = sorted((r.h, r.id) for r in sample_keys(df, "key", "id", 0.3, cap, 9).collect())
         assert got == drawn[:cap]
@@ -50,3 +50,13 @@ def test_boundary_key_goes_to_upper_range(spark):
     points = spark.createDataFrame([(1, "m")], "boundary_no int, lower_bound string")
     got = {r.key: r.range_id for r in assign_ranges(df, "key", points).collect()}
     assert got == {"l": 0, "m": 1, "n": 1}
+
+
+def test_draw_threshold_is_not_rounded_down(spark):
+    # A fraction whose threshold lies half-way above one row's h must draw it.
+    h5 = h_of(9, 5)
+    fraction = (h5 + 0.5) / 2**32
+    df = spark.createDataFrame([(i, "k") for i in range(20)], "id long, key string")
+    got = {r.id for r in sample_keys(df, "key", "id", fraction, 100, 9).collect()}
+    assert 5 in got
+    assert got == {i for i in range(20) if h_of(9, i) < fraction * 2**32}
