@@ -38,10 +38,12 @@ def read_saved_counts(
 ) -> tuple[DataFrame, DataFrame]:
     """Saved `term<TAB>count` files as typed rows plus the lines that cannot be read.
 
-    Returns (counts, rejects): counts has `term` (renamed to `term`) and
-    `count BIGINT`; rejects has file_path, line and problem. File and line
-    number of a reject: text files carry no line numbers, so the file name is
-    given and the line itself identifies the row.
+    Returns (counts, rejects). counts has one row per valid line: the text
+    before the first tab (named `term`) and `count BIGINT`. rejects has
+    file_path, line and problem for every other line. A plain text reader does
+    not number lines, so rejects name the file and the line itself; where line
+    numbers matter, read the files as a line table and use
+    `lexicount.operators.saved_counts` instead.
     """
     lines = spark.read.text(_paths(paths)).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")

@@ -50,3 +50,22 @@ def test_invalid_lines_keep_file_and_line_number(spark):
     assert [(r.file_path, r.line_no, r.problem) for r in bad] == [("run-1/part", 2, "no_tab")]
     good = valid_counts(df, term="word").collect()
     assert [(r.word, r["count"], r.line_no) for r in good] == [("ok", 1, 1)]
+
+
+def test_read_saved_count_files(spark, tmp_out):
+    import os
+
+    from lexicount.sources.text_files import read_saved_counts
+
+    os.makedirs(tmp_out)
+    # Made-up saved runs, one with hand-edited lines.
+    with open(f"{tmp_out}/part-r-00000", "w", encoding="utf-8") as f:
+        f.write("a\t2147483647\nb\t-3\nbroken\n")
+    with open(f"{tmp_out}/part-r-00001", "w", encoding="utf-8") as f:
+        f.write("a\t1\nc\t12x\nd\t99999999999999999999\n")
+    counts, rejects = read_saved_counts(spark, tmp_out, term="word")
+    merged = dict(merge_counts(counts, "word", with_files=False).collect())
+    assert merged == {"a": 2147483648, "b": -3}
+    assert sorted((r.line, r.problem) for r in rejects.collect()) == [
+        ("broken", "no_tab"), ("c\t12x", "not_integer"), ("d\t99999999999999999999", "out_of_range")
+    ]
