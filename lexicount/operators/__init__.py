@@ -16,7 +16,7 @@ from lexicount.operators.counts import (
 from lexicount.operators.layout import (
     add_first_char_bucket,
     add_shuffle_order,
-    bucket_layout,
+    group_ordered_layout,
     hash_shard_layout,
     shard_layout,
     total_order_layout,
@@ -51,13 +51,13 @@ __all__ = [
     "assign_ranges",
     "bigram_count",
     "bounds_list",
-    "bucket_layout",
     "by_count_desc",
     "check_count_lines",
     "create_store",
     "explode_bigrams",
     "explode_lines",
     "explode_tokens",
+    "group_ordered_layout",
     "hash_shard_layout",
     "invalid_counts",
     "line_stats",

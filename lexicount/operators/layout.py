@@ -56,10 +56,11 @@ def add_first_char_bucket(df: DataFrame, key: str, bucket: str = "bucket") -> Da
     return df.withColumn(bucket, first_char_bucket(key))
 
 
-def bucket_layout(df: DataFrame, bucket: str, order: Sequence[str]) -> DataFrame:
-    """Each bucket within one partition, sorted by bucket then `order`.
+def group_ordered_layout(df: DataFrame, group: str, position: str) -> DataFrame:
+    """Range-partition numbered rows by (group, position), sorted in each partition.
 
-    Writing with `partitionBy(bucket)` then gives one sorted file per bucket
-    folder.
+    Written with `partitionBy(group)`, a large group is spread over many tasks,
+    each writing one file of consecutive positions into the group's folder;
+    the files of a folder read in name order give position order.
     """
-    return df.repartition(F.col(bucket)).sortWithinPartitions(bucket, *order)
+    return df.repartitionByRange(F.col(group), F.col(position)).sortWithinPartitions(group, position)

@@ -22,7 +22,7 @@ from lexicount.operators.counts import (
     word_count,
 )
 from lexicount.operators.ranking import by_count_desc, number_rows, top_k, top_k_per_group
-from lexicount.plans.jobs import ordered_by_group
+from lexicount.operators.layout import group_ordered_layout
 from lexicount.plans.reference_sql import CLEAN_TEXT_LINES as _CLEAN
 from lexicount.plans.reference_sql import NORMALIZED_BIGRAMS as _BIGRAMS
 from lexicount.plans.reference_sql import RAW_WORDS as _WORDS
@@ -207,7 +207,7 @@ def word_bucket_sort(spark: SparkSession, folder: str, out: str | None = None) -
     bucketed = words.withColumn("bucket", first_char_bucket("word"))
     numbered = number_rows(bucketed, ["word"], within="bucket", name="word-buckets")
     out = out or new_output_dir(spark, "word-bucket-sort")
-    write_partitioned_delimited(ordered_by_group(numbered, "bucket", "position"), out, "bucket", ["word"])
+    write_partitioned_delimited(group_ordered_layout(numbered, "bucket", "position"), out, "bucket", ["word"])
     return numbered.select("bucket", "position", "word")
 
 

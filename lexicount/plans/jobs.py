@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 
 from lexicount.functions.buckets import NO_BUCKET, first_char_bucket
 from lexicount.operators.counts import bigram_count, word_count
-from lexicount.operators.layout import add_shuffle_order, hash_shard_layout
+from lexicount.operators.layout import (
+    add_shuffle_order,
+    group_ordered_layout,
+    hash_shard_layout,
+    shard_layout,
+)
 from lexicount.operators.ranking import by_count_desc, number_rows, top_k
 from lexicount.operators.saved_counts import invalid_counts, merge_counts, valid_counts
 from lexicount.plans.records import first_two_fields_of
@@ -129,7 +134,7 @@ def shuffle_records(records: DataFrame, id_col: str, dst: str, shards: int = 10,
     """
     drawn = add_shuffle_order(records, id_col, shards, seed)
     numbered = number_rows(drawn, ["h", id_col], within="shard", name="shuffled-records")
-    layout = numbered.repartitionById(shards, F.col("shard")).sortWithinPartitions("position")
+    layout = shard_layout(numbered, "shard", ["position"], shards)
     write_delimited(layout, dst, list(cols))
     return numbered.select("shard", "position", *cols)
 
@@ -176,22 +181,12 @@ def bucket_sort_records(records: DataFrame, dst: str, rejects_dst: str) -> DataF
     """
     bucketed = records.withColumn("bucket", first_char_bucket("key"))
     numbered = number_rows(bucketed, ["key", "value"], within="bucket", name="bucketed-records")
-    layout = ordered_by_group(numbered, "bucket", "position")
+    layout = group_ordered_layout(numbered, "bucket", "position")
     write_partitioned_delimited(layout.where(F.col("bucket") != NO_BUCKET), dst, "bucket", ["key", "value"])
     write_delimited(layout.where(F.col("bucket") == NO_BUCKET), rejects_dst, ["key", "value"])
     return numbered.select("bucket", "position", "key", "value")
 
 
-def ordered_by_group(numbered: DataFrame, group: str, position: str) -> DataFrame:
-    """Range-partition numbered rows by (group, position), sorted in each partition.
-
-    Written with `partitionBy(group)`, a large group is spread over many tasks,
-    each writing one file of consecutive positions into the group's folder;
-    the files of a folder read in name order give position order.
-    """
-    return numbered.repartitionByRange(F.col(group), F.col(position)).sortWithinPartitions(group, position)
-
-
 def bucket_sort_job(spark: SparkSession, src: str | Sequence[str] | DataFrame, dst: str,
                     rejects_dst: str) -> DataFrame:
     """Parse `key<TAB>value` files and write every first-character bucket sorted by key."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lexicount.functions.buckets import first_char_bucket
 from lexicount.functions.records import first_two_pieces
 from lexicount.operators.approx import approx_distinct
+from lexicount.operators.layout import shard_layout
 from lexicount.operators.ranking import number_rows
 from lexicount.operators.sampling import assign_ranges, sample_keys
 from lexicount.operators.sampling import split_points as choose_split_points
@@ -148,9 +149,7 @@ def range_partitioned_sort(spark: SparkSession, folder: str, out: str | None = N
     numbered = number_rows(ranged, ["key", "value", "record_id"], within="range_id",
                            name="range-sort")
     out = out or new_output_dir(spark, "range-partitioned-sort")
-    ranges = RANGES
-    layout = numbered.repartitionById(ranges, F.col("range_id")).sortWithinPartitions("position")
-    write_delimited(layout, out, ["key", "value"])
+    write_delimited(shard_layout(numbered, "range_id", ["position"], RANGES), out, ["key", "value"])
     return numbered.select(F.col("range_id").cast("int"), "position", "key", "value")
 
 
