@@ -29,7 +29,7 @@ from lexicount.operators.ranking import by_count_desc, number_rows, top_k
 from lexicount.operators.saved_counts import invalid_counts, merge_counts, valid_counts
 from lexicount.plans.records import first_two_fields_of
 from lexicount.sources.sinks import write_delimited, write_partitioned_delimited
-from lexicount.sources.text_files import read_key_values, read_lines
+from lexicount.sources.text_files import read_key_values, read_lines, read_numbered_lines
 
 
 def require_absent(spark: SparkSession, *paths: str) -> None:
@@ -197,17 +197,30 @@ def bucket_sort_job(spark: SparkSession, src: str | Sequence[str] | DataFrame, d
 # ----------------------------------------------------------- saved counts
 
 
-def top_bigrams_from_saved_counts(spark: SparkSession, src: str, dst: str, quarantine_dst: str,
-                                  k: int = 10) -> DataFrame:
-    """Restart the top-bigram job from saved bigram count lines.
+def _saved_lines(spark: SparkSession, src: str | Sequence[str] | DataFrame) -> DataFrame:
+    """Saved count lines as `file_path, line_no, line`.
 
-    `src` is a Parquet line table (file_path, line_no, line) of the saved
-    files. Invalid lines go to `quarantine_dst` with file and line number;
+    `src` is a line table (a DataFrame, or a Parquet path ending in
+    `.parquet`) or saved count text files, which are read with line numbers.
+    """
+    if isinstance(src, DataFrame):
+        return src
+    if isinstance(src, str) and src.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(src)
+    return read_numbered_lines(spark, src)
+
+
+def top_bigrams_from_saved_counts(spark: SparkSession, src: str | Sequence[str] | DataFrame, dst: str,
+                                  quarantine_dst: str, k: int = 10) -> DataFrame:
+    """Restart the top-bigram job from saved bigram count files.
+
+    `src` is the saved files themselves or a line table of them (see
+    `_saved_lines`). Invalid lines go to `quarantine_dst` with file and line number;
     valid counts are summed per bigram and the k largest are written to `dst`
     as `count<TAB>bigram` lines. Returns position, count, bigram.
     """
     require_absent(spark, dst, quarantine_dst)
-    lines = spark.read.parquet(src)
+    lines = _saved_lines(spark, src)
     invalid_counts(lines).write.mode("errorifexists").parquet(quarantine_dst)
     merged = merge_counts(valid_counts(lines, term="bigram"), "bigram", with_files=False)
     top = top_k(merged, by_count_desc("count", "bigram"), k)
@@ -215,7 +228,7 @@ def top_bigrams_from_saved_counts(spark: SparkSession, src: str, dst: str, quara
     return top.select("position", "count", "bigram")
 
 
-def word_total_from_saved_counts(spark: SparkSession, src: str, dst: str,
+def word_total_from_saved_counts(spark: SparkSession, src: str | Sequence[str] | DataFrame, dst: str,
                                  quarantine_dst: str) -> DataFrame:
     """Total the counts of saved word-count lines (the second round of the word count).
 
@@ -224,7 +237,7 @@ def word_total_from_saved_counts(spark: SparkSession, src: str, dst: str,
     Returns one row: total.
     """
     require_absent(spark, dst, quarantine_dst)
-    lines = spark.read.parquet(src)
+    lines = _saved_lines(spark, src)
     invalid_counts(lines).write.mode("errorifexists").parquet(quarantine_dst)
     total = valid_counts(lines, term="word").agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total")

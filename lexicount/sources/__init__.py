@@ -13,7 +13,12 @@ from lexicount.sources.tables import (
     table_path,
     text_lines,
 )
-from lexicount.sources.text_files import read_key_values, read_lines, read_saved_counts
+from lexicount.sources.text_files import (
+    read_key_values,
+    read_lines,
+    read_numbered_lines,
+    read_saved_counts,
+)
 
 __all__ = [
     "clean_text_lines",
@@ -23,6 +28,7 @@ __all__ = [
     "parse_record_lines",
     "read_key_values",
     "read_lines",
+    "read_numbered_lines",
     "read_saved_counts",
     "read_table",
     "record_lines",

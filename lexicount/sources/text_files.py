@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicount.functions.records import count_problem, count_value, key_of, value_of
@@ -23,6 +23,36 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(_paths(paths)).select(F.col("value").alias("line"))
 
 
+def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines with their file and 1-based line number: `file_path, line_no, line`.
+
+    Spark's line reader does not number lines, and numbering them with a sort
+    would shuffle every line. Instead each row keeps the start offset of the
+    file split it was read from and its index inside that split (rows of one
+    split are read in order by one task). One small table with a row per split
+    gives the number of lines in earlier splits of the same file, and a line's
+    number is that count plus its index in the split. The line reader itself
+    finishes a line that crosses a split boundary in the earlier split, so
+    every line is counted once.
+    """
+    raw = spark.read.text(_paths(paths)).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("file_path", "_split").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
+    )
+    earlier = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return raw.join(splits, ["file_path", "_split"]).select(
+        "file_path",
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
+        "line",
+    )
+
+
 def read_key_values(spark: SparkSession, paths: str | Sequence[str], sep: str = "\t") -> DataFrame:
     """Key/value text files: split each line at the first `sep`.
 
@@ -38,19 +68,14 @@ def read_saved_counts(
 ) -> tuple[DataFrame, DataFrame]:
     """Saved `term<TAB>count` files as typed rows plus the lines that cannot be read.
 
-    Returns (counts, rejects). counts has one row per valid line: the text
-    before the first tab (named `term`) and `count BIGINT`. rejects has
-    file_path, line and problem for every other line. A plain text reader does
-    not number lines, so rejects name the file and the line itself; where line
-    numbers matter, read the files as a line table and use
-    `lexicount.operators.saved_counts` instead.
+    Returns (counts, rejects). counts has file_path, line_no, the text before
+    the first tab (named `term`) and `count BIGINT` for every valid line;
+    rejects has file_path, line_no, line and problem for every other line.
     """
-    lines = spark.read.text(_paths(paths)).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")
-    )
+    lines = read_numbered_lines(spark, paths)
     checked = lines.withColumn("problem", count_problem("line"))
     counts = checked.where(F.col("problem").isNull()).select(
-        key_of("line").alias(term), count_value("line").alias("count")
+        "file_path", "line_no", key_of("line").alias(term), count_value("line").alias("count")
     )
-    rejects = checked.where(F.col("problem").isNotNull())
+    rejects = checked.where(F.col("problem").isNotNull()).select("file_path", "line_no", "line", "problem")
     return counts, rejects

@@ -15,6 +15,7 @@ from lexicount.plans import jobs
 def write_files(folder: str, files: dict[str, str]) -> str:
     os.makedirs(folder)
     for name, body in files.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
             f.write(body)
     return folder
@@ -118,3 +119,20 @@ def test_shuffle_two_fields_job_rejects(spark, tmp_out):
     got = jobs.shuffle_two_fields_job(spark, df, f"{tmp_out}/out", f"{tmp_out}/rej", id_col="id").collect()
     assert sorted((r.field0, r.field1) for r in got) == sorted([("k", ""), ("a", "b"), ("k", "x\ty")])
     assert [line for f in part_lines(f"{tmp_out}/rej") for line in f] == ["3\tk\t  "]
+
+
+def test_saved_count_jobs_read_text_files(spark, tmp_out):
+    # Made-up saved runs with a broken line.
+    src = write_files(f"{tmp_out}/in", {
+        "run-1/part-r-00000": "a b\t5\nc d\t2\n",
+        "run-2/part-r-00000": "a b\t1\nbroken line\nc d\t9\n",
+    })
+    top = jobs.top_bigrams_from_saved_counts(spark, [f"{src}/run-1", f"{src}/run-2"], f"{tmp_out}/top",
+                                             f"{tmp_out}/q1", k=1).collect()
+    assert [(r.position, r["count"], r.bigram) for r in top] == [(1, 11, "c d")]
+    quarantined = spark.read.parquet(f"{tmp_out}/q1").collect()
+    assert [(r.line_no, r.problem) for r in quarantined] == [(2, "no_tab")]
+    total = jobs.word_total_from_saved_counts(spark, [f"{src}/run-1", f"{src}/run-2"], f"{tmp_out}/total",
+                                              f"{tmp_out}/q2").collect()
+    assert total[0].total == 17
+    assert part_lines(f"{tmp_out}/total") == [["17"]]

@@ -66,6 +66,33 @@ def test_read_saved_count_files(spark, tmp_out):
     counts, rejects = read_saved_counts(spark, tmp_out, term="word")
     merged = dict(merge_counts(counts, "word", with_files=False).collect())
     assert merged == {"a": 2147483648, "b": -3}
-    assert sorted((r.line, r.problem) for r in rejects.collect()) == [
-        ("broken", "no_tab"), ("c\t12x", "not_integer"), ("d\t99999999999999999999", "out_of_range")
+    assert sorted((r.file_path.rsplit("/", 1)[-1], r.line_no, r.problem) for r in rejects.collect()) == [
+        ("part-r-00000", 3, "no_tab"), ("part-r-00001", 2, "not_integer"), ("part-r-00001", 3, "out_of_range")
     ]
+
+
+def test_numbered_lines_across_many_splits(spark, tmp_out):
+    import os
+
+    from lexicount.sources.text_files import read_numbered_lines
+
+    os.makedirs(tmp_out)
+    files = {
+        "big.txt": [f"line {i} " + "x" * (i % 50) for i in range(4000)],
+        "small.txt": ["only", "", "three"],
+        "crlf.txt": ["a", "b", "c"],
+    }
+    for name, lines in files.items():
+        sep = "\r\n" if name == "crlf.txt" else "\n"
+        with open(f"{tmp_out}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(sep.join(lines) + sep)
+    # Small splits force every file over several tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1024")
+    try:
+        got = {(os.path.basename(r.file_path), r.line_no): r.line for r in read_numbered_lines(spark, tmp_out).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    want = {(name, i): line for name, lines in files.items() for i, line in enumerate(lines, 1)}
+    assert got == want
