@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.functions.buckets import NO_BUCKET, first_char_bucket
+from lexicount.functions.records import key_of, value_of
 from lexicount.operators.counts import bigram_count, word_count
 from lexicount.operators.layout import (
     add_shuffle_order,
@@ -139,12 +140,26 @@ def shuffle_records(records: DataFrame, id_col: str, dst: str, shards: int = 10,
     return numbered.select("shard", "position", *cols)
 
 
-def _with_row_id(records: DataFrame, id_col: str | None) -> tuple[DataFrame, str]:
-    if id_col is not None:
-        return records, id_col
-    # Text files carry no row id. The scan's own numbering is stable for the
-    # same files and split size, which is what a reproducible draw needs.
-    return records.withColumn("_row_id", F.monotonically_increasing_id()), "_row_id"
+def _with_row_id(spark: SparkSession, src: str | Sequence[str] | DataFrame,
+                 id_col: str | None) -> tuple[DataFrame, str]:
+    """Records with a unique id for the seeded draw.
+
+    Text files are identified by file and line number ("<file>:<line>"), so
+    the draw repeats for the same files however they are split. A DataFrame
+    without an id column is numbered in scan order, which repeats for the same
+    input partitioning.
+    """
+    if isinstance(src, DataFrame):
+        if id_col is not None:
+            return src, id_col
+        return src.withColumn("_row_id", F.monotonically_increasing_id()), "_row_id"
+    lines = read_numbered_lines(spark, src)
+    records = lines.select(
+        F.concat_ws(":", "file_path", F.col("line_no").cast("string")).alias("_row_id"),
+        key_of("line").alias("key"),
+        value_of("line").alias("value"),
+    )
+    return records, "_row_id"
 
 
 def shuffle_job(spark: SparkSession, src: str | Sequence[str] | DataFrame, dst: str,
@@ -154,7 +169,7 @@ def shuffle_job(spark: SparkSession, src: str | Sequence[str] | DataFrame, dst:
     Returns shard, position, key, value.
     """
     require_absent(spark, dst)
-    records, id_col = _with_row_id(_records(spark, src), id_col)
+    records, id_col = _with_row_id(spark, src, id_col)
     return shuffle_records(records, id_col, dst, shards, seed)
 
 
@@ -167,7 +182,7 @@ def shuffle_two_fields_job(spark: SparkSession, src: str | Sequence[str] | DataF
     position, field0, field1 and writes one `field0<TAB>field1` file per shard.
     """
     require_absent(spark, dst, rejects_dst)
-    records, id_col = _with_row_id(_records(spark, src), id_col)
+    records, id_col = _with_row_id(spark, src, id_col)
     fields = first_two_fields_of(records, rejects_dst, id_col=id_col)
     return shuffle_records(fields, id_col, dst, shards, seed, cols=("field0", "field1"))
 

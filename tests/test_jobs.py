@@ -136,3 +136,18 @@ def test_saved_count_jobs_read_text_files(spark, tmp_out):
                                               f"{tmp_out}/q2").collect()
     assert total[0].total == 17
     assert part_lines(f"{tmp_out}/total") == [["17"]]
+
+
+def test_text_shuffle_repeats_whatever_the_split_size(spark, tmp_out):
+    rows = [f"k{i % 7}\tv{i}" for i in range(3000)]
+    src = write_files(f"{tmp_out}/in", {"a.tsv": "\n".join(rows[:1500]) + "\n", "b.tsv": "\n".join(rows[1500:]) + "\n"})
+    first = {(r.shard, r.position): (r.key, r.value)
+             for r in jobs.shuffle_job(spark, src, f"{tmp_out}/o1", seed=5).collect()}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        second = {(r.shard, r.position): (r.key, r.value)
+                  for r in jobs.shuffle_job(spark, src, f"{tmp_out}/o2", seed=5).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert first == second
+    assert sorted(first.values()) == sorted(tuple(r.split("\t")) for r in rows)
