@@ -6,13 +6,16 @@ each `msg_id` counts once, as its earliest delivery. A message is late when it
 arrived more than two hours after it was written; hourly statistics leave late
 messages out and send them to a late-message table instead.
 
-Each query runs `writeStream.foreachBatch` with a checkpoint, so the source
-offsets and the outputs advance together: every micro-batch writes to
-`BatchLog` tables that accept a batch exactly once, and a restart resumes from
-the checkpoint without losing or double counting anything. Inside a batch all
-work is ordinary DataFrame code: the earliest delivery of each message is
-found with a grouped `min_by`, and messages already seen in earlier batches
-are removed with an anti-join against the log of first deliveries.
+De-duplication is a streaming aggregation keyed by `msg_id` (update output
+mode): Spark's state store keeps each message's earliest delivery and number of
+copies, so a micro-batch only looks up its own keys, never the whole history.
+The micro-batch timestamp is recorded as each key's first and last batch, and
+a message is new in a batch exactly when both are that batch's timestamp.
+
+The updated keys of each micro-batch go to `foreachBatch`, which writes every
+output to a `BatchLog` that accepts a batch once; the checkpoint keeps source
+offsets, state and batch timestamps together, so a restart replays a stopped
+batch identically and nothing is lost or counted twice.
 
 An event hour [h, h+1) can no longer change once the feed has delivered a
 message that arrived at or after h+1 plus the two-hour lateness allowance:
@@ -37,10 +40,6 @@ LATE_AFTER_SECONDS = 2 * 3600
 HOUR_SECONDS = 3600
 TOP_K = 10
 
-_MESSAGE_SCHEMA = (
-    "msg_id bigint, channel string, event_ts timestamp, first_arrival_ts timestamp, line string"
-)
-
 
 def read_parquet_stream(spark: SparkSession, path: str, schema: str,
                         files_per_trigger: int | None = None) -> DataFrame:
@@ -59,14 +58,14 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: str,
 
 
 def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None],
-                        checkpoint: str) -> None:
+                        checkpoint: str, output_mode: str = "append") -> None:
     """Process everything the source holds now, batch by batch, then stop.
 
     The checkpoint records which source files and batches are done, so a
     second call resumes where the first one stopped.
     """
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.outputMode(output_mode).foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -74,59 +73,81 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
     query.awaitTermination()
 
 
+def deliveries(feed: DataFrame) -> DataFrame:
+    """Per message: its earliest delivery, its copies and the batches it was seen in.
+
+    A streaming aggregation keyed by `msg_id`; in update mode each micro-batch
+    emits only the messages it delivered, with their state so far.
+    """
+    stamped = feed.withColumn("_batch_ts", F.current_timestamp())
+    return stamped.groupBy("msg_id").agg(
+        F.min_by(F.struct("channel", "event_ts", "line"), "arrival_ts").alias("_first"),
+        F.min("arrival_ts").alias("first_arrival_ts"),
+        F.max("arrival_ts").alias("_last_arrival_ts"),
+        F.count(F.lit(1)).alias("copies"),
+        F.min("_batch_ts").alias("_first_batch"),
+        F.max("_batch_ts").alias("_last_batch"),
+    )
+
+
+_UPDATE_SCHEMA = (
+    "msg_id bigint, channel string, event_ts timestamp, first_arrival_ts timestamp, line string, "
+    "last_arrival_ts timestamp, copies bigint, is_new boolean"
+)
+
+
 class FeedState:
     """The logs that every feed query keeps under one output folder."""
 
     def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
         self.out = out.rstrip("/")
-        self.messages = BatchLog(spark, f"{self.out}/messages", _MESSAGE_SCHEMA)
-        # One row per batch: the latest arrival the batch delivered.
+        # Every message delivered in a batch, with its state after the batch;
+        # the rows with is_new are the de-duplicated feed.
+        self.updates = BatchLog(spark, f"{self.out}/updates", _UPDATE_SCHEMA)
+        # One row per batch: the latest arrival the feed had delivered by then.
         self.progress = BatchLog(spark, f"{self.out}/progress", "arrived_us bigint")
 
     def log(self, name: str, schema: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.out}/{name}", schema)
 
-    def new_messages(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """First deliveries in this batch of messages not delivered in earlier batches.
-
-        Adds `copies`, the number of deliveries of the message in this batch.
-        """
-        per_msg = batch.groupBy("msg_id").agg(
-            F.min_by(F.struct("channel", "event_ts", "line"), "arrival_ts").alias("_first"),
-            F.min("arrival_ts").alias("first_arrival_ts"),
-            F.count(F.lit(1)).alias("copies"),
-        )
-        seen = self.messages.read().where(F.col("batch_id") < batch_id).select("msg_id")
-        fresh = per_msg.join(seen, "msg_id", "left_anti")
-        return fresh.select(
-            "msg_id",
-            F.col("_first.channel").alias("channel"),
-            F.col("_first.event_ts").alias("event_ts"),
-            "first_arrival_ts",
-            F.col("_first.line").alias("line"),
-            "copies",
-        )
-
     def progress_before(self, batch_id: int) -> int | None:
         """Latest arrival delivered by earlier batches, in epoch microseconds (None at first)."""
         earlier = self.progress.read().where(F.col("batch_id") < batch_id)
         return earlier.agg(F.max("arrived_us").alias("p")).collect()[0]["p"]
 
-    def record_messages(self, batch_id: int, fresh: DataFrame, batch: DataFrame) -> None:
-        """Commit this batch's first deliveries, then how far the feed has advanced."""
-        self.messages.append(batch_id, fresh.select(*[c.split(" ")[0] for c in _MESSAGE_SCHEMA.split(", ")]))
-        self.progress.append(batch_id, batch.agg(F.max(F.unix_micros("arrival_ts")).alias("arrived_us")))
+    def run(self, source: str, handle: Callable[[DataFrame, DataFrame, int], None]) -> None:
+        """Run the feed through `handle(updates, new_messages, batch_id)` until caught up.
 
-    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Commit the batch's first deliveries and return them as committed.
-
-        Every other output of the batch is derived from the committed rows,
-        which are read back from the log: the de-duplication runs once per
-        batch, and a replayed batch sees exactly what its first attempt wrote.
+        The batch's updated messages are committed to the `updates` log first
+        and read back, so the stateful aggregation runs once per batch and a
+        replayed batch sees exactly what its first attempt wrote. `updates`
+        then holds every message delivered in the batch with its state;
+        `new_messages` those delivered for the first time (msg_id, channel,
+        event_ts, first_arrival_ts, line).
         """
-        self.record_messages(batch_id, self.new_messages(batch, batch_id), batch)
-        return self.messages.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+        def each(batch: DataFrame, batch_id: int) -> None:
+            self.updates.append(batch_id, batch.select(
+                "msg_id",
+                F.col("_first.channel").alias("channel"),
+                F.col("_first.event_ts").alias("event_ts"),
+                "first_arrival_ts",
+                F.col("_first.line").alias("line"),
+                F.col("_last_arrival_ts").alias("last_arrival_ts"),
+                "copies",
+                (F.col("_first_batch") == F.col("_last_batch")).alias("is_new"),
+            ))
+            updates = self.updates.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+            fresh = updates.where("is_new").select(
+                "msg_id", "channel", "event_ts", "first_arrival_ts", "line"
+            )
+            handle(updates, fresh, batch_id)
+            self.progress.append(
+                batch_id, updates.agg(F.max(F.unix_micros("last_arrival_ts")).alias("arrived_us"))
+            )
+
+        stream = deliveries(read_parquet_stream(self.spark, source, FEED_SCHEMA))
+        run_until_caught_up(stream, each, f"{self.out}/_checkpoint", output_mode="update")
 
 
 def _delay_us():
@@ -155,7 +176,7 @@ def _hour(ts: str = "event_ts"):
     return F.timestamp_micros(start.cast("bigint")).alias("window_start")
 
 
-def _closing(state: FeedState, batch_id: int):
+def _closing(state: FeedState, batch_id: int, updates: DataFrame):
     """Predicate on `window_start`: hours this batch moves past their closing time.
 
     An hour h closes at h + 1 hour + the lateness allowance. The hours that
@@ -163,8 +184,9 @@ def _closing(state: FeedState, batch_id: int):
     before the batch, progress after it]; only those two numbers are gathered.
     """
     before = state.progress_before(batch_id)
-    now = state.progress_before(batch_id + 1)
-    if now is None or (before is not None and now <= before):
+    latest = updates.agg(F.max(F.unix_micros("last_arrival_ts")).alias("p")).collect()[0]["p"]
+    now = max(v for v in (before, latest) if v is not None) if (before or latest) is not None else None
+    if now is None or now == before:
         return F.lit(False)
     closes = F.unix_micros("window_start") + F.lit((HOUR_SECONDS + LATE_AFTER_SECONDS) * 1_000_000)
     cond = closes <= F.lit(now)
@@ -173,20 +195,22 @@ def _closing(state: FeedState, batch_id: int):
 
 # ------------------------------------------------------------------ queries
 
+_LATE_SCHEMA = "msg_id bigint, channel string, event_ts timestamp, arrival_ts timestamp, delay_seconds bigint"
 
-def feed_dedup(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """The feed with each message once: msg_id, channel, event_ts, first_arrival_ts, copies, line."""
-    state = FeedState(spark, out)
-    copies = state.log("copies", "msg_id bigint, copies bigint")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        copies.append(batch_id, batch.groupBy("msg_id").agg(F.count(F.lit(1)).alias("copies")))
-        state.admit(batch, batch_id)
+def feed_dedup(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """The feed with each message once: msg_id, channel, event_ts, first_arrival_ts, copies, line.
 
-    run_until_caught_up(read_parquet_stream(spark, source, FEED_SCHEMA), handle, f"{out}/_checkpoint")
-    total = copies.read().groupBy("msg_id").agg(F.sum("copies").alias("copies"))
-    return state.messages.read().join(total, "msg_id").select(
-        "msg_id", "channel", "event_ts", "first_arrival_ts", "copies", "line"
+    Each message enters the `updates` log as new once, in the batch that first
+    delivered it; later deliveries add rows with its growing copy count, and
+    the largest count is the total.
+    """
+    state = FeedState(spark, out)
+    state.run(source, lambda updates, fresh, batch_id: None)
+    log = state.updates.read()
+    total = log.groupBy("msg_id").agg(F.max("copies").alias("_copies"))
+    return log.where("is_new").join(total, "msg_id").select(
+        "msg_id", "channel", "event_ts", "first_arrival_ts", F.col("_copies").alias("copies"), "line"
     )
 
 
@@ -195,11 +219,10 @@ def feed_word_counts(spark: SparkSession, source: str, out: str) -> DataFrame:
     state = FeedState(spark, out)
     counts = state.log("counts", "word string, count bigint")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = state.admit(batch, batch_id)
+    def handle(updates: DataFrame, fresh: DataFrame, batch_id: int) -> None:
         counts.append(batch_id, explode_tokens(fresh, "line", "word").groupBy("word").count())
 
-    run_until_caught_up(read_parquet_stream(spark, source, FEED_SCHEMA), handle, f"{out}/_checkpoint")
+    state.run(source, handle)
     return counts.read().groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -208,11 +231,10 @@ def feed_top_bigrams(spark: SparkSession, source: str, out: str) -> DataFrame:
     state = FeedState(spark, out)
     counts = state.log("counts", "bigram string, count bigint")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = state.admit(batch, batch_id)
+    def handle(updates: DataFrame, fresh: DataFrame, batch_id: int) -> None:
         counts.append(batch_id, explode_bigrams(fresh, "line", "bigram").groupBy("bigram").count())
 
-    run_until_caught_up(read_parquet_stream(spark, source, FEED_SCHEMA), handle, f"{out}/_checkpoint")
+    state.run(source, handle)
     merged = counts.read().groupBy("bigram").agg(F.sum("count").alias("count"))
     return top_k(merged, by_count_desc("count", "bigram"), TOP_K).select("position", "bigram", "count")
 
@@ -231,23 +253,19 @@ def _hourly(spark: SparkSession, source: str, out: str, schema: str,
     """
     state = FeedState(spark, out)
     partial = state.log("partial", schema)
-    late = state.log(
-        "late",
-        "msg_id bigint, channel string, event_ts timestamp, arrival_ts timestamp, delay_seconds bigint",
-    )
+    late = state.log("late", _LATE_SCHEMA)
     closed_cols = present(merge(spark.createDataFrame([], schema)))
     closed = state.log("closed", ", ".join(f"{f.name} {f.dataType.simpleString()}"
                                            for f in closed_cols.schema.fields))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = state.admit(batch, batch_id)
+    def handle(updates: DataFrame, fresh: DataFrame, batch_id: int) -> None:
         partial.append(batch_id, per_batch(_on_time(fresh)))
         late.append(batch_id, _late(fresh))
-        closing = _closing(state, batch_id)
+        closing = _closing(state, batch_id, updates)
         done = partial.read().where((F.col("batch_id") <= batch_id) & closing).drop("batch_id")
         closed.append(batch_id, present(merge(done)))
 
-    run_until_caught_up(read_parquet_stream(spark, source, FEED_SCHEMA), handle, f"{out}/_checkpoint")
+    state.run(source, handle)
     return present(merge(partial.read().drop("batch_id")))
 
 
@@ -308,13 +326,10 @@ def channel_token_totals(spark: SparkSession, source: str, out: str) -> DataFram
 def late_messages(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Messages whose first delivery came more than two hours after they were written."""
     state = FeedState(spark, out)
-    late = state.log(
-        "late",
-        "msg_id bigint, channel string, event_ts timestamp, arrival_ts timestamp, delay_seconds bigint",
-    )
+    late = state.log("late", _LATE_SCHEMA)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        late.append(batch_id, _late(state.admit(batch, batch_id)))
+    def handle(updates: DataFrame, fresh: DataFrame, batch_id: int) -> None:
+        late.append(batch_id, _late(fresh))
 
-    run_until_caught_up(read_parquet_stream(spark, source, FEED_SCHEMA), handle, f"{out}/_checkpoint")
+    state.run(source, handle)
     return late.read().drop("batch_id")
