@@ -3,8 +3,9 @@
 Layout of a store folder:
 
 * `data-<uuid>/` — one complete version of the table (Parquet, key and count);
-* `_applied/<digest>/` — one commit marker per applied batch: the batch id,
-  its sequence number and the data folder it produced.
+* `_applied/<digest>-<uuid>/` — one commit marker per applied batch: the
+  batch id, its sequence number and the data folder it produced. Spark's
+  commit protocol publishes a marker only when its write succeeds.
 
 Folding a batch writes a whole new version from `stored FULL OUTER JOIN batch`
 and only then commits its marker. Readers follow the marker with the highest
@@ -54,8 +55,8 @@ def _commit(spark: SparkSession, store: str, batch_id: str, seq: int, data_dir:
     marker = spark.createDataFrame(
         [(batch_id, seq, data_dir)], "batch_id string, seq bigint, data_dir string"
     )
-    # An uncommitted earlier attempt may have left an empty folder; replace it.
-    marker.coalesce(1).write.mode("overwrite").parquet(f"{store}/{_MARKERS}/{_digest(batch_id)}")
+    path = f"{store}/{_MARKERS}/{_digest(batch_id)}-{uuid.uuid4().hex}"
+    marker.coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

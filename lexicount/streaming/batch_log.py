@@ -9,7 +9,9 @@ so a stop at any point loses nothing and counts nothing twice.
 Layout under the log's root:
 
 * `data/batch_id=<n>/attempt=<uuid>/` — the rows of one attempt;
-* `commits/batch_id=<n>/` — one row: the attempt that counts for batch n.
+* `commits/batch_id=<n>/attempt=<uuid>/` — a marker naming an attempt whose
+  rows are complete. Spark's commit protocol publishes a marker's file only
+  when its write job succeeds, so a stop mid-write leaves no marker.
 """
 
 from __future__ import annotations
@@ -28,10 +30,16 @@ class BatchLog:
         self.schema = schema
 
     def _commits(self) -> DataFrame | None:
+        """One row per committed batch: batch_id and the attempt that counts."""
         try:
-            return self.spark.read.parquet(f"{self.root}/commits")
+            markers = self.spark.read.schema("marked string, batch_id int, attempt string").parquet(
+                f"{self.root}/commits"
+            )
         except AnalysisException:
             return None
+        # Normally one marker per batch; should a batch ever hold two, the
+        # smallest attempt name counts, the same one for every reader.
+        return markers.groupBy("batch_id").agg(F.min("marked").alias("attempt"))
 
     def committed(self, batch_id: int) -> bool:
         commits = self._commits()
@@ -45,10 +53,9 @@ class BatchLog:
         rows.write.mode("errorifexists").parquet(
             f"{self.root}/data/batch_id={batch_id}/attempt={attempt}"
         )
-        marker = self.spark.createDataFrame([(attempt,)], "attempt string")
-        # A marker folder left empty by a stop before its commit is replaced.
-        marker.coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/commits/batch_id={batch_id}"
+        marker = self.spark.createDataFrame([(attempt,)], "marked string")
+        marker.coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.root}/commits/batch_id={batch_id}/attempt={attempt}"
         )
 
     def read(self) -> DataFrame:
