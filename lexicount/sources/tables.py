@@ -88,5 +88,6 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Two slices per core even out rows of very different lengths.
+        return df.repartition(2 * cores)
     return df
