@@ -25,19 +25,23 @@ FIRST_CHAR_RANGES = [
 NO_BUCKET = -1
 
 
-def first_char_bucket(key) -> Column:
+def first_char_bucket(key, on_other: str = "keep") -> Column:
     """Bucket 0-9 of the first character of the lower-cased key, or -1.
 
     The key is lower-cased with full Unicode case mapping before its first
     character is taken, so "İz" lands with "i". An empty key or a first
-    character outside the ten ASCII ranges gives -1; a null key gives null.
+    character outside the ten ASCII ranges gives -1 (`on_other="keep"`) or
+    fails the query (`on_other="error"`); a null key gives null.
     """
+    if on_other not in ("keep", "error"):
+        raise ValueError("on_other must be 'keep' or 'error'")
     key = col_of(key)
     first = F.substring(F.lower(key), 1, 1)
     expr = None
     for bucket, (lo, hi) in enumerate(FIRST_CHAR_RANGES):
         test = first.between(F.lit(lo), F.lit(hi))
         expr = F.when(test, F.lit(bucket)) if expr is None else expr.when(test, F.lit(bucket))
-    return F.when(key.isNull(), F.lit(None).cast("int")).otherwise(
-        expr.otherwise(F.lit(NO_BUCKET))
-    )
+    other = F.lit(NO_BUCKET)
+    if on_other == "error":
+        other = F.raise_error(F.concat(F.lit("key has no first-character bucket: "), key)).cast("int")
+    return F.when(key.isNull(), F.lit(None).cast("int")).otherwise(expr.otherwise(other))

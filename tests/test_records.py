@@ -70,3 +70,11 @@ def test_bucket_sort_keeps_bytewise_order_inside_a_bucket(spark):
         got.setdefault(r.b, []).append(r.key)
     assert got == {3: ["Cat", "apple", "bee"], 4: ["Dog", "dig"]}
     assert df.where(F.col("b") == -1).count() == 0
+
+
+def test_first_char_bucket_can_refuse_unbucketed_keys(spark):
+    ok = spark.createDataFrame([("apple",), ("9",)], "key string")
+    assert [r[0] for r in ok.select(first_char_bucket("key", on_other="error")).collect()] == [3, 2]
+    bad = spark.createDataFrame([("apple",), ("_x",)], "key string")
+    with pytest.raises(Exception, match="no first-character bucket"):
+        bad.select(first_char_bucket("key", on_other="error")).collect()
