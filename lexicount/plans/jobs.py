@@ -29,19 +29,19 @@ from lexicount.operators.layout import (
 from lexicount.operators.ranking import by_count_desc, number_rows, top_k
 from lexicount.operators.saved_counts import invalid_counts, merge_counts, valid_counts
 from lexicount.plans.records import first_two_fields_of
+from lexicount.session import path_exists
 from lexicount.sources.sinks import write_delimited, write_partitioned_delimited
 from lexicount.sources.text_files import read_key_values, read_lines, read_numbered_lines
 
 
 def require_absent(spark: SparkSession, *paths: str) -> None:
-    """Fail if any output path already exists (checked on the cluster's file system)."""
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is None:
-        return  # No file-system handle here; the writes themselves refuse existing folders.
-    conf = spark._jsc.hadoopConfiguration()
+    """Fail if any output path already exists (checked on the cluster's file system).
+
+    Without a file-system handle the check is skipped; the writes themselves
+    still refuse existing folders.
+    """
     for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        if p.getFileSystem(conf).exists(p):
+        if path_exists(spark, path):
             raise FileExistsError(f"output folder already exists: {path}")
 
 

@@ -35,3 +35,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point `DataFrame.checkpoint()` at the session's shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+def matches_exist(spark: SparkSession, pattern: str) -> bool | None:
+    """Whether any path matches `pattern` (a Hadoop glob) on the cluster's file system.
+
+    A metadata call, not a Spark job. Returns None when the session gives no
+    file-system handle, so callers can fall back to reading.
+    """
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        return None
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether `path` exists on the cluster's file system (None without a handle)."""
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        return None
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))

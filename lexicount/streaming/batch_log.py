@@ -22,6 +22,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexicount.session import matches_exist
+
 
 class BatchLog:
     def __init__(self, spark: SparkSession, root: str, schema: str):
@@ -42,6 +44,10 @@ class BatchLog:
         return markers.groupBy("batch_id").agg(F.min("marked").alias("attempt"))
 
     def committed(self, batch_id: int) -> bool:
+        # A committed marker is a published part file under the batch's folder.
+        found = matches_exist(self.spark, f"{self.root}/commits/batch_id={batch_id}/attempt=*/part-*")
+        if found is not None:
+            return found
         commits = self._commits()
         return commits is not None and bool(commits.where(F.col("batch_id") == batch_id).take(1))
 
