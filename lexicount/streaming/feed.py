@@ -193,6 +193,24 @@ def _closing(state: FeedState, batch_id: int, updates: DataFrame):
     return cond if before is None else cond & (closes > F.lit(before))
 
 
+def _batches_since_open_hours(state: FeedState, batch_id: int) -> list[int]:
+    """Batches that can hold rows of the hours closing in `batch_id`.
+
+    Every hour closing now started after (progress before this batch) minus
+    one hour and the allowance, and on-time rows of an hour arrive after it
+    starts; a batch whose latest arrival is older holds none of them. Only the
+    ids of the remaining batches -- those of the last few hours of the feed --
+    are gathered, and reads of the partial log are pruned to them.
+    """
+    before = state.progress_before(batch_id)
+    ids = [batch_id]
+    if before is None:
+        return ids
+    since = before - (HOUR_SECONDS + LATE_AFTER_SECONDS) * 1_000_000
+    recent = state.progress.read().where((F.col("batch_id") < batch_id) & (F.col("arrived_us") > since))
+    return sorted(ids + [r.batch_id for r in recent.select("batch_id").collect()])
+
+
 # ------------------------------------------------------------------ queries
 
 _LATE_SCHEMA = "msg_id bigint, channel string, event_ts timestamp, arrival_ts timestamp, delay_seconds bigint"
@@ -262,7 +280,8 @@ def _hourly(spark: SparkSession, source: str, out: str, schema: str,
         partial.append(batch_id, per_batch(_on_time(fresh)))
         late.append(batch_id, _late(fresh))
         closing = _closing(state, batch_id, updates)
-        done = partial.read().where((F.col("batch_id") <= batch_id) & closing).drop("batch_id")
+        recent = F.col("batch_id").isin(_batches_since_open_hours(state, batch_id))
+        done = partial.read().where(recent & closing).drop("batch_id")
         closed.append(batch_id, present(merge(done)))
 
     state.run(source, handle)
