@@ -185,7 +185,8 @@ def _closing(state: FeedState, batch_id: int, updates: DataFrame):
     """
     before = state.progress_before(batch_id)
     latest = updates.agg(F.max(F.unix_micros("last_arrival_ts")).alias("p")).collect()[0]["p"]
-    now = max(v for v in (before, latest) if v is not None) if (before or latest) is not None else None
+    known = [v for v in (before, latest) if v is not None]
+    now = max(known) if known else None
     if now is None or now == before:
         return F.lit(False)
     closes = F.unix_micros("window_start") + F.lit((HOUR_SECONDS + LATE_AFTER_SECONDS) * 1_000_000)
