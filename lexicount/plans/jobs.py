@@ -58,19 +58,21 @@ def _records(spark: SparkSession, src: str | Sequence[str] | DataFrame) -> DataF
 # ------------------------------------------------------------------- text
 
 
-def top_bigrams_job(spark: SparkSession, src: str | Sequence[str], dst: str, counts_dst: str,
-                    k: int = 10) -> DataFrame:
+def top_bigrams_job(spark: SparkSession, src: str | Sequence[str], dst: str,
+                    counts_dst: str | None = None, k: int = 10) -> DataFrame:
     """Count normalized bigrams of text files; write the k most frequent and the full table.
 
-    `dst` gets `count<TAB>bigram` lines in position order; `counts_dst` gets a
-    `bigram<TAB>count` line per distinct bigram. The full table is written
-    first and the top rows are taken from it, so the text is tokenized once.
-    Returns position, count, bigram.
+    `dst` gets `count<TAB>bigram` lines in position order; `counts_dst`, when
+    given, gets a `bigram<TAB>count` line per distinct bigram. The full table
+    is written first and the top rows are taken from it, so the text is
+    tokenized once. Returns position, count, bigram.
     """
-    require_absent(spark, dst, counts_dst)
+    require_absent(spark, dst, *([counts_dst] if counts_dst else []))
     counts = bigram_count(read_lines(spark, src), "line")
-    write_delimited(counts, counts_dst, ["bigram", "count"])
-    top = top_k(_read_back_counts(spark, counts_dst, "bigram"), by_count_desc("count", "bigram"), k)
+    if counts_dst is not None:
+        write_delimited(counts, counts_dst, ["bigram", "count"])
+        counts = _read_back_counts(spark, counts_dst, "bigram")
+    top = top_k(counts, by_count_desc("count", "bigram"), k)
     write_delimited(top.coalesce(1).sortWithinPartitions("position"), dst, ["count", "bigram"])
     return top.select("position", "count", "bigram")
 

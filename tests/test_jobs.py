@@ -151,3 +151,10 @@ def test_text_shuffle_repeats_whatever_the_split_size(spark, tmp_out):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert first == second
     assert sorted(first.values()) == sorted(tuple(r.split("\t")) for r in rows)
+
+
+def test_top_bigrams_job_without_the_full_table(spark, tmp_out):
+    src = write_files(f"{tmp_out}/in", CORPUS)
+    got = jobs.top_bigrams_job(spark, src, f"{tmp_out}/top", k=1).collect()
+    assert [(r.position, r["count"], r.bigram) for r in got] == [(1, 3, "the cat")]
+    assert part_lines(f"{tmp_out}/top") == [["3\tthe cat"]]
