@@ -31,9 +31,11 @@ from pyspark.sql import functions as F
 # symbols (each with an optional leading space) and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-# Memory bounds per Python worker; beyond them the tables start anew.
-CACHED_WORDS = 1_000_000
-CACHED_STATES = 300_000
+# Memory bounds per Python worker (about 0.5 GB); a table beyond its bound starts anew.
+CACHED_PIECES = 500_000
+CACHED_WORDS = 50_000
+CACHED_STATES = 250_000
+CACHED_PAIRS = 300_000
 # Ids decoded at a time.
 DECODE_STEP = 65_536
 
@@ -53,7 +55,8 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token) + 1)}
+        # Each prefix of a token, held once.
+        self.prefixes = {token[:i]: token[:i] for token in ranks for i in range(1, len(token) + 1)}
         self._parts: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._edges: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
         self._fits: dict[tuple[bytes, bytes], bool] = {}
@@ -103,7 +106,7 @@ class Transducer:
                     # Of two merges of the same rank the left one happens first.
                     if (rank := ranks.get(a + b)) is not None and rank < a_end and rank <= b_end:
                         known = False
-            if len(self._fits) > CACHED_WORDS:
+            if len(self._fits) > CACHED_PAIRS:
                 self._fits.clear()
             self._fits[key] = known
         return known
@@ -112,8 +115,8 @@ class Transducer:
         """The state after one more byte, and the tokens that are certain by then."""
         live = []
         for before, partial, owed in self.states[state]:
-            grown = partial + bytes((byte,))
-            if grown not in self.prefixes:
+            grown = self.prefixes.get(partial + bytes((byte,)))
+            if grown is None:
                 continue
             live.append((before, grown, owed))
             if grown in self.ranks and self.fits(before, grown):
@@ -171,8 +174,8 @@ def encoder(path: str):
     spaced = Cache(after_space)
 
     def encode(text: str | None) -> bytes:
-        for cache in (words, spaced):
-            if len(cache) > CACHED_WORDS:
+        for cache, most in ((words, CACHED_WORDS), (spaced, CACHED_PIECES)):
+            if len(cache) > most:
                 cache.clear()
         # A match always starts at a single space between two visible characters,
         # so what stands between such spaces is looked up as a whole.

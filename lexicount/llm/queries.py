@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.llm import byte_bpe
+from lexicount.llm import byte_bpe, id_files, mixing, token_counts
+from lexicount.session import new_output_dir
 from lexicount.sources.tables import documents
 
 
@@ -25,3 +26,27 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode_ids("ids").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document, from one encoding of the whole text."""
+    return token_counts.line_tokens(documents(spark, folder))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents repeated towards smoothed source shares, in random order."""
+    return mixing.mix(documents(spark, folder))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ids of all documents to compact files, and describe what the files hold.
+
+    doc_id, start (ids of all documents before it), n_tokens, ids_crc32.
+    """
+    path = new_output_dir(spark, "token-ids")
+    id_files.write_ids(documents(spark, folder), path)
+    return id_files.read_ids(spark, path).select(
+        "doc_id", "start",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
