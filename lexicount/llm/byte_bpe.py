@@ -31,10 +31,10 @@ from pyspark.sql import functions as F
 # symbols (each with an optional leading space) and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-# Memory bounds per Python worker (about 0.5 GB); a table beyond its bound starts anew.
-CACHED_PIECES = 500_000
-CACHED_WORDS = 50_000
-CACHED_STATES = 250_000
+# Memory bounds per Python worker (about 0.4 GB). A full table takes nothing new:
+# what is frequent came early, and the rest is computed each time.
+CACHED_PIECES = 400_000
+CACHED_STATES = 200_000
 CACHED_PAIRS = 300_000
 # Ids decoded at a time.
 DECODE_STEP = 65_536
@@ -60,14 +60,10 @@ class Transducer:
         self._parts: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._edges: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
         self._fits: dict[tuple[bytes, bytes], bool] = {}
-        self.reset()
-
-    def reset(self) -> None:
         # A hypothesis is (token before, bytes of the token in progress, tokens not emitted yet).
-        start = ((b"", b"", ()),)
-        self.numbers = {start: 0}
-        self.states = [start]
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        # A state is its hypotheses and the steps known from it.
+        self.start = (((b"", b"", ()),), {})
+        self.states = {self.start[0]: self.start}
 
     def parts(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge makes `token`; None for a single byte."""
@@ -106,42 +102,44 @@ class Transducer:
                     # Of two merges of the same rank the left one happens first.
                     if (rank := ranks.get(a + b)) is not None and rank < a_end and rank <= b_end:
                         known = False
-            if len(self._fits) > CACHED_PAIRS:
-                self._fits.clear()
-            self._fits[key] = known
+            if len(self._fits) < CACHED_PAIRS:
+                self._fits[key] = known
         return known
 
-    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def step(self, state: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
         """The state after one more byte, and the tokens that are certain by then."""
-        live = []
-        for before, partial, owed in self.states[state]:
-            grown = self.prefixes.get(partial + bytes((byte,)))
+        live, ranks, one = [], self.ranks, bytes((byte,))
+        for before, partial, owed in state[0]:
+            grown = self.prefixes.get(partial + one)
             if grown is None:
                 continue
             live.append((before, grown, owed))
-            if grown in self.ranks and self.fits(before, grown):
-                live.append((grown, b"", (*owed, self.ranks[grown])))
+            if grown in ranks and self.fits(before, grown):
+                live.append((grown, b"", (*owed, ranks[grown])))
+        # Every list of tokens begins with those that all hypotheses share.
         shared = os.path.commonprefix([owed for _, _, owed in live])
-        key = tuple((before, partial, owed[len(shared):]) for before, partial, owed in live)
-        number = self.numbers.setdefault(key, len(self.states))
-        if number == len(self.states):
-            self.states.append(key)
-            self.steps.append({})
-        self.steps[state][byte] = number, tuple(shared)
-        return self.steps[state][byte]
+        if shared:
+            live = [(before, partial, owed[len(shared):]) for before, partial, owed in live]
+        hypotheses = tuple(live)
+        following = self.states.get(hypotheses)
+        if following is None:
+            following = (hypotheses, {})
+            if len(self.states) >= CACHED_STATES:
+                return following, shared
+            self.states[hypotheses] = following
+        state[1][byte] = following, shared
+        return following, shared
 
     def encode(self, word: bytes) -> list[int]:
         if word in self.ranks:
             return [self.ranks[word]]
-        if len(self.states) > CACHED_STATES:
-            self.reset()
-        state, out, steps = 0, [], self.steps
+        state, out = self.start, []
         for byte in word:
-            state, tokens = steps[state].get(byte) or self.step(state, byte)
+            state, tokens = state[1].get(byte) or self.step(state, byte)
             if tokens:
                 out += tokens
         # Exactly one hypothesis ends with the word.
-        out += next((owed for _, partial, owed in self.states[state] if not partial), ())
+        out += next((owed for _, partial, owed in state[0] if not partial), ())
         return out
 
 
@@ -155,7 +153,7 @@ class Cache(dict):
     def __missing__(self, text: str) -> bytes | None:
         packed = self.encode(text)
         # Very long keys are rare and would fill the memory.
-        if len(text) < 100:
+        if len(self) < CACHED_PIECES and len(text) < 100:
             self[text] = packed
         return packed
 
@@ -164,26 +162,25 @@ class Cache(dict):
 def encoder(path: str):
     """A function from text to packed ids; built once per Python worker."""
     transducer, matches = Transducer(read_ranks(path)), regex.compile(SPLIT).findall
-    words = Cache(lambda word: array("I", transducer.encode(word.encode("utf-8"))).tobytes())
+
+    def word_ids(word: str) -> bytes:
+        return array("I", transducer.encode(word.encode("utf-8"))).tobytes()
 
     def after_space(rest: str) -> bytes | None:
         if rest.strip() != rest or not rest:
             return None
-        return b"".join(map(words.__getitem__, matches(" " + rest)))
+        return b"".join(map(word_ids, matches(" " + rest)))
 
     spaced = Cache(after_space)
 
     def encode(text: str | None) -> bytes:
-        for cache, most in ((words, CACHED_WORDS), (spaced, CACHED_PIECES)):
-            if len(cache) > most:
-                cache.clear()
         # A match always starts at a single space between two visible characters,
         # so what stands between such spaces is looked up as a whole.
         first, *rest = (text or "").split(" ")
         packed = list(map(spaced.__getitem__, rest))
         if None in packed or first.strip() != first or rest and not first:
-            return b"".join(map(words.__getitem__, matches(text)))
-        return b"".join(map(words.__getitem__, matches(first))) + b"".join(packed)
+            return b"".join(map(word_ids, matches(text)))
+        return b"".join(map(word_ids, matches(first))) + b"".join(packed)
 
     return encode
 
