@@ -28,7 +28,7 @@ RULES = ("first", "last")
 
 
 @lru_cache(maxsize=4)
-def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+def encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoder, and the number of bytes of each token."""
     ranks = read_ranks(path)
     lengths = np.zeros(max(ranks.values()) + 1, np.int64)
@@ -41,8 +41,8 @@ def count_in_sections(text: str, ends: np.ndarray, path: str, rule: str = "first
 
     Text behind the last end belongs to the last section.
     """
-    encoding, lengths = _encoding(path)
-    byte_ends = np.cumsum(lengths[encoding.encode_ordinary(text)])
+    encoder, lengths = encoding(path)
+    byte_ends = np.cumsum(lengths[encoder.encode_ordinary(text)])
     if not len(ends) or not len(byte_ends):
         return np.zeros(len(ends), np.int64)
     # Number of the character that each byte belongs to.
