@@ -8,9 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.llm import byte_bpe, id_files, mixing, token_counts
+from lexicount.llm import (
+    byte_bpe,
+    id_files,
+    masked_lm,
+    mixing,
+    near_copies,
+    nearest_vectors,
+    repeated_passages,
+    similar_vectors,
+    token_counts,
+    toxicity,
+)
 from lexicount.session import new_output_dir
-from lexicount.sources.tables import documents
+from lexicount.sources.tables import documents, read_table
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +61,53 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their runs of four words."""
+    return near_copies.near_copies(documents(spark, folder), words=4)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier ones.
+
+    doc_id, n_bytes, n_removed, n_spans, kept_sha256 (of the remaining bytes).
+    """
+    docs = documents(spark, folder).select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs).select(
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of the same label at a cosine of at least 0.98."""
+    return similar_vectors.similar_vectors(read_table(spark, folder, "embeddings"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth vector id."""
+    return nearest_vectors.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def rated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """`docs` with held_out, score and predicted.
+
+    A quarter of the ids, by checksum, never teaches the network and can test it.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    sample = toxicity.labelled_sample(docs, read_table(spark, folder, "labels"), ~held_out)
+    scored = docs.withColumn("held_out", held_out).withColumn(
+        "score", toxicity.score_text("text", toxicity.train_on(sample))
+    )
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document: doc_id, held_out, score, predicted."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    return rated(spark, docs, folder).select("doc_id", "held_out", "score", "predicted")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document under a network trained on all of them."""
+    return masked_lm.score_texts(documents(spark, folder))
