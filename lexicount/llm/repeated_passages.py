@@ -122,7 +122,8 @@ def repeated_keys(table: pa.Table) -> pa.Table:
     repeated = np.unique(every[1:][every[1:] == every[:-1]])
     found = []
     for bucket, block, keys in zip(table["bucket"].to_pylist(), table["block"].to_pylist(), rows, strict=True):
-        if len(own := np.intersect1d(keys, repeated)):
+        place = np.minimum(np.searchsorted(repeated, keys), len(repeated) - 1)
+        if len(repeated) and len(own := np.unique(keys[repeated[place] == keys])):
             found.append((bucket, block, own.tobytes()))
     return _table(_KEYS, found)
 
