@@ -8,7 +8,6 @@ from lexicount.operators.counts import (
     explode_tokens,
     line_stats,
     normalized_word_count,
-    sum_by_key,
     token_count,
     total_count,
     word_count,
@@ -30,8 +29,6 @@ from lexicount.operators.ranking import (
 )
 from lexicount.operators.sampling import (
     assign_ranges,
-    bounds_list,
-    range_id,
     sample_keys,
     split_points,
 )
@@ -50,7 +47,6 @@ __all__ = [
     "approx_top_items",
     "assign_ranges",
     "bigram_count",
-    "bounds_list",
     "by_count_desc",
     "check_count_lines",
     "create_store",
@@ -65,12 +61,10 @@ __all__ = [
     "normalized_word_count",
     "number_rows",
     "order_by_count",
-    "range_id",
     "read_store",
     "sample_keys",
     "shard_layout",
     "split_points",
-    "sum_by_key",
     "token_count",
     "top_k",
     "top_k_per_group",

@@ -115,14 +115,14 @@ def bigram_count(df: DataFrame, line: str = "line", by: Sequence[str] | str | No
     return explode_bigrams(df, line, bigram, keep=by).groupBy(*by, bigram).count()
 
 
-def sum_by_key(df: DataFrame, keys: Sequence[str] | str, value: str, out: str = "count") -> DataFrame:
-    """Sum `value` per key in 64 bits; also merges existing count tables."""
-    return df.groupBy(*_names(keys)).agg(F.sum(F.col(value).cast("bigint")).alias(out))
+def exact_sum(value: str) -> Column:
+    """The sum of a whole-number column as a decimal: partial sums may leave 64 bits. Cast totals to BIGINT."""
+    return F.sum(F.col(value).cast("decimal(38,0)"))
 
 
 def total_count(df: DataFrame, value: str = "count", out: str = "total") -> DataFrame:
     """One row with the sum of `value`, 0 when `df` is empty."""
-    return df.agg(F.coalesce(F.sum(F.col(value).cast("bigint")), F.lit(0).cast("bigint")).alias(out))
+    return df.agg(F.coalesce(exact_sum(value), F.lit(0)).cast("bigint").alias(out))
 
 
 def line_stats(df: DataFrame, line: str = "line") -> DataFrame:

@@ -7,8 +7,6 @@ inspected, reused and tested.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,27 +92,26 @@ def split_points(sample: DataFrame, key: str, ranges: int = 10,
     )
 
 
-def bounds_list(points: DataFrame, column: str = "lower_bound", limit: int = 10_000) -> list[str]:
-    """The split points as a sorted Python list, checked to stay small.
-
-    Split points number at most ranges - 1, so they are gathered to build a
-    constant expression that every executor evaluates locally.
-    """
-    rows = points.select(column).orderBy(column).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} split points")
-    return [r[0] for r in rows]
-
-
-def range_id(key: str, bounds: list[str]):
-    """Number of bounds <= key (bytewise): 0..len(bounds), a boundary key going up."""
-    if not bounds:
-        return F.lit(0).cast("int")
-    tests = [(F.col(key) >= F.lit(b)).cast("int") for b in bounds]
-    return reduce(lambda a, b: a + b, tests).cast("int")
-
-
 def assign_ranges(df: DataFrame, key: str, points: DataFrame, column: str = "lower_bound",
                   out: str = "range_id") -> DataFrame:
-    """Add the range id of each row's key given split points."""
-    return df.withColumn(out, range_id(key, bounds_list(points, column)))
+    """Add the number of split points <= key (bytewise) of each row; a boundary key goes up.
+
+    All split points travel to the tasks as one sorted array, one string for
+    each range, and a binary search finds a key's place in it.
+    """
+    bounds = points.agg(F.sort_array(F.collect_list(column))).scalar()
+    steps = F.expr("sequence(0, cast(ceil(log2(size(_bounds) + 1)) as int))")
+
+    def halve(span, _):
+        middle = F.floor((span["low"] + span["high"]) / 2).cast("int")
+        below = F.get("_bounds", middle) <= F.col(key)
+        done = span["low"] >= span["high"]
+        return F.struct(
+            F.when(~done & below, middle + 1).otherwise(span["low"]).alias("low"),
+            F.when(~done & ~below, middle).otherwise(span["high"]).alias("high"),
+        )
+
+    start = F.struct(F.lit(0).alias("low"), F.size("_bounds").alias("high"))
+    place = F.aggregate(steps, start, halve, lambda span: span["low"])
+    placed = df.withColumn("_bounds", bounds).withColumn(out, F.when(F.col(key).isNotNull(), place))
+    return placed.drop("_bounds")

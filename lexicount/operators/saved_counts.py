@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexicount.functions.records import count_problem, count_value, key_of
+from lexicount.operators.counts import exact_sum
 
 
 def check_count_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -38,13 +39,13 @@ def invalid_counts(lines: DataFrame, line: str = "line",
 def merge_counts(counts: DataFrame, term: str = "term", with_files: bool = True) -> DataFrame:
     """One row per term: the 64-bit sum of its counts and, optionally, its distinct files.
 
-    The sum is exact (BIGINT addition fails rather than wrap under ANSI mode).
+    The sum is exact; it fails only if a term's total leaves 64 bits.
     `files` counts distinct `file_path` values; it is computed exactly with a
     two-level aggregation (term, file) then term, so no per-term set is held.
     """
     if not with_files:
-        return counts.groupBy(term).agg(F.sum("count").alias("count"))
-    per_file = counts.groupBy(term, "file_path").agg(F.sum("count").alias("_c"))
+        return counts.groupBy(term).agg(exact_sum("count").cast("bigint").alias("count"))
+    per_file = counts.groupBy(term, "file_path").agg(exact_sum("count").alias("_c"))
     return per_file.groupBy(term).agg(
-        F.sum("_c").alias("count"), F.count(F.lit(1)).alias("files")
+        exact_sum("_c").cast("bigint").alias("count"), F.count(F.lit(1)).alias("files")
     )

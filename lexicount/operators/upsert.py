@@ -23,6 +23,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexicount.operators.counts import exact_sum
+
 _MARKERS = "_applied"
 
 
@@ -84,15 +86,15 @@ def upsert_counts(spark: SparkSession, store: str, batch: DataFrame, key: str,
     if applied(spark, store, batch_id):
         return read_store(spark, store)
     last = _latest(spark, store)
-    incoming = batch.groupBy(key).agg(F.sum(F.col("count").cast("bigint")).alias("_add"))
+    incoming = batch.groupBy(key).agg(exact_sum("count").alias("_add"))
     if last is None:
-        merged = incoming.select(key, F.col("_add").alias("count"))
+        merged = incoming.select(key, F.col("_add").cast("bigint").alias("count"))
         seq = 0
     else:
         stored = spark.read.parquet(last["data_dir"]).withColumnRenamed("count", "_old")
         merged = stored.join(incoming, key, "full_outer").select(
             key,
-            (F.coalesce(F.col("_old"), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).alias("count"),
+            (F.coalesce("_old", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("bigint").alias("count"),
         )
         seq = int(last["seq"]) + 1
     data_dir = f"{store}/data-{uuid.uuid4().hex}"

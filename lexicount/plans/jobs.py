@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lexicount.functions.buckets import NO_BUCKET, first_char_bucket
 from lexicount.functions.records import key_of, value_of
-from lexicount.operators.counts import bigram_count, word_count
+from lexicount.operators.counts import bigram_count, total_count, word_count
 from lexicount.operators.layout import (
     add_shuffle_order,
     group_ordered_layout,
@@ -91,7 +91,7 @@ def word_count_job(spark: SparkSession, src: str | Sequence[str] | DataFrame, co
     counts = word_count(lines, line)
     write_delimited(hash_shard_layout(counts, "word", shards), counts_dst, ["word", "count"])
     written = _read_back_counts(spark, counts_dst, "word")
-    total = written.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("string").alias("value"))
+    total = total_count(written).select(F.col("total").cast("string").alias("value"))
     total.coalesce(1).write.mode("errorifexists").text(total_dst)
     return written
 
@@ -256,9 +256,7 @@ def word_total_from_saved_counts(spark: SparkSession, src: str | Sequence[str] |
     require_absent(spark, dst, quarantine_dst)
     lines = _saved_lines(spark, src)
     invalid_counts(lines).write.mode("errorifexists").parquet(quarantine_dst)
-    total = valid_counts(lines, term="word").agg(
-        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total")
-    )
+    total = total_count(valid_counts(lines, term="word"))
     total.select(F.col("total").cast("string").alias("value")).coalesce(1).write.mode(
         "errorifexists"
     ).text(dst)

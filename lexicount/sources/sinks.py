@@ -23,8 +23,13 @@ def write_delimited(df: DataFrame, path: str, cols: Sequence[str | Column], sep:
 
     Each partition of `df` becomes one part file, in partition order and in the
     row order inside the partition, so a sorted layout is preserved on disk.
+    Readers take a U+FEFF that opens a file for a byte-order mark and drop it; a
+    first line that begins with one gets another in front.
     """
-    df.select(delimited_line(cols, sep).alias("value")).write.mode("errorifexists").text(path)
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0  # row number in the partition
+    lines = df.select(delimited_line(cols, sep).alias("value"), first.alias("_first"))
+    mark = F.when(F.col("_first") & F.col("value").startswith("\ufeff"), "\ufeff").otherwise("")
+    lines.select(F.concat(mark, "value").alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_partitioned_delimited(

@@ -80,14 +80,11 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that landed in fewer tasks than the session has cores.
+    """Deal a scan over `spark.lexicount.scan.partitions` tasks, where the session sets it.
 
     A small table stored as one Parquet row group is read by one task, which
-    would then tokenize everything alone. Large inputs already arrive in many
-    splits and are left as they are, so they pay no extra shuffle.
+    then tokenizes everything alone. The setting helps there; it costs a shuffle
+    of the texts, so leave it unset for tables of many files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Two slices per core even out rows of very different lengths.
-        return df.repartition(2 * cores)
-    return df
+    partitions = df.sparkSession.conf.get("spark.lexicount.scan.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df

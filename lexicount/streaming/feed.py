@@ -45,15 +45,15 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: str,
                         files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over Parquet files arriving in a folder (or one file).
 
-    A single file is watched through a glob on its own name, since a stream
-    source needs a folder to list.
+    A stream source needs a folder or a pattern; the last letter in brackets is
+    a pattern that only the table itself matches.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if path.endswith(".parquet"):
         folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("basePath", folder).parquet(f"{folder}/{name[:-len('.parquet')]}*.parquet")
+        return reader.option("basePath", folder).parquet(f"{folder}/{name[:-1]}[{name[-1]}]")
     return reader.parquet(path)
 
 
