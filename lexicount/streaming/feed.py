@@ -12,6 +12,11 @@ copies, so a micro-batch only looks up its own keys, never the whole history.
 The micro-batch timestamp is recorded as each key's first and last batch, and
 a message is new in a batch exactly when both are that batch's timestamp.
 
+Files may come in another order than the messages that they hold. When an
+earlier delivery of a known message turns up, the batch hands on two changes:
+the version that counted so far with the sign -1, and the earlier one with +1.
+Every output adds up signs, so results don't depend on the order of files.
+
 The updated keys of each micro-batch go to `foreachBatch`, which writes every
 output to a `BatchLog` that accepts a batch once; the checkpoint keeps source
 offsets, state and batch timestamps together, so a restart replays a stopped
@@ -85,6 +90,7 @@ def deliveries(feed: DataFrame) -> DataFrame:
         F.min("arrival_ts").alias("first_arrival_ts"),
         F.max("arrival_ts").alias("_last_arrival_ts"),
         F.count(F.lit(1)).alias("copies"),
+        F.min_by("_batch_ts", "arrival_ts").alias("_earliest_batch"),
         F.min("_batch_ts").alias("_first_batch"),
         F.max("_batch_ts").alias("_last_batch"),
     )
@@ -92,18 +98,27 @@ def deliveries(feed: DataFrame) -> DataFrame:
 
 _UPDATE_SCHEMA = (
     "msg_id bigint, channel string, event_ts timestamp, first_arrival_ts timestamp, line string, "
-    "last_arrival_ts timestamp, copies bigint, is_new boolean"
+    "last_arrival_ts timestamp, copies bigint, is_new boolean, is_earlier boolean"
 )
 
 
+_MESSAGE = ["msg_id", "channel", "event_ts", "first_arrival_ts", "line"]
+
+
+def _latest(updates: DataFrame) -> DataFrame:
+    """The last logged state of each message, the one with the most copies."""
+    state = F.struct("channel", "event_ts", "first_arrival_ts", "line", "copies")
+    return updates.groupBy("msg_id").agg(F.max_by(state, "copies").alias("_state")).select("msg_id", "_state.*")
+
+
 class FeedState:
     """The logs that every feed query keeps under one output folder."""
 
     def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
         self.out = out.rstrip("/")
-        # Every message delivered in a batch, with its state after the batch;
-        # the rows with is_new are the de-duplicated feed.
+        # Every message delivered in a batch, with its state after the batch: new
+        # ones, known ones with an earlier delivery than before, and the others.
         self.updates = BatchLog(spark, f"{self.out}/updates", _UPDATE_SCHEMA)
         # One row per batch: the latest arrival the feed had delivered by then.
         self.progress = BatchLog(spark, f"{self.out}/progress", "arrived_us bigint")
@@ -117,15 +132,18 @@ class FeedState:
         return earlier.agg(F.max("arrived_us").alias("p")).collect()[0]["p"]
 
     def run(self, source: str, handle: Callable[[DataFrame, DataFrame, int], None]) -> None:
-        """Run the feed through `handle(updates, new_messages, batch_id)` until caught up.
+        """Run the feed through `handle(updates, changes, batch_id)` until caught up.
 
         The batch's updated messages are committed to the `updates` log first
         and read back, so the stateful aggregation runs once per batch and a
         replayed batch sees exactly what its first attempt wrote. `updates`
         then holds every message delivered in the batch with its state;
-        `new_messages` those delivered for the first time (msg_id, channel,
-        event_ts, first_arrival_ts, line).
+        `changes` what that means for the feed without copies: messages to add
+        (sign 1) and to take back (sign -1), with msg_id, channel, event_ts,
+        first_arrival_ts and line.
         """
+        is_new = F.col("_first_batch") == F.col("_last_batch")
+
         def each(batch: DataFrame, batch_id: int) -> None:
             self.updates.append(batch_id, batch.select(
                 "msg_id",
@@ -135,13 +153,16 @@ class FeedState:
                 F.col("_first.line").alias("line"),
                 F.col("_last_arrival_ts").alias("last_arrival_ts"),
                 "copies",
-                (F.col("_first_batch") == F.col("_last_batch")).alias("is_new"),
+                is_new.alias("is_new"),
+                (~is_new & (F.col("_earliest_batch") == F.col("_last_batch"))).alias("is_earlier"),
             ))
             updates = self.updates.read().where(F.col("batch_id") == batch_id).drop("batch_id")
-            fresh = updates.where("is_new").select(
-                "msg_id", "channel", "event_ts", "first_arrival_ts", "line"
-            )
-            handle(updates, fresh, batch_id)
+            changes = updates.where("is_new OR is_earlier").select(*_MESSAGE, F.lit(1).alias("sign"))
+            earlier = updates.where("is_earlier").select("msg_id")
+            if not earlier.isEmpty():
+                known = self.updates.read().where(F.col("batch_id") < batch_id).join(earlier, "msg_id", "left_semi")
+                changes = changes.unionByName(_latest(known).select(*_MESSAGE, F.lit(-1).alias("sign")))
+            handle(updates, changes, batch_id)
             self.progress.append(
                 batch_id, updates.agg(F.max(F.unix_micros("last_arrival_ts")).alias("arrived_us"))
             )
@@ -166,6 +187,7 @@ def _late(messages: DataFrame) -> DataFrame:
         "event_ts",
         F.col("first_arrival_ts").alias("arrival_ts"),
         F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds"),
+        "sign",
     )
 
 
@@ -212,24 +234,31 @@ def _batches_since_open_hours(state: FeedState, batch_id: int) -> list[int]:
     return sorted(ids + [r.batch_id for r in recent.select("batch_id").collect()])
 
 
+def _signed(terms: DataFrame, *keys: str) -> DataFrame:
+    """Changes of the count of each key; `terms` has one row per occurrence with its sign."""
+    return terms.groupBy(*keys).agg(F.sum("sign").alias("count"))
+
+
+def _merged(changes: DataFrame, *keys: str) -> DataFrame:
+    """Counts from all changes so far."""
+    return changes.groupBy(*keys).agg(F.sum("count").alias("count")).where("count > 0")
+
+
 # ------------------------------------------------------------------ queries
 
-_LATE_SCHEMA = "msg_id bigint, channel string, event_ts timestamp, arrival_ts timestamp, delay_seconds bigint"
+_LATE_SCHEMA = "msg_id bigint, channel string, event_ts timestamp, arrival_ts timestamp, delay_seconds bigint, sign int"
 
 
 def feed_dedup(spark: SparkSession, source: str, out: str) -> DataFrame:
     """The feed with each message once: msg_id, channel, event_ts, first_arrival_ts, copies, line.
 
-    Each message enters the `updates` log as new once, in the batch that first
-    delivered it; later deliveries add rows with its growing copy count, and
-    the largest count is the total.
+    Every batch logs the state of the messages that it delivered; the last state
+    of a message is the result.
     """
     state = FeedState(spark, out)
-    state.run(source, lambda updates, fresh, batch_id: None)
-    log = state.updates.read()
-    total = log.groupBy("msg_id").agg(F.max("copies").alias("_copies"))
-    return log.where("is_new").join(total, "msg_id").select(
-        "msg_id", "channel", "event_ts", "first_arrival_ts", F.col("_copies").alias("copies"), "line"
+    state.run(source, lambda updates, changes, batch_id: None)
+    return _latest(state.updates.read()).select(
+        "msg_id", "channel", "event_ts", "first_arrival_ts", "copies", "line"
     )
 
 
@@ -238,11 +267,11 @@ def feed_word_counts(spark: SparkSession, source: str, out: str) -> DataFrame:
     state = FeedState(spark, out)
     counts = state.log("counts", "word string, count bigint")
 
-    def handle(updates: DataFrame, fresh: DataFrame, batch_id: int) -> None:
-        counts.append(batch_id, explode_tokens(fresh, "line", "word").groupBy("word").count())
+    def handle(updates: DataFrame, changes: DataFrame, batch_id: int) -> None:
+        counts.append(batch_id, _signed(explode_tokens(changes, "line", "word", keep="sign"), "word"))
 
     state.run(source, handle)
-    return counts.read().groupBy("word").agg(F.sum("count").alias("count"))
+    return _merged(counts.read(), "word")
 
 
 def feed_top_bigrams(spark: SparkSession, source: str, out: str) -> DataFrame:
@@ -250,12 +279,11 @@ def feed_top_bigrams(spark: SparkSession, source: str, out: str) -> DataFrame:
     state = FeedState(spark, out)
     counts = state.log("counts", "bigram string, count bigint")
 
-    def handle(updates: DataFrame, fresh: DataFrame, batch_id: int) -> None:
-        counts.append(batch_id, explode_bigrams(fresh, "line", "bigram").groupBy("bigram").count())
+    def handle(updates: DataFrame, changes: DataFrame, batch_id: int) -> None:
+        counts.append(batch_id, _signed(explode_bigrams(changes, "line", "bigram", keep="sign"), "bigram"))
 
     state.run(source, handle)
-    merged = counts.read().groupBy("bigram").agg(F.sum("count").alias("count"))
-    return top_k(merged, by_count_desc("count", "bigram"), TOP_K).select("position", "bigram", "count")
+    return top_k(_merged(counts.read(), "bigram"), by_count_desc("count", "bigram"), TOP_K).select("position", "bigram", "count")
 
 
 def _hourly(spark: SparkSession, source: str, out: str, schema: str,
@@ -264,7 +292,7 @@ def _hourly(spark: SparkSession, source: str, out: str, schema: str,
             present: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Shared loop of the hourly queries.
 
-    `per_batch` turns on-time new messages into partial rows keyed by
+    `per_batch` turns on-time changes into partial rows keyed by
     `window_start`; `merge` sums partial rows into one row per key and
     `present` shapes merged rows into the result. Late messages go to the
     `late` table, hours that can no longer change go to the `closed` table
@@ -277,9 +305,9 @@ def _hourly(spark: SparkSession, source: str, out: str, schema: str,
     closed = state.log("closed", ", ".join(f"{f.name} {f.dataType.simpleString()}"
                                            for f in closed_cols.schema.fields))
 
-    def handle(updates: DataFrame, fresh: DataFrame, batch_id: int) -> None:
-        partial.append(batch_id, per_batch(_on_time(fresh)))
-        late.append(batch_id, _late(fresh))
+    def handle(updates: DataFrame, changes: DataFrame, batch_id: int) -> None:
+        partial.append(batch_id, per_batch(_on_time(changes)))
+        late.append(batch_id, _late(changes))
         closing = _closing(state, batch_id, updates)
         recent = F.col("batch_id").isin(_batches_since_open_hours(state, batch_id))
         done = partial.read().where(recent & closing).drop("batch_id")
@@ -293,11 +321,11 @@ def hourly_word_counts(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Raw word counts per event hour of on-time messages: window_start, word, count."""
 
     def per_batch(msgs: DataFrame) -> DataFrame:
-        words = explode_tokens(msgs.select(_hour(), "line"), "line", "word", keep="window_start")
-        return words.groupBy("window_start", "word").count()
+        words = explode_tokens(msgs.select(_hour(), "sign", "line"), "line", "word", keep=["window_start", "sign"])
+        return _signed(words, "window_start", "word")
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "word").agg(F.sum("count").alias("count"))
+        return _merged(rows, "window_start", "word")
 
     return _hourly(spark, source, out, "window_start timestamp, word string, count bigint",
                    per_batch, merge)
@@ -307,11 +335,11 @@ def hourly_top_bigrams(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Ten most frequent normalized bigrams per event hour: window_start, position, bigram, count."""
 
     def per_batch(msgs: DataFrame) -> DataFrame:
-        pairs = explode_bigrams(msgs.select(_hour(), "line"), "line", "bigram", keep="window_start")
-        return pairs.groupBy("window_start", "bigram").count()
+        pairs = explode_bigrams(msgs.select(_hour(), "sign", "line"), "line", "bigram", keep=["window_start", "sign"])
+        return _signed(pairs, "window_start", "bigram")
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "bigram").agg(F.sum("count").alias("count"))
+        return _merged(rows, "window_start", "bigram")
 
     def present(merged: DataFrame) -> DataFrame:
         ranked = top_k_per_group(merged, "window_start", by_count_desc("count", "bigram"), TOP_K)
@@ -327,9 +355,9 @@ def channel_token_totals(spark: SparkSession, source: str, out: str) -> DataFram
     def per_batch(msgs: DataFrame) -> DataFrame:
         n = token_count("line")
         return msgs.groupBy("channel", _hour()).agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.sum(n).alias("tokens"),
-            F.sum((n == 0).cast("bigint")).alias("empty_messages"),
+            F.sum("sign").alias("messages"),
+            F.sum(F.col("sign") * n).alias("tokens"),
+            F.sum(F.col("sign") * (n == 0).cast("bigint")).alias("empty_messages"),
         ).select("channel", "window_start", "messages", "tokens", "empty_messages")
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -337,7 +365,7 @@ def channel_token_totals(spark: SparkSession, source: str, out: str) -> DataFram
             F.sum("messages").alias("messages"),
             F.sum("tokens").alias("tokens"),
             F.sum("empty_messages").alias("empty_messages"),
-        )
+        ).where("messages > 0")
 
     schema = "channel string, window_start timestamp, messages bigint, tokens bigint, empty_messages bigint"
     return _hourly(spark, source, out, schema, per_batch, merge)
@@ -348,8 +376,9 @@ def late_messages(spark: SparkSession, source: str, out: str) -> DataFrame:
     state = FeedState(spark, out)
     late = state.log("late", _LATE_SCHEMA)
 
-    def handle(updates: DataFrame, fresh: DataFrame, batch_id: int) -> None:
-        late.append(batch_id, _late(fresh))
+    def handle(updates: DataFrame, changes: DataFrame, batch_id: int) -> None:
+        late.append(batch_id, _late(changes))
 
     state.run(source, handle)
-    return late.read().drop("batch_id")
+    columns = [c for c in late.read().columns if c not in ("batch_id", "sign")]
+    return late.read().groupBy(*columns).agg(F.sum("sign").alias("_n")).where("_n > 0").drop("_n")

@@ -107,3 +107,23 @@ def test_text_file_stream_counts_each_file_once(spark, tmp_out):
     spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(src)
     got = dict(text_file_word_counts(spark, src, f"{tmp_out}/state").collect())
     assert got == {"a": 2, "b": 3, "c": 3}
+
+
+# Made-up deliveries whose files come in the wrong order: 1 and 2 were first delivered earlier, 2 even in time.
+LATER = [(1, "room-a", 0, 9, "second copy"), (2, "room-b", 0, 130, "was late"), (3, "room-a", 3, 4, "once")]
+EARLIER = [(1, "room-a", 0, 3, "first copy"), (2, "room-b", 0, 5, "in time"), (4, "room-b", 0, 190, "too late")]
+
+
+def test_results_do_not_depend_on_the_order_of_files(spark, tmp_out):
+    queries = (feed.feed_dedup, feed.feed_word_counts, feed.feed_top_bigrams, feed.hourly_word_counts,
+               feed.hourly_top_bigrams, feed.channel_token_totals, feed.late_messages)
+    write_feed(spark, f"{tmp_out}/whole", "all", LATER + EARLIER)
+    write_feed(spark, f"{tmp_out}/parts", "one", LATER)
+    for query in queries:
+        query(spark, f"{tmp_out}/parts", f"{tmp_out}/parts-{query.__name__}")
+    write_feed(spark, f"{tmp_out}/parts", "two", EARLIER)
+    for query in queries:
+        want = query(spark, f"{tmp_out}/whole", f"{tmp_out}/whole-{query.__name__}").collect()
+        got = query(spark, f"{tmp_out}/parts", f"{tmp_out}/parts-{query.__name__}").collect()
+        assert want
+        assert sorted(map(str, got)) == sorted(map(str, want)), query.__name__
