@@ -16,13 +16,13 @@ run of neighbouring documents. Block layout, little-endian:
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TOKENIZER = "word_bpe_49k.json"
@@ -34,8 +34,10 @@ FITTING = 0.9
 # Documents in one row of the files, unless they hold more ids than ROW_IDS.
 ROW_DOCUMENTS = 256
 ROW_IDS = 1 << 20
-# Pieces of text remembered by each Python worker.
-CACHED_PIECES = 1_000_000
+# Pieces of text remembered by each Python worker (about 80 MB), and texts encoded at a time.
+CACHED_PIECES = 300_000
+TEXTS = 64
+MARKS = tuple(".,;:!?")
 
 FILE_SCHEMA = (
     "file_no int, file_start bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
@@ -50,48 +52,54 @@ def default_tokenizer() -> str:
 # ------------------------------------------------------------------ encoding
 
 @lru_cache(maxsize=4)
-def piece_encoder(path: str):
-    """A function from a batch of texts to their packed ids.
+def piece_encoder(path: str) -> Callable[[list[str | None]], Iterator[bytes]]:
+    """A function from texts to their packed ids; built once per Python worker.
 
-    The tokenizer drops white space, so what stands between spaces is encoded
-    on its own and once only.
+    The tokenizer drops white space, so what stands between blanks is encoded
+    on its own, and what is frequent once only.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has given this task one core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
     known: dict[str, bytes] = {}
 
+    def encoded(pieces: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def learn(pieces: list[str]) -> None:
+        # Letters are one word, and a mark behind them is another: many such pieces
+        # are encoded in one call and cut apart at word ends.
+        marked = [p for p in pieces if p[-1:] in MARKS and p[:-1].lower().isalpha()]
+        words = [p for p in pieces if p.lower().isalpha()] + marked
+        if words:
+            ids = encoded([" ".join(words)])[0]
+            ends = np.flatnonzero(ends_word[ids]) + 1
+            last = np.r_[np.arange(len(words) - len(marked)), len(words) - len(marked) + 1 + 2 * np.arange(len(marked))]
+            if len(ends) == len(words) + len(marked):
+                packed, at = ids.tobytes(), [0, *(4 * ends[last]).tolist()]
+                known.update((w, packed[a:b]) for w, a, b in zip(words, at[:-1], at[1:], strict=True))
+        rest = [p for p in pieces if p not in known]
+        known.update(zip(rest, (ids.tobytes() for ids in encoded(rest)), strict=True))
+
     def encode(texts: list[str | None]) -> Iterator[bytes]:
-        if len(known) > CACHED_PIECES:
-            known.clear()
-        for text in texts:
-            pieces = (text or "").split(" ")
-            new = list({p for p in pieces if p not in known})
-            for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[piece] = np.array(found.ids, "<u4").tobytes()
-            yield b"".join([known[p] for p in pieces])
+        for at in range(0, len(texts), TEXTS):
+            parts = [(text or "").replace("\n", " ").split(" ") for text in texts[at:at + TEXTS]]
+            new = list({p for pieces in parts for p in pieces if p not in known})
+            learn(new)
+            for pieces in parts:
+                yield b"".join([known[p] for p in pieces])
+            if len(known) > CACHED_PIECES:  # what is frequent came early
+                for piece in new:
+                    del known[piece]
 
     return encode
 
 
-def encode_words(text: str | Column, tokenizer: str | None = None, end_id: int | None = END_ID) -> Column:
-    """Packed ids (little-endian uint32) of a text column, with `end_id` after each text.
-
-    Null and empty texts hold the end id only. `tokenizer` is a file that every
-    executor can open.
-    """
-    path = tokenizer or default_tokenizer()
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
-
-    @F.arrow_udf("binary")
-    def packed_ids(texts: pa.Array) -> pa.Array:
-        return pa.array([ids + end for ids in piece_encoder(path)(texts.to_pylist())], pa.binary())
-
-    return packed_ids(text)
-
-
 # ------------------------------------------------------------------ blocks
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,26 +172,32 @@ def _runs(lengths: np.ndarray) -> Iterator[slice]:
         yield slice(first, len(lengths))
 
 
-def _pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_no, written = TaskContext.get().partitionId(), 0
+def _write_rows(tokenizer: str, end_id: int | None):
+    """Texts to rows of the files, so many documents at a time as a row holds."""
     schema = pa.schema([
         ("file_no", pa.int32()), ("file_start", pa.int64()), ("n_ids", pa.int64()),
         ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
         ("block_starts", pa.list_(pa.int64())), ("blocks", pa.binary()),
     ])
-    for batch in batches:
-        packed = [ids or b"" for ids in batch.column(1).to_pylist()]
-        lengths = np.array([len(ids) // 4 for ids in packed], np.int64)
-        for run in _runs(lengths):
-            ids = np.frombuffer(b"".join(packed[run]), "<u4")
-            blocks, starts = pack(ids)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([file_no], pa.int32()), pa.array([written]), pa.array([len(ids)]),
-                pa.array([batch.column(0)[run].to_pylist()], pa.list_(pa.int64())),
-                pa.array([lengths[run]], pa.list_(pa.int64())),
-                pa.array([starts], pa.list_(pa.int64())), pa.array([blocks.tobytes()]),
-            ], schema=schema)
-            written += len(ids)
+    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_no, written, encode = TaskContext.get().partitionId(), 0, piece_encoder(tokenizer)
+        for batch in (b.slice(at, ROW_DOCUMENTS) for b in batches for at in range(0, b.num_rows, ROW_DOCUMENTS)):
+            packed = [ids + end for ids in encode(batch.column(1).to_pylist())]
+            lengths = np.array([len(ids) // 4 for ids in packed], np.int64)
+            for run in _runs(lengths):
+                ids = np.frombuffer(b"".join(packed[run]), "<u4")
+                blocks, starts = pack(ids)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([file_no], pa.int32()), pa.array([written]), pa.array([len(ids)]),
+                    pa.array([batch.column(0)[run].to_pylist()], pa.list_(pa.int64())),
+                    pa.array([lengths[run]], pa.list_(pa.int64())),
+                    pa.array([starts], pa.list_(pa.int64())), pa.array([blocks.tobytes()]),
+                ], schema=schema)
+                written += len(ids)
+
+    return rows
 
 
 def write_ids(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text",
@@ -191,12 +205,14 @@ def write_ids(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "t
     """Encode every text and write the ids to a new folder in ascending order of `doc_id`.
 
     Texts are range-partitioned by id, so files follow one another and none is
-    larger than its range. Null ids come first; equal ids stay next to each
+    larger than its range. Null and empty texts hold the end id only (none
+    without an `end_id`). `tokenizer` is a file that every executor can open.
+    Null ids come first; equal ids stay next to each
     other in no fixed order.
     """
     ordered = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).orderBy("doc_id")
-    ids = ordered.select("doc_id", encode_words("text", tokenizer, end_id))
-    ids.mapInArrow(_pack_rows, FILE_SCHEMA).write.mode("errorifexists").parquet(path)
+    rows = ordered.mapInArrow(_write_rows(tokenizer or default_tokenizer(), end_id), FILE_SCHEMA)
+    rows.write.mode("errorifexists").parquet(path)
 
 
 def _unpack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
