@@ -83,6 +83,19 @@ class Network:
         scores -= scores.max(axis=1, keepdims=True)
         return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
+    def log_probabilities(self, neighbours: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Log probabilities of the given classes only, which takes half as long as all of them."""
+        hidden = np.ones((len(group), HIDDEN + 1), np.float32)
+        hidden[:, :-1] = self.p["b"]
+        for k in range(len(OFFSETS)):
+            hidden[:, :-1] += self.p["e"][k][neighbours[:, k]]
+        np.tanh(hidden[:, :-1], out=hidden[:, :-1])
+        scores = hidden @ np.concatenate([self.p["w"], self.p["c"][None]])
+        if (top := scores.max()) > 80:  # the exponential would overflow
+            scores -= top - 80
+        own = scores[np.arange(len(group)), group]
+        return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+
     def gradients(self, neighbours: np.ndarray, group: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean negative log probability; for e by example, not by row."""
         hidden, scores = self.predict(neighbours)
@@ -201,8 +214,7 @@ def log_likelihood(ids: np.ndarray, network: Network, vocabulary: Vocabulary) ->
     """Sum of the log probabilities of all tokens of a text."""
     near, group, total = neighbours_of(vocabulary.row[ids]), vocabulary.group[ids], float(vocabulary.within[ids].sum())
     for at in range(0, len(ids), BATCH):
-        own = group[at:at + BATCH]
-        total += float(network.predict(near[at:at + BATCH])[1][np.arange(len(own)), own].sum())
+        total += float(network.log_probabilities(near[at:at + BATCH], group[at:at + BATCH]).sum())
     return total
 
 

@@ -143,7 +143,9 @@ def test_probabilities_of_all_tokens_add_up():
     vocabulary = masked_lm.Vocabulary(counts)
     network = masked_lm.Network(vocabulary.class_share)
     near = masked_lm.neighbours_of(vocabulary.row[np.array([5, 17, 4000])])
-    classes = np.exp(network.predict(near)[1].astype(np.float64))
+    scores = network.predict(near)[1]
+    assert network.log_probabilities(near, np.array([3, 0, 200])) == pytest.approx(scores[[0, 1, 2], [3, 0, 200]], abs=1e-4)
+    classes = np.exp(scores.astype(np.float64))
     assert (classes[:, vocabulary.group] * np.exp(vocabulary.within)).sum(axis=1) == pytest.approx([1] * 3, abs=1e-3)
 
 
