@@ -5,12 +5,21 @@ independent trees: at a node each document selects minwise tokens of its set,
 and documents that select the same token move on together. A node takes one
 token and every fourth node two, so that a pair at the threshold expects to
 share one child at any depth and isn't lost in deep trees. Nodes that have
-become small are compared exhaustively; a crowded node branches on, so no node
-is ever cut off or compared as a whole.
+become small are compared exhaustively; a crowded node branches on.
+
+Large groups of near copies never part: most of such a node moves on together.
+A node that keeps so much of the one before it stops branching and is cut into
+slices, and each slice is compared with itself and with the node's smallest
+document. Almost all then belong to that document's group; those that don't are
+compared with the whole node, slice by slice. All other nodes lose more than
+branching adds, so the trees don't grow with the size of groups.
 
 Comparing has two steps. Inside a node, minwise signatures pick the documents
 that may be similar; their full sets then decide, each group once however many
 trees found it. Only links to the smallest document of a group leave it.
+
+Lists of nodes and groups grow with the corpus, so they are joined with texts
+and signatures by merging at every size, never by a broadcast.
 """
 
 from __future__ import annotations
@@ -30,15 +39,17 @@ from lexicount.llm.storage import stored
 
 WORDS = 5
 PERCENT = 80
-TREES = 10
+TREES = 8
 # Minwise tokens known of each set: those that trees select, and the base of estimates.
 TOKENS = 80
 # Documents compared exhaustively in a node.
 SMALL = 512
 # Four standard errors of an estimate from TOKENS tokens.
 MARGIN = 0.18
-# Sets that still share a crowded node after so many choices are nearly equal.
-DEPTH = 30
+# A crowded node with this share of the documents of the node before it is dense.
+DENSE = 0.7
+# So is one that is still crowded after so many choices.
+DEPTH = 10
 # Rows handled by one call of a grouped function.
 CALL_ROWS = 50_000
 CALL_TEXTS = 2_000
@@ -84,42 +95,81 @@ def describe_sets(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFr
 # ------------------------------------------------------------------ trees
 
 def _crowd(nodes: DataFrame) -> DataFrame:
-    """Rows of nodes that hold more than one document, with the number of documents."""
-    sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return stored(nodes.join(sizes, "node"), "tree-nodes")
+    """Rows of nodes with more than one document, with its size and whether it is `small` or `dense`.
+
+    `before` is the size of the node that a row comes from.
+    """
+    sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.max("before").alias("before")).where("n > 1")
+    small = F.col("n") <= SMALL
+    kinds = sizes.select("node", "n", small.alias("small"), (~small & (F.col("n") >= DENSE * F.col("before"))).alias("dense"))
+    return stored(nodes.drop("before").join(kinds, "node"), "tree-nodes")
 
 
-def leaves(sets: DataFrame) -> DataFrame:
-    """node, doc_id: the small nodes of all trees that hold at least two documents."""
+def leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Small nodes of all trees with at least two documents, and dense ones: node, doc_id (and n)."""
     step = TOKENS // TREES
     roots = F.array(*[F.xxhash64(F.lit(t), F.col("tokens")[t * step]) for t in range(TREES)])
-    level = _crowd(sets.select("doc_id", F.explode(roots).alias("node")))
-    out = level.where(F.col("n") <= SMALL).select("node", "doc_id")
+    whole = sets.count() + 1
+    level = _crowd(sets.select("doc_id", F.explode(roots).alias("node"), F.lit(whole).alias("before")))
+    small = level.where("small").select("node", "doc_id")
+    dense = level.where("dense").select("node", "doc_id", "n")
     for depth in range(DEPTH):
-        crowded = level.where(F.col("n") > SMALL)
+        crowded = level.where("NOT small AND NOT dense")
         if crowded.isEmpty():
-            return out
+            return small, dense
         if not depth:
-            crowded = crowded.join(sets, "doc_id")
+            crowded = crowded.hint("merge").join(sets, "doc_id")
         choice = [F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int") for i in range(3)]
         chosen = F.when(choice[2] % 4 == 0, F.array(*choice[:2])).otherwise(F.array(choice[0]))
-        moved = crowded.select("doc_id", "tokens", "node", F.explode(chosen).alias("i"))
+        moved = crowded.select("doc_id", "tokens", "node", "n", F.explode(chosen).alias("i"))
         level = _crowd(moved.select(
-            "doc_id", "tokens", F.xxhash64("node", "i", F.col("tokens")[F.col("i")]).alias("node")
+            "doc_id", "tokens", F.xxhash64("node", "i", F.col("tokens")[F.col("i")]).alias("node"), F.col("n").alias("before")
         ))
-        out = out.unionByName(level.where(F.col("n") <= SMALL).select("node", "doc_id"))
-    # Nearly equal sets: slices of the node, each with the node's smallest document.
-    rest = level.where(F.col("n") > SMALL).select("node", "doc_id", "n")
+        small = small.unionByName(level.where("small").select("node", "doc_id"))
+        dense = dense.unionByName(level.where("dense").select("node", "doc_id", "n"))
+    return small, dense.unionByName(level.where("NOT small AND NOT dense").select("node", "doc_id", "n"))
+
+
+def sliced(dense: DataFrame) -> DataFrame:
+    """Rows of dense nodes with the node's number of slices, their own slice and the node's smallest document."""
+    heads = dense.groupBy("node").agg(F.min("doc_id").alias("head"))
     slices = F.ceil(F.col("n") / (SMALL // 2)).cast("int")
-    sliced = rest.select(F.xxhash64("node", F.pmod(F.xxhash64("doc_id"), slices)).alias("slice"), "node", "doc_id")
-    smallest = rest.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    heads = sliced.select("slice", "node").distinct().join(smallest, "node")
-    return out.unionByName(
-        sliced.select("slice", "doc_id").unionByName(heads.select("slice", "doc_id")).distinct()
-        .withColumnRenamed("slice", "node")
+    return dense.join(heads, "node").select(
+        "node", "doc_id", "head", slices.alias("slices"), F.pmod(F.xxhash64("doc_id"), slices).cast("int").alias("slice")
     )
 
 
+def with_heads(slices: DataFrame) -> DataFrame:
+    """node, doc_id: one small node for each slice and the smallest document."""
+    node = F.xxhash64("node", "slice").alias("node")
+    return slices.select(node, "doc_id").unionByName(
+        slices.select(node, F.col("head").alias("doc_id")).distinct()
+    ).distinct()
+
+
+def with_others(slices: DataFrame, links: DataFrame) -> DataFrame:
+    """node, doc_id: documents that aren't in the group of their node's smallest one, with each slice of the node."""
+    group = components(links)
+    heads = slices.select("node", "head").distinct().join(group, F.col("head") == F.col("id"), "left").select(
+        "node", F.coalesce("component", "head").alias("head_group")
+    )
+    apart = stored(
+        slices.join(group, F.col("doc_id") == F.col("id"), "left").join(heads, "node")
+        .where(F.coalesce("component", "doc_id") != F.col("head_group")).select("node", "doc_id", "slices"),
+        "apart",
+    )
+    sizes = apart.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / (SMALL // 2)).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    node = F.xxhash64("node", "part", "slice").alias("node")
+    return apart.join(sizes, "node").select(
+        "node", "doc_id", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    ).select(node, "doc_id").unionByName(
+        slices.join(sizes, "node").select(
+            "node", "doc_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "slice"
+        ).select(node, "doc_id")
+    ).distinct()
+
+
 @lru_cache(maxsize=32)
 def _pairs(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.triu_indices(n, 1)
@@ -162,7 +212,7 @@ def candidate_groups(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
     nodes = stored(nodes, "leaves")
     calls = max(1, nodes.count() // CALL_ROWS)
-    rows = nodes.join(sets, "doc_id").select("node", "doc_id", "tokens")
+    rows = nodes.hint("merge").join(sets, "doc_id").select("node", "doc_id", "tokens")
     found = rows.groupBy(F.pmod("node", F.lit(calls))).applyInArrow(find, "group_id bigint, doc_id bigint")
     return stored(found.distinct(), "candidates")
 
@@ -209,7 +259,7 @@ def confirmed_links(groups: DataFrame, docs: DataFrame, doc_id: str, text: str,
 
     calls = max(1, groups.count() // CALL_TEXTS)
     whole = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    rows = groups.join(whole, "doc_id").select("group_id", "doc_id", "text")
+    rows = groups.hint("merge").join(whole, "doc_id").select("group_id", "doc_id", "text")
     return rows.groupBy(F.pmod("group_id", F.lit(calls))).applyInArrow(confirm, "a bigint, b bigint")
 
 
@@ -229,8 +279,19 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
     )
     same = stored(same, "distinct-sets")
     distinct = same.where("first_id IS NOT NULL").select(F.col("first_id").alias("doc_id"), "tokens").dropDuplicates(["doc_id"])
-    groups = candidate_groups(leaves(distinct), distinct, percent)
-    linked = components(confirmed_links(groups, docs, doc_id, text, words, percent))
+
+    def compared(nodes: DataFrame) -> DataFrame:
+        groups = candidate_groups(nodes, distinct, percent)
+        return confirmed_links(groups, docs, doc_id, text, words, percent)
+
+    small, dense = leaves(distinct)
+    if dense.isEmpty():
+        links = compared(small)
+    else:
+        slices = stored(sliced(dense), "slices")
+        links = stored(compared(small.unionByName(with_heads(slices))), "links")
+        links = links.unionByName(compared(with_others(slices, links)))
+    linked = components(links)
     places = same.join(linked, F.col("first_id") == F.col("id"), "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id")
     )
