@@ -31,9 +31,9 @@ SIMILARITY = 0.98
 BLOCKS = 4
 # A vector belongs to all caps whose inner product is this close to its best one.
 # Vectors at the wanted angle differ by less for some cap that they share.
-REACH = 0.06
-# Filters for each vector of the table.
-FILTERS = 16
+REACH = 0.04
+# Filters for each vector of the table; more of them make caps smaller, but put a vector into more caps.
+FILTERS = 1
 # Vectors compared at a time in a crowded cap.
 SLICE = 1024
 # Rows handled by one call of a grouped function.
