@@ -6,14 +6,12 @@ from lexicount.operators.counts import (
     explode_bigrams,
     explode_lines,
     explode_tokens,
-    line_stats,
     normalized_word_count,
     token_count,
     total_count,
     word_count,
 )
 from lexicount.operators.layout import (
-    add_first_char_bucket,
     add_shuffle_order,
     group_ordered_layout,
     hash_shard_layout,
@@ -23,7 +21,6 @@ from lexicount.operators.layout import (
 from lexicount.operators.ranking import (
     by_count_desc,
     number_rows,
-    order_by_count,
     top_k,
     top_k_per_group,
 )
@@ -41,7 +38,6 @@ from lexicount.operators.saved_counts import (
 from lexicount.operators.upsert import create_store, read_store, upsert_counts
 
 __all__ = [
-    "add_first_char_bucket",
     "add_shuffle_order",
     "approx_distinct",
     "approx_top_items",
@@ -56,11 +52,9 @@ __all__ = [
     "group_ordered_layout",
     "hash_shard_layout",
     "invalid_counts",
-    "line_stats",
     "merge_counts",
     "normalized_word_count",
     "number_rows",
-    "order_by_count",
     "read_store",
     "sample_keys",
     "shard_layout",

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexicount.functions.text import bigram_count_of, lines_of, normalize, tokens
+from lexicount.functions.text import lines_of, normalize, tokens
 from lexicount.functions.util import col_of
 
 
@@ -125,19 +125,6 @@ def total_count(df: DataFrame, value: str = "count", out: str = "total") -> Data
     return df.agg(F.coalesce(exact_sum(value), F.lit(0)).cast("bigint").alias(out))
 
 
-def line_stats(df: DataFrame, line: str = "line") -> DataFrame:
-    """Per-line measures used by the corpus summaries.
-
-    Adds `_tokens` (raw token count), `_bigrams` (max(n - 1, 0) over the
-    normalized line) and `_null` (1 for a null line), without exploding.
-    """
-    raw = F.coalesce(F.size(tokens(line)), F.lit(0))
-    pairs = bigram_count_of(tokens(normalize(line)))
-    return df.withColumn("_tokens", raw.cast("bigint")).withColumn(
-        "_bigrams", pairs.cast("bigint")
-    ).withColumn("_null", F.col(line).isNull().cast("bigint"))
-
-
 def token_count(line: str | Column = "line") -> Column:
     """Number of raw tokens of a line as BIGINT, 0 for null."""
     return F.coalesce(F.size(tokens(line)), F.lit(0)).cast("bigint")

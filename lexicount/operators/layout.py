@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexicount.functions.buckets import first_char_bucket
 from lexicount.functions.hashing import seeded_hash
 
 
@@ -51,11 +50,6 @@ def shard_layout(df: DataFrame, shard: str, order: Sequence[str], shards: int) -
     return df.repartitionById(shards, F.col(shard)).sortWithinPartitions(*order)
 
 
-def add_first_char_bucket(df: DataFrame, key: str, bucket: str = "bucket") -> DataFrame:
-    """Add the first-character bucket 0-9 of the key, or -1."""
-    return df.withColumn(bucket, first_char_bucket(key))
-
-
 def group_ordered_layout(df: DataFrame, group: str, position: str) -> DataFrame:
     """Range-partition numbered rows by (group, position), sorted in each partition.
 

@@ -42,11 +42,6 @@ def by_count_desc(count: str, *ties: str) -> list[Column]:
     return [F.col(count).desc()] + [F.col(t).asc() for t in ties]
 
 
-def order_by_count(df: DataFrame, count: str, *ties: str) -> DataFrame:
-    """Rows in frequency order: count descending, ties by the tie columns ascending."""
-    return df.orderBy(*by_count_desc(count, *ties))
-
-
 def top_k(df: DataFrame, order: Sequence[str | Column], k: int = 10,
           position: str = "position") -> DataFrame:
     """The first k rows of `order`, numbered 1..k (INT) in that order.

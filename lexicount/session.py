@@ -31,12 +31,6 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/lexicount-runs/{name}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point `DataFrame.checkpoint()` at the session's shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def matches_exist(spark: SparkSession, pattern: str) -> bool | None:
     """Whether any path matches `pattern` (a Hadoop glob) on the cluster's file system.
 
