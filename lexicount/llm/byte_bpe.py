@@ -31,11 +31,11 @@ from pyspark.sql import functions as F
 # symbols (each with an optional leading space) and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-# Memory bounds per Python worker (about 0.4 GB). A full table takes nothing new:
+# Memory bounds per Python worker (about 0.2 GB). A full table takes nothing new:
 # what is frequent came early, and the rest is computed each time.
-CACHED_PIECES = 400_000
-CACHED_STATES = 200_000
-CACHED_PAIRS = 300_000
+CACHED_PIECES = 200_000
+CACHED_STATES = 100_000
+CACHED_PAIRS = 150_000
 # Ids decoded at a time.
 DECODE_STEP = 65_536
 
