@@ -7,9 +7,9 @@ corpus does scores high; garbled or foreign text scores low.
 The network is small: embeddings of the four neighbours are added, squashed and
 turned into probabilities of token classes. The most frequent tokens are classes
 of their own, the others share classes by frequency, and within a class the
-corpus counts decide. Counts cover all texts. Training covers all texts too: each
-partition trains a copy of the network on every 25th token of its texts, and the
-copies are averaged, a few at a time, before the next turn.
+corpus counts decide. Counts cover all texts. Training covers every token of all
+texts: in each turn a partition trains a copy of the network on its share of the
+tokens, and the copies are averaged, a few at a time, before the next turn.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexicount.llm.byte_bpe import default_vocabulary
-from lexicount.llm.shingles import mix
 from lexicount.llm.storage import stored
 from lexicount.llm.token_counts import encoding
 
@@ -32,8 +31,7 @@ OFFSETS = (-2, -1, 1, 2)
 HIDDEN = 16
 # Tokens with an embedding of their own, tokens that are a class of their own, and shared classes.
 EMBEDDED, OWN_CLASS, SHARED = 4096, 192, 64
-# One token in so many is masked in training.
-MASK_EVERY = 25
+# Rounds of training; together they mask every token once.
 TURNS = 2
 BATCH = 1024
 STEP = 0.08
@@ -154,15 +152,30 @@ def token_counts(ids: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def masked(ids: np.ndarray, key: int, turn: int, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+def masked(ids: np.ndarray, turn: int, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Neighbours and classes of the tokens of a text that this turn masks."""
-    drawn = mix(np.arange(len(ids), dtype=np.uint64) + np.uint64((key * 1_000_003 + turn) % 2 ** 64))
-    at = np.flatnonzero(drawn % np.uint64(MASK_EVERY) == 0)
+    at = np.arange(turn, len(ids), TURNS)
     return neighbours_of(vocabulary.row[ids])[at], vocabulary.group[ids[at]]
 
 
+def in_batches(examples: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Examples of short texts together and those of long ones in parts: at most BATCH at a time."""
+    held, count = [], 0
+    for example in examples:
+        held.append(example)
+        count += len(example[1])
+        if count >= BATCH:
+            near, target = (np.concatenate(c) for c in zip(*held, strict=True))
+            whole = count - count % BATCH
+            for at in range(0, whole, BATCH):
+                yield near[at:at + BATCH], target[at:at + BATCH]
+            held, count = [(near[whole:], target[whole:])], count - whole
+    if count:
+        yield tuple(np.concatenate(c) for c in zip(*held, strict=True))
+
+
 def train(ids: DataFrame, vocabulary: Vocabulary) -> Network:
-    """Train on all texts: doc_id, ids."""
+    """Train on all texts, given by their `ids`."""
     network = Network(vocabulary.class_share)
 
     def add(table: pa.Table) -> pa.Table:
@@ -176,22 +189,12 @@ def train(ids: DataFrame, vocabulary: Vocabulary) -> Network:
             own = Network(vocabulary.class_share)
             own.p = {k: v.copy() for k, v in start.items()}
 
-            def examples() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-                held: list = []
-                for batch in batches:
-                    for doc_id, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                        held.append(masked(_ids(packed), doc_id or 0, turn, vocabulary))
-                        if sum(len(h[1]) for h in held) >= BATCH:
-                            yield tuple(np.concatenate(c) for c in zip(*held, strict=True))
-                            held = []
-                if held and sum(len(h[1]) for h in held):
-                    yield tuple(np.concatenate(c) for c in zip(*held, strict=True))
-
-            if n := own.fit(examples()):
+            examples = (masked(_ids(packed), turn, vocabulary) for batch in batches for packed in batch.column(0).to_pylist())
+            if n := own.fit(in_batches(examples)):
                 yield from _row(TaskContext.get().partitionId(), n, own.p).to_batches()
 
         schema = "part bigint, n bigint, copy binary"
-        copies = stored(ids.select("doc_id", "ids").mapInArrow(fit, schema), "network-copies")
+        copies = stored(ids.select("ids").mapInArrow(fit, schema), "network-copies")
         while copies.count() > FAN:
             copies = stored(copies.groupBy(F.floor(F.col("part") / FAN)).applyInArrow(add, schema), "network-copies")
         rows = [(r.n, pickle.loads(r.copy)) for r in copies.orderBy("part").collect()]

@@ -138,6 +138,19 @@ def test_orderly_texts_are_likelier_than_shuffled_ones(spark):
     assert masked_lm.score_texts(empty).count() == 0
 
 
+def test_training_masks_every_token_once():
+    ids = np.arange(2500)
+    vocabulary = masked_lm.Vocabulary(np.ones(2500))
+    texts = [ids[:1], ids[1:11], ids[:0], ids]
+    seen = []
+    for turn in range(masked_lm.TURNS):
+        batches = list(masked_lm.in_batches(masked_lm.masked(t, turn, vocabulary) for t in texts))
+        assert max(len(target) for _, target in batches) <= masked_lm.BATCH
+        seen += [tuple(row) for rows, _ in batches for row in rows.tolist()]
+    wanted = [tuple(row) for t in texts for row in masked_lm.neighbours_of(vocabulary.row[t]).tolist()]
+    assert sorted(seen) == sorted(wanted)
+
+
 def test_probabilities_of_all_tokens_add_up():
     counts = np.random.default_rng(5).integers(0, 50, 6000).astype(float)
     vocabulary = masked_lm.Vocabulary(counts)
