@@ -151,15 +151,60 @@ def test_training_masks_every_token_once():
     assert sorted(seen) == sorted(wanted)
 
 
+def trained_on_pairs():
+    """Rare tokens of equal frequency: the lower half stands between 0s, the upper half between 1s."""
+    counts = np.full(6000, 3.0)
+    counts[:2] = 10_000
+    network = masked_lm.Network(masked_lm.Vocabulary(counts))
+    rare = np.random.default_rng(5).permutation(np.arange(5000, 5400).repeat(40))
+    ids = np.stack([rare >= 5200, rare], axis=1).ravel()
+    near = masked_lm.neighbours_of(network.vocabulary.row[ids])[1::2]
+    network.fit(masked_lm.in_batches(iter([(near, rare)])))
+    return network, near, rare
+
+
 def test_probabilities_of_all_tokens_add_up():
+    network, near, _ = trained_on_pairs()
+    for around in near[[0, 1, 50]]:
+        chances = np.exp(network.log_probabilities(np.tile(around, (6000, 1)), np.arange(6000)).astype(np.float64))
+        assert chances.min() > 0
+        assert chances.sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_untrained_probabilities_are_frequencies():
     counts = np.random.default_rng(5).integers(0, 50, 6000).astype(float)
-    vocabulary = masked_lm.Vocabulary(counts)
-    network = masked_lm.Network(vocabulary.class_share)
-    near = masked_lm.neighbours_of(vocabulary.row[np.array([5, 17, 4000])])
-    scores = network.predict(near)[1]
-    assert network.log_probabilities(near, np.array([3, 0, 200])) == pytest.approx(scores[[0, 1, 2], [3, 0, 200]], abs=1e-4)
-    classes = np.exp(scores.astype(np.float64))
-    assert (classes[:, vocabulary.group] * np.exp(vocabulary.within)).sum(axis=1) == pytest.approx([1] * 3, abs=1e-3)
+    network = masked_lm.Network(masked_lm.Vocabulary(counts))
+    near = masked_lm.neighbours_of(network.vocabulary.row)
+    wanted = (counts + 0.5) / (counts + 0.5).sum()
+    assert np.exp(network.log_probabilities(near, np.arange(6000))) == pytest.approx(wanted, rel=1e-3)
+
+
+def test_neighbours_decide_between_rare_tokens_of_equal_frequency():
+    network, near, rare = trained_on_pairs()
+    fitting = network.log_probabilities(near, rare)
+    wrong = network.log_probabilities(near, np.where(rare < 5200, rare + 200, rare - 200))
+    assert (fitting > wrong).mean() > 0.95
+    assert (fitting - wrong).mean() > 1
+
+
+def test_tree_gradients_match_differences():
+    random_ = np.random.default_rng(6)
+    network, near, rare = trained_on_pairs()
+    near, rare = near[:5], rare[:5]
+    network.p = {k: v.astype(np.float64) for k, v in network.p.items()}
+    to_sum, nodes, by_node, _ = network.gradients(near, rare)
+
+    def slope(name, at):
+        network.p[name][at] += 1e-2
+        above = network.log_probabilities(near, rare).mean()
+        network.p[name][at] -= 2e-2
+        below = network.log_probabilities(near, rare).mean()
+        network.p[name][at] += 1e-2
+        return (below - above) / 2e-2
+
+    for i in random_.integers(0, masked_lm.HIDDEN, 4):
+        assert to_sum.sum(axis=0)[i] == pytest.approx(slope("b", i), abs=2e-3)
+        assert by_node[i, i] == pytest.approx(slope("w", (nodes[i], i)), abs=2e-3)
 
 
 # ------------------------------------------------------------------ pipeline
