@@ -21,9 +21,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    gone = near_copies.near_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """The row with the smallest id of each group of near copies.
+
+    Rows are told apart by numbers of their own, since ids may repeat or be
+    null. Numbers are written, so that they can't change between two reads.
+    """
+    row = F.struct(*docs.columns).alias("row")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), row), "numbered")
+    groups = near_copies.near_copies(rows, "number", "row.text").select(F.col("doc_id").alias("number"), "component_id")
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "number")
+    first = rows.select("number", order.alias("order")).join(groups, "number").groupBy("component_id").agg(
+        F.min("order").getField("number").alias("number")
+    )
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -209,6 +209,19 @@ def test_tree_gradients_match_differences():
 
 # ------------------------------------------------------------------ pipeline
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    draw = random.Random(6)
+    texts = [sentence(draw, 60) for _ in range(5)]
+    rows = [(7, texts[0]), (7, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (4, texts[2] + " end"),
+            (9, texts[3]), (9, texts[4]), (8, texts[4] + " end"), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert got.columns == docs.columns
+    wanted = [(7, texts[0]), (None, texts[1]), (4, texts[2] + " end"), (9, texts[3]), (8, texts[4] + " end"),
+              (None, None), (None, None)]
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, wanted))
+
+
 def test_pipeline(spark, tmp_out):
     draw = random.Random(4)
     texts, toxic = insulted(draw, 400)
