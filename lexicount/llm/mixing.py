@@ -3,9 +3,9 @@
 A source with the share w of the wanted size and t of the present one is
 repeated w / t times on average. Each document draws its own number of copies
 from the Poisson distribution with that mean, by inverting the distribution at
-a hash of its id: no document needs to know of another, expected sizes meet the
-weights, and the same seed gives the same mix on any cluster. The copies are
-then shuffled globally.
+a hash of its id, or of the whole row where the id is null: no document needs to
+know of another, expected sizes meet the weights, and the same seed gives the
+same mix on any cluster. The copies are then shuffled globally.
 
 Everything is DataFrame work: two small aggregates by source, one join with
 them, and one shuffle of the texts.
@@ -82,7 +82,7 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, doc_id: str
 
     All columns of `docs` stay; one named like `copy` is replaced. Documents
     without a source form a source of their own. Rows with the same id draw the
-    same number of copies.
+    same number of copies, and so do equal rows without an id.
     """
     kept = [c for c in docs.columns if c != copy]
     size = F.coalesce(F.char_length(F.col(text)), F.lit(0))
@@ -91,14 +91,16 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, doc_id: str
 
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("doc"))
     drawn = packed.join(rates, F.col(f"doc.`{source}`").eqNullSafe(F.col("source")))
-    key = F.col(f"doc.`{doc_id}`")
+    # Hashes skip nulls, so a row with an id draws by that alone.
+    given = F.col(f"doc.`{doc_id}`")
+    key = [given, F.when(given.isNull(), F.xxhash64(F.to_json("doc")))]
     copies = F.aggregate(
         F.sequence(F.lit(1), F.col("draws")), F.lit(0),
-        lambda n, i: n + F.size(F.filter("chances", lambda p: p <= _uniform(key, F.lit(seed), i))),
+        lambda n, i: n + F.size(F.filter("chances", lambda p: p <= _uniform(*key, F.lit(seed), i))),
     )
     repeated = drawn.withColumn("copies", copies).where("copies > 0").select(
         "doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("nth")
     )
-    place = F.xxhash64(key, F.lit(seed), F.lit("place"), F.col("nth"))
+    place = F.xxhash64(*key, F.lit(seed), F.lit("place"), F.col("nth"))
     shuffled = repeated.withColumn("place", place).repartition("place").sortWithinPartitions("place")
     return shuffled.select("doc.*", F.col("nth").alias(copy))

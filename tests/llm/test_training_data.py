@@ -53,6 +53,20 @@ def test_mix_does_not_depend_on_partitions(sources):
     assert rows(sources) == rows(sources.repartition(7))
 
 
+def test_rows_without_an_id_draw_one_by_one(spark, sources):
+    nameless = sources.withColumn("text", F.concat("text", "doc_id")).withColumn("doc_id", F.lit(None).cast("long"))
+    mixed = mixing.mix(nameless, {"small": 1.0}, growth=0.1)  # one copy of each on average
+    copies = np.array([r["count"] for r in mixed.groupBy("text").count().collect()])
+    assert 1 - len(copies) / 2000 == pytest.approx(np.exp(-1), abs=0.05)
+    assert copies.sum() / 2000 == pytest.approx(1, abs=0.1)
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"  # small partitions would become one
+    spark.conf.set(joined, "false")
+    try:
+        assert mixed.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset(joined)
+
+
 def test_mix_of_odd_rows(spark):
     schema = "doc_id long, source string, text string"
     assert mixing.mix(spark.createDataFrame([], schema)).count() == 0
