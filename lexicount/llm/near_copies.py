@@ -4,8 +4,10 @@ Documents with the same set count as one. The others descend several
 independent trees: at a node each document selects minwise tokens of its set,
 and documents that select the same token move on together. A node takes one
 token and every fourth node two, so that a pair at the threshold expects to
-share one child at any depth and isn't lost in deep trees. Nodes that have
-become small are compared exhaustively; a crowded node branches on.
+share one child at any depth. Some pairs still part in a tree, and more of them
+the deeper it is; the number of trees is such that a pair at the threshold stays
+together in one of them with the wanted chance even at the greatest depth. Nodes
+that have become small are compared exhaustively; a crowded node branches on.
 
 Large groups of near copies never part: most of such a node moves on together.
 A node that keeps so much of the one before it stops branching and is cut into
@@ -25,6 +27,7 @@ and signatures by merging at every size, never by a broadcast.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,7 +42,6 @@ from lexicount.llm.storage import stored
 
 WORDS = 5
 PERCENT = 80
-TREES = 8
 # Minwise tokens known of each set: those that trees select, and the base of estimates.
 TOKENS = 80
 # Documents compared exhaustively in a node.
@@ -50,11 +52,25 @@ MARGIN = 0.18
 DENSE = 0.7
 # So is one that is still crowded after so many choices.
 DEPTH = 10
+# Least chance that a pair at the threshold is compared, if its nodes are crowded down to the greatest depth.
+RECALL = 0.99
 # Rows handled by one call of a grouped function.
 CALL_ROWS = 50_000
 CALL_TEXTS = 2_000
 
 
+def trees_needed(share: float, depth: int, recall: float) -> int:
+    """Trees in which a pair that shares `share` of its tokens stays together to `depth` with the chance `recall`."""
+    parted = 0.0
+    for _ in range(depth):
+        child = 1 - share + share * parted
+        parted = 0.75 * child + 0.25 * child ** 2
+    return math.ceil(math.log(1 - recall) / math.log(1 - share * (1 - parted)))
+
+
+TREES = trees_needed(PERCENT / 100, DEPTH, RECALL)
+
+
 # ------------------------------------------------------------------ sets
 
 _MULTIPLIERS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)

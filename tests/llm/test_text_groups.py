@@ -71,6 +71,22 @@ def test_near_copies_in_crowded_nodes(spark, monkeypatch):
     check_near_copies(spark, varied_copies(2, 2, 120, 150, 8), words=4)
 
 
+def test_trees_keep_pairs_at_the_threshold_together():
+    """Follow pairs that share four fifths of their tokens down crowded trees."""
+    draw = random.Random(7)
+
+    def together(depth):
+        if not depth:
+            return True
+        children = 2 if draw.random() < 0.25 else 1
+        return any(draw.random() < 0.8 and together(depth - 1) for _ in range(children))
+
+    found = sum(
+        any(draw.random() < 0.8 and together(near_copies.DEPTH) for _ in range(near_copies.TREES)) for _ in range(4000)
+    )
+    assert found / 4000 > 0.98
+
+
 def test_near_copies_of_empty_and_repeated_rows(spark):
     empty = spark.createDataFrame([], DOCS)
     assert near_copies.near_copies(empty).count() == 0
