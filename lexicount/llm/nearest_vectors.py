@@ -7,8 +7,10 @@ from the normal distribution. A query visits buckets in this order until they
 hold the wanted share of its neighbours, whatever the number of vectors. The
 candidates of all tables are merged and ranked by exact inner products.
 
-Inner products become distances by one more dimension that gives all stored
-vectors the same length. Crowded buckets are cut into slices, so a task holds a
+Stored vectors are parted into ranges of similar length. Within a range the
+largest inner products belong to the nearest directions, so directions are
+hashed, and a query visits buckets of every range. A range of few vectors is one
+bucket that all queries visit. Crowded buckets are cut into slices, so a task holds a
 bounded number of vectors, and it returns at most k candidates for a query.
 """
 
@@ -33,6 +35,11 @@ WIDTH = 1.4
 CELLS = 3
 # Share of a query's neighbours that the visited buckets should hold.
 SHARE = 0.97
+# Greatest length in a range by the least one, and the last range, which holds all shorter vectors.
+RATIO = 1.25
+LAST_RANGE = 1000
+# Vectors in a range that isn't hashed.
+FEW = 4096
 # Vectors whose inner products show how near the neighbours are: a fixed number,
 # chosen by hash, that goes to the driver.
 SAMPLE = 1000
@@ -45,21 +52,25 @@ _SEED = 11
 
 
 class Tables:
-    """The hash functions for vectors of one size; `longest` is the greatest stored length."""
+    """The hash functions for vectors of one size.
 
-    def __init__(self, size: int, longest: float, nearness: float):
+    `nearness` has the cosine of the neighbours in every hashed range; `few`
+    lists the other ranges.
+    """
+
+    def __init__(self, size: int, nearness: dict[int, float], few: list[int]):
         random = np.random.default_rng(_SEED)
-        self.directions = random.standard_normal((TABLES, size + 1, PROJECTIONS))
+        self.directions = random.standard_normal((TABLES, size, PROJECTIONS))
         self.shifts = random.uniform(0, WIDTH, (TABLES, PROJECTIONS))
-        self.longest, self.nearness = longest, nearness
+        self.nearness, self.few = nearness, few
 
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """Bucket numbers of stored vectors, by table."""
-        scaled = vectors / self.longest
-        rest = np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1, keepdims=True)))
-        full = np.concatenate([scaled, rest], axis=1)
-        cells = np.floor((np.einsum("nd,tdp->tnp", full, self.directions) + self.shifts[:, None]) / WIDTH)
-        return self._number(np.arange(TABLES)[:, None], np.clip(cells, -CELLS, CELLS).astype(np.int64))
+    def buckets(self, vectors: np.ndarray, ranges: np.ndarray) -> list[np.ndarray]:
+        """Bucket numbers of stored vectors: one by table, or a negative one for a whole range."""
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        cells = np.floor((np.einsum("nd,tdp->tnp", unit, self.directions) + self.shifts[:, None]) / WIDTH)
+        cells = np.clip(cells, -CELLS, CELLS).astype(np.int64)
+        numbers = self._number(np.arange(TABLES)[:, None] + TABLES * ranges, cells).T
+        return [n if at in self.nearness else np.array([-1 - at]) for n, at in zip(numbers, ranges.tolist(), strict=True)]
 
     @staticmethod
     def _number(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -67,14 +78,18 @@ class Tables:
         return table * side ** PROJECTIONS + (cells + CELLS) @ (side ** np.arange(PROJECTIONS))
 
     def visits(self, query: np.ndarray) -> np.ndarray:
-        """Buckets of all tables that a query visits, the likeliest first within a table."""
-        unit = np.r_[query / np.linalg.norm(query), 0]
+        """Buckets of all ranges that a query visits."""
+        hashed = [self._likely(query / np.linalg.norm(query), at, near) for at, near in self.nearness.items()]
+        return np.concatenate([-1 - np.array(self.few, np.int64), *hashed])
+
+    def _likely(self, unit: np.ndarray, at: int, nearness: float) -> np.ndarray:
+        """Buckets of a range in all tables, the likeliest first within a table."""
         share = 1 - (1 - SHARE) ** (1 / TABLES)
-        normal = NormalDist(0, np.sqrt(1 - self.nearness ** 2))
+        normal = NormalDist(0, np.sqrt(1 - nearness ** 2))
         limits = np.arange(-CELLS + 1, CELLS + 1) * WIDTH
         found = []
         for table in range(TABLES):
-            middle = self.nearness * (unit @ self.directions[table])
+            middle = nearness * (unit @ self.directions[table])
             below = np.array([[normal.cdf(x) for x in limits - s - m]
                               for s, m in zip(self.shifts[table], middle, strict=True)])
             chance = np.diff(np.c_[np.zeros(PROJECTIONS), below, np.ones(PROJECTIONS)], axis=1)
@@ -85,7 +100,7 @@ class Tables:
                 number = np.c_[np.repeat(number, len(near), axis=0), np.tile(near - CELLS, len(number))]
             order = np.argsort(-joint, kind="stable")
             order = order[:np.searchsorted(np.cumsum(joint[order]), share) + 1]
-            found.append(self._number(table, number[order]))
+            found.append(self._number(table + TABLES * at, number[order]))
         return np.concatenate(found)
 
 
@@ -140,7 +155,7 @@ def _hashed(vectors: DataFrame, tables: Tables, visits: bool) -> DataFrame:
             for part in (batch.slice(at, 1000) for at in range(0, batch.num_rows, 1000)):
                 packed = part.column(1)
                 exact = np.frombuffer(b"".join(packed.to_pylist()), np.float64).reshape(part.num_rows, -1)
-                found = [tables.visits(v) for v in exact] if visits else list(tables.buckets(exact).T)
+                found = [tables.visits(v) for v in exact] if visits else tables.buckets(exact, part.column(2).to_numpy())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), packed, pa.array(found, pa.list_(pa.int64()))], names=["vec_id", "vector", "buckets"]
                 )
@@ -182,13 +197,18 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, v
     count, longest = rows.agg(F.count(F.lit(1)), F.max("length")).collect()[0]
     if not count:
         return spark.createDataFrame([], none)
+    shorter = F.floor((F.log(F.lit(longest)) - F.log("length")) / float(np.log(RATIO)))
+    rows = rows.withColumn("range", F.coalesce(F.least(shorter, F.lit(LAST_RANGE)), F.lit(LAST_RANGE)).cast("bigint"))
+    ranges = rows.groupBy("range").agg(F.count(F.lit(1)).alias("n"), (F.min("length") / F.max("length")).alias("spread")).collect()
     sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").collect()
-    near = neighbour_nearness(np.array([np.frombuffer(r[0]) for r in sample]), count, k)
-    tables = Tables(size[0][0], longest * (1 + 1e-12), near)
+    sample = np.array([np.frombuffer(r[0]) for r in sample])
+    # A longer vector of a range can be a neighbour at a smaller cosine.
+    near = {r.range: r.spread * neighbour_nearness(sample, r.n, k) for r in ranges if r.n > FEW}
+    tables = Tables(size[0][0], near, [r.range for r in ranges if r.n <= FEW])
 
     calls = 1 + TABLES * count // CALL_ROWS
     call = F.pmod(F.xxhash64("slice"), F.lit(calls)).alias("call")
-    placed = _hashed(rows.select("vec_id", "vector"), tables, False).select(
+    placed = _hashed(rows.select("vec_id", "vector", "range"), tables, False).select(
         "vec_id", "vector", F.explode("buckets").alias("bucket")
     )
     slices = placed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / SLICE).cast("int").alias("slices"))
@@ -202,15 +222,19 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, v
     ).select("vec_id", F.xxhash64("bucket", "part").alias("slice"))
     lists = visited.groupBy("vec_id", call).agg(F.collect_set("slice").alias("visited"))
     blocks = 1 + asking.count() // QUERY_BLOCK
-    queries = lists.join(asking.select("vec_id", "vector"), "vec_id").select(
-        "call", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("bigint").alias("block"),
-        F.col("vec_id").alias("query_id"), "vector", "visited",
-    )
     offered = held.select(call, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("block"),
                           "slice", "vec_id", "vector")
-    found = offered.groupBy("call", "block").cogroup(queries.groupBy("call", "block")).applyInArrow(
-        _best(k), "query_id bigint, vec_id bigint, score double"
-    )
+
+    def compared(lists: DataFrame) -> DataFrame:
+        queries = lists.join(asking.select("vec_id", "vector"), "vec_id").select(
+            "call", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("bigint").alias("block"),
+            F.col("vec_id").alias("query_id"), "vector", "visited",
+        )
+        return offered.groupBy("call", "block").cogroup(queries.groupBy("call", "block")).applyInArrow(
+            _best(k), "query_id bigint, vec_id bigint, score double"
+        )
+
+    found = compared(lists)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"

@@ -49,7 +49,8 @@ def test_similar_vectors_in_crowded_caps(spark, monkeypatch):
     check_groups(spark)
 
 
-def test_nearest_vectors_find_most_neighbours(spark):
+def test_nearest_vectors_find_most_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "FEW", 100)
     random = np.random.default_rng(5)
     rows = random.standard_normal((3000, 16))
     data = [(i, [float(x) for x in v], 0, "") for i, v in enumerate(rows)]
@@ -69,6 +70,26 @@ def test_nearest_vectors_find_most_neighbours(spark):
     assert hits >= 0.9 * 1500
 
 
+def test_nearest_vectors_of_unequal_lengths(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "FEW", 100)
+    random = np.random.default_rng(6)
+    rows = random.standard_normal((3000, 16))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[1000:2000] *= random.uniform(0.5, 1, (1000, 1))
+    rows[7] *= 10
+    df = spark.createDataFrame([(i, v.tolist(), 0, "") for i, v in enumerate(rows)], SCHEMA)
+    found = {}
+    for r in nearest_vectors.nearest_vectors(df, F.col("vec_id") % 20 == 0, k=10).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q, near in found.items():
+        score = rows @ rows[q]
+        score[q] = -np.inf
+        hits += len(near & set(np.argsort(-score)[:10].tolist()))
+    assert len(found) == 150
+    assert hits >= 0.9 * 1500
+
+
 def test_nearest_vectors_ties_few_rows_and_empty_tables(spark):
     same = spark.createDataFrame([(i, [1.0, 2.0], 0, "") for i in (4, 2, 9)], SCHEMA)
     got = nearest_vectors.nearest_vectors(same, F.col("vec_id") == 4).collect()
