@@ -10,7 +10,8 @@ candidates of all tables are merged and ranked by exact inner products.
 Stored vectors are parted into ranges of similar length. Within a range the
 largest inner products belong to the nearest directions, so directions are
 hashed, and a query visits buckets of every range. A range of few vectors is one
-bucket that all queries visit. Crowded buckets are cut into slices, so a task holds a
+bucket that all queries visit. A query that finds fewer than k vectors this way
+is compared with all of them. Crowded buckets are cut into slices, so a task holds a
 bounded number of vectors, and it returns at most k candidates for a query.
 """
 
@@ -130,7 +131,9 @@ def _best(k: int):
             kinds, kind = np.unique(slices, return_inverse=True)
             query_ids = queries["query_id"].to_numpy()
             for at, visited in enumerate(queries["visited"].to_pylist()):
-                open_ = np.isin(kinds, visited)[kind] & (ids != query_ids[at])
+                open_ = ids != query_ids[at]
+                if visited is not None:  # null stands for all
+                    open_ &= np.isin(kinds, visited)[kind]
                 near = np.flatnonzero(open_)
                 near = near[np.unique(ids[near], return_index=True)[1]]  # one may come from several tables
                 rough = vectors[near] @ asked[at]
@@ -235,6 +238,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, v
         )
 
     found = compared(lists)
+    if near:
+        found = stored(found.distinct(), "neighbours")
+        full = found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= k)
+        short = stored(asking.select("vec_id").distinct().join(full, "vec_id", "left_anti"), "short-queries")
+        if not short.isEmpty():
+            every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(calls - 1).cast("bigint"))).alias("call")
+            found = found.unionByName(compared(short.select("vec_id", every, F.lit(None).cast("array<bigint>").alias("visited"))))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"

@@ -90,6 +90,14 @@ def test_nearest_vectors_of_unequal_lengths(spark, monkeypatch):
     assert hits >= 0.9 * 1500
 
 
+def test_queries_far_from_all_buckets_still_get_k_vectors(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "FEW", 0)
+    rows = np.random.default_rng(7).standard_normal((21, 16))
+    df = spark.createDataFrame([(i, v.tolist(), 0, "") for i, v in enumerate(rows)], SCHEMA)
+    got = nearest_vectors.nearest_vectors(df, F.lit(True)).groupBy("query_id").count().collect()
+    assert [r["count"] for r in got] == [20] * 21
+
+
 def test_nearest_vectors_ties_few_rows_and_empty_tables(spark):
     same = spark.createDataFrame([(i, [1.0, 2.0], 0, "") for i in (4, 2, 9)], SCHEMA)
     got = nearest_vectors.nearest_vectors(same, F.col("vec_id") == 4).collect()
