@@ -80,9 +80,8 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], within: str | None
     consistent even if an executor is lost afterwards, and it fixes one layout
     from which positions are read: the rows of file `part-i` come before those
     of `part-(i+1)`, and inside a file the Parquet row index is the order.
-    Only one row per file (and per group) is gathered to compute offsets, never
-    the rows themselves, so a group holding a third of the data is numbered by
-    many tasks.
+    Offsets are kept per file, or per file and group, never per group alone, so a
+    group holding a third of the data is numbered by many tasks.
 
     Rows equal in all order columns get consecutive positions, in input order
     where the input order is stable; they never force a range onto one task.
@@ -103,27 +102,51 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], within: str | None
         _file_order(F.col("_metadata.file_name")).alias("_part"),
         F.col("_metadata.row_index").alias("_row"),
     )
-    # One row per written file: its size and the number of rows before it.
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        "_index", F.col("_offset") + F.col("_row")
-    )
     if within is None:
-        return numbered.select(*data_cols, (F.col("_index") + 1).alias(position))
-
-    # The rows of a group are contiguous in the global order, so the group's
-    # first index is the smallest (file offset + first row index in that file).
-    firsts = (
-        tagged.groupBy("_part", within)
-        .agg(F.min("_row").alias("_first_row"))
-        .join(F.broadcast(offsets), "_part")
-        .groupBy(F.col(within).alias("_group"))
-        .agg(F.min(F.col("_offset") + F.col("_first_row")).alias("_start"))
+        offsets = _before(tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")))
+        return tagged.join(F.broadcast(offsets), "_part").select(  # one number for each written file
+            *data_cols, (F.col("_offset") + F.col("_row") + 1).alias(position)
+        )
+    starts = _group_starts(tagged.groupBy("_part", F.col(within).alias("_group")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
+    ))
+    # Written, so that its size is known: a small table reaches the tasks whole.
+    starts_path = new_output_dir(spark, f"{name}-starts")
+    starts.write.mode("errorifexists").parquet(starts_path)
+    starts = spark.read.parquet(starts_path)
+    same = (tagged["_part"] == starts["_in"]) & tagged[within].eqNullSafe(starts["_group"])
+    return tagged.join(starts, same).select(
+        *data_cols, (F.col("_row") - F.col("_start") + 1).alias(position)
+    )
+
+
+def _before(files: DataFrame) -> DataFrame:
+    """Add `_offset`, the rows in earlier files, to a table of one row per file."""
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return files.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+
+
+def _group_starts(groups: DataFrame) -> DataFrame:
+    """Where each group starts, as a row index of each file that holds some of it.
+
+    `groups` has one row per file and group. Files follow each other in group
+    order, so only the first group of a file can have started earlier, in which
+    case its `_start` is negative. One row per file is enough to carry that on.
+    """
+    files = _before(groups.groupBy("_part").agg(
+        F.sum("_n").alias("_n"),
+        F.min_by(F.struct("_group"), "_first").alias("_head"),
+        F.max_by(F.struct("_group"), "_first").alias("_tail"),
+        F.max("_first").alias("_tail_first"),
+    ))
+    in_order = Window.orderBy("_part")
+    files = files.withColumn("_goes_on", F.coalesce(F.col("_head") == F.lag("_tail").over(in_order), F.lit(False)))
+    tail_start = F.when(~F.col("_goes_on") | (F.col("_tail_first") > 0), F.col("_offset") + F.col("_tail_first"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    carried = files.withColumn("_tail_start", tail_start).select(
+        F.col("_part").alias("_in"),
+        F.when(F.col("_goes_on"), F.last("_tail_start", ignorenulls=True).over(earlier) - F.col("_offset")).alias("_carried"),
     )
-    return numbered.join(firsts, F.col(within).eqNullSafe(F.col("_group"))).select(
-        *data_cols, (F.col("_index") - F.col("_start") + 1).alias(position)
+    return groups.join(carried, F.col("_part") == F.col("_in")).select(
+        "_in", "_group", F.when(F.col("_first") == 0, F.coalesce("_carried", "_first")).otherwise(F.col("_first")).alias("_start")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -55,6 +56,24 @@ def test_number_rows_within_groups(spark):
             assert got[i] == pos
 
 
+def test_a_group_over_many_files_is_numbered_without_gathering_it(spark):
+    rows = [(i, None if i % 5 == 0 else "hot" if i % 5 < 4 else f"g{i}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, g string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = number_rows(df, ["id"], within="g")
+        got = {r.id: r.position for r in numbered.collect()}
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    seen = {}
+    for i, g in rows:
+        seen[g] = seen.get(g, 0) + 1
+        assert got[i] == seen[g]
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert keys and all("_part" in k or "_in" in k for k in keys)
+
+
 def test_number_rows_does_not_depend_on_input_partitioning(spark):
     rows = [(i, (i * 7919) % 101) for i in range(300)]
     a = spark.createDataFrame(rows, "id long, k long").repartition(1)
