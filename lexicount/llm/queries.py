@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lexicount.llm import (
     byte_bpe,
+    exact_search,
     id_files,
     masked_lm,
     mixing,
@@ -89,6 +90,23 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_vectors.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 rows with the largest whole-number inner product for every fiftieth vector id."""
+    return exact_search.exact_search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+# DuckDB reference SQL of the exact neighbours.
+EXACT_NEIGHBOURS_SQL = """WITH v AS (
+    SELECT vec_id, list_transform(embedding, lambda x: CAST(floor(256 * CAST(x AS DOUBLE)) AS BIGINT)) AS vector FROM embeddings
+    WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, CAST(list_inner_product(CAST(q.vector AS DOUBLE[]), CAST(v.vector AS DOUBLE[])) AS BIGINT) AS score
+    FROM v AS q JOIN v ON q.vec_id <> v.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5"""
+
+
 def rated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """`docs` with held_out, score and predicted.
 
