@@ -50,11 +50,14 @@ def shard_layout(df: DataFrame, shard: str, order: Sequence[str], shards: int) -
     return df.repartitionById(shards, F.col(shard)).sortWithinPartitions(*order)
 
 
-def group_ordered_layout(df: DataFrame, group: str, position: str) -> DataFrame:
-    """Range-partition numbered rows by (group, position), sorted in each partition.
+def group_ordered_layout(df: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Range-partition rows by group and `order`, sorted in each partition.
 
     Written with `partitionBy(group)`, a large group is spread over many tasks,
-    each writing one file of consecutive positions into the group's folder;
-    the files of a folder read in name order give position order.
+    each writing one file of consecutive rows into the group's folder; the files
+    of a folder read in name order give the group's order. The input position is
+    the last range key, so rows that repeat can still be cut into ranges.
     """
-    return df.repartitionByRange(F.col(group), F.col(position)).sortWithinPartitions(group, position)
+    rows = df.withColumn("_seq", F.monotonically_increasing_id())
+    keys = [group, *order, "_seq"]
+    return rows.repartitionByRange(*map(F.col, keys)).sortWithinPartitions(*keys).drop("_seq")

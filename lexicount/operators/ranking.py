@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexicount.functions.util import col_of
+from lexicount.functions.util import col_of, part_file_order
 from lexicount.session import new_output_dir
 
 
@@ -30,13 +30,6 @@ def _cols(order: Sequence[str | Column] | str | Column) -> list[Column]:
     return [col_of(c) for c in order]
 
 
-def _file_order(name: Column) -> Column:
-    """Sort key of a written part file: task number, then the file counter of that task."""
-    task = F.regexp_extract(name, r"^part-(\d+)", 1).cast("bigint")
-    counter = F.coalesce(F.regexp_extract(name, r"-c(\d+)\.", 1).try_cast("bigint"), F.lit(0))
-    return task * 1_000_000 + counter
-
-
 def by_count_desc(count: str, *ties: str) -> list[Column]:
     """Frequency order: count descending, then the tie columns ascending (bytewise)."""
     return [F.col(count).desc()] + [F.col(t).asc() for t in ties]
@@ -99,7 +92,7 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], within: str | None
     back = spark.read.parquet(path)
     tagged = back.select(
         "*",
-        _file_order(F.col("_metadata.file_name")).alias("_part"),
+        part_file_order(F.col("_metadata.file_name")).alias("_part"),
         F.col("_metadata.row_index").alias("_row"),
     )
     if within is None:

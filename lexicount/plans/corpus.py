@@ -22,7 +22,7 @@ from lexicount.operators.counts import (
     word_count,
 )
 from lexicount.operators.ranking import by_count_desc, number_rows, top_k, top_k_per_group
-from lexicount.operators.layout import group_ordered_layout
+from lexicount.plans.jobs import write_buckets
 from lexicount.plans.reference_sql import CLEAN_TEXT_LINES as _CLEAN
 from lexicount.plans.reference_sql import NORMALIZED_BIGRAMS as _BIGRAMS
 from lexicount.plans.reference_sql import RAW_WORDS as _WORDS
@@ -30,7 +30,6 @@ from lexicount.plans.reference_sql import first_char_bucket_sql as _bucket
 from lexicount.plans.reference_sql import normalize_sql as _normalize
 from lexicount.plans.reference_sql import tokens_sql as _tokens
 from lexicount.session import new_output_dir
-from lexicount.sources.sinks import write_partitioned_delimited
 from lexicount.sources.tables import text_lines
 
 TOP_K = 10
@@ -205,10 +204,8 @@ def word_bucket_sort(spark: SparkSession, folder: str, out: str | None = None) -
     """
     words = explode_tokens(_lines(spark, folder)).select("word").distinct()
     bucketed = words.withColumn("bucket", first_char_bucket("word"))
-    numbered = number_rows(bucketed, ["word"], within="bucket", name="word-buckets")
     out = out or new_output_dir(spark, "word-bucket-sort")
-    write_partitioned_delimited(group_ordered_layout(numbered, "bucket", "position"), out, "bucket", ["word"])
-    return numbered.select("bucket", "position", "word")
+    return write_buckets(bucketed, out, f"{out}/bucket=-1", ["word"])
 
 
 def word_frequency_spectrum(spark: SparkSession, folder: str) -> DataFrame:

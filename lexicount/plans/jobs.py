@@ -25,12 +25,13 @@ from lexicount.operators.layout import (
     group_ordered_layout,
     hash_shard_layout,
     shard_layout,
+    total_order_layout,
 )
-from lexicount.operators.ranking import by_count_desc, number_rows, top_k
+from lexicount.operators.ranking import by_count_desc, top_k
 from lexicount.operators.saved_counts import invalid_counts, merge_counts, valid_counts
 from lexicount.plans.records import first_two_fields_of
 from lexicount.session import path_exists
-from lexicount.sources.sinks import write_delimited, write_partitioned_delimited
+from lexicount.sources.sinks import readable_fields, write_delimited, write_partitioned_delimited
 from lexicount.sources.text_files import read_key_values, read_lines, read_numbered_lines
 
 
@@ -99,20 +100,26 @@ def word_count_job(spark: SparkSession, src: str | Sequence[str] | DataFrame, co
 # ---------------------------------------------------------------- records
 
 
+def _written(spark: SparkSession, path: str, cols: Sequence[str], through_folder: bool = False) -> DataFrame:
+    """Rows of `c1<TAB>c2` files this job wrote itself, with `position` from their place in the files."""
+    lines = read_numbered_lines(spark, path, through_folder)
+    fields = [key_of("line"), value_of("line")] if len(cols) > 1 else [F.col("line")]
+    return lines.select("file_path", F.col("line_no").alias("position"), *[f.alias(c) for f, c in zip(fields, cols, strict=True)])
+
+
 def sort_records(records: DataFrame, dst: str, shards: int = 10,
                  ties: Sequence[str] = ("value",)) -> DataFrame:
     """Globally sort records by key (bytewise), then `ties`; write ordered shards.
 
-    Positions come from a cluster-wide sort (see `number_rows`). The output is
-    at most `shards` `key<TAB>value` files: key ranges are cut so that all rows
-    of a key share a file, and each file is in position order, so the files
-    read in name order give the global order. Returns position, key, value
-    plus the tie columns.
+    The output is at most `shards` `key<TAB>value` files: key ranges are cut so
+    that all rows of a key share a file, and the files read in name order give
+    the global order. Records are sorted once; their positions are read from the
+    files. Returns position, key, value; a null is an empty field.
     """
-    numbered = number_rows(records, ["key", *ties], name="sorted-records")
-    layout = numbered.repartitionByRange(shards, F.col("key")).sortWithinPartitions("position")
-    write_delimited(layout, dst, ["key", "value"])
-    return numbered
+    fields = readable_fields(["key", "value"])
+    layout = total_order_layout(records, "key", ties, shards)
+    write_delimited(layout.select(*fields), dst, ["key", "value"])
+    return _written(records.sparkSession, dst, ["key", "value"], through_folder=True).drop("file_path")
 
 
 def total_order_sort_job(spark: SparkSession, src: str | Sequence[str] | DataFrame, dst: str,
@@ -122,8 +129,7 @@ def total_order_sort_job(spark: SparkSession, src: str | Sequence[str] | DataFra
     Returns position, key, value (key ascending bytewise, then value).
     """
     require_absent(spark, dst)
-    numbered = sort_records(_records(spark, src), dst, shards)
-    return numbered.select("position", "key", "value")
+    return sort_records(_records(spark, src), dst, shards)
 
 
 def shuffle_records(records: DataFrame, id_col: str, dst: str, shards: int = 10, seed: int = 42,
@@ -132,14 +138,19 @@ def shuffle_records(records: DataFrame, id_col: str, dst: str, shards: int = 10,
 
     Each row draws h from the seed and its unique id; shard = h mod shards and
     rows of a shard are ordered by (h, id). Nothing is dropped, duplicated or
-    changed. Writes one `c1<TAB>c2` file per shard in position order and
-    returns shard, position and `cols`.
+    changed, but for nulls, which are empty fields. Writes one `c1<TAB>c2` file per
+    shard and returns shard, position and `cols` as they stand in the files.
     """
     drawn = add_shuffle_order(records, id_col, shards, seed)
-    numbered = number_rows(drawn, ["h", id_col], within="shard", name="shuffled-records")
-    layout = shard_layout(numbered, "shard", ["position"], shards)
-    write_delimited(layout, dst, list(cols))
-    return numbered.select("shard", "position", *cols)
+    layout = shard_layout(drawn, "shard", ["h", id_col], shards)
+    write_delimited(layout.select(*readable_fields(cols)), dst, list(cols))
+    return shards_written(records.sparkSession, dst, cols)
+
+
+def shards_written(spark: SparkSession, path: str, cols: Sequence[str] = ("key", "value"), shard: str = "shard") -> DataFrame:
+    """Rows of the files of `shard_layout`, where part file i holds shard i: shard, position, `cols`."""
+    part = F.regexp_extract("file_path", r"/part-(\d+)[^/]*$", 1).cast("int")
+    return _written(spark, path, cols).select(part.alias(shard), "position", *cols)
 
 
 def _with_row_id(spark: SparkSession, src: str | Sequence[str] | DataFrame,
@@ -189,6 +200,27 @@ def shuffle_two_fields_job(spark: SparkSession, src: str | Sequence[str] | DataF
     return shuffle_records(fields, id_col, dst, shards, seed, cols=("field0", "field1"))
 
 
+def write_buckets(rows: DataFrame, dst: str, no_bucket_dst: str, cols: Sequence[str]) -> DataFrame:
+    """Write every first-character bucket in order of `cols`, and return bucket, position, `cols`.
+
+    `rows` has a column `bucket` that fits the first of `cols`. Buckets 0-9 go to
+    folders `bucket=<b>` under `dst`, the others to `no_bucket_dst`. Each row is
+    sorted once; large buckets are sorted and written by many tasks. Positions are
+    read from the files.
+    """
+    spark = rows.sparkSession
+    fields = readable_fields(cols)
+    bucket = F.coalesce("bucket", F.lit(NO_BUCKET))  # a null has no bucket either
+    in_bucket, none = rows.where(bucket != NO_BUCKET), rows.where(bucket == NO_BUCKET)
+    write_partitioned_delimited(group_ordered_layout(in_bucket, "bucket", cols).select("bucket", *fields), dst, "bucket", cols)
+    of_folder = F.regexp_extract("file_path", r"/bucket=(\d+)/[^/]*$", 1).cast("int")
+    # The files are listed here, before others may be added under the same folder.
+    found = _written(spark, dst, cols, through_folder=True).withColumn("bucket", of_folder)
+    write_delimited(group_ordered_layout(none, "bucket", cols).select(*fields), no_bucket_dst, cols)
+    others = _written(spark, no_bucket_dst, cols, through_folder=True).withColumn("bucket", F.lit(NO_BUCKET))
+    return found.unionByName(others).select("bucket", "position", *cols)
+
+
 def bucket_sort_records(records: DataFrame, dst: str, rejects_dst: str) -> DataFrame:
     """Put records in ten first-character buckets and write each bucket sorted by key.
 
@@ -196,12 +228,7 @@ def bucket_sort_records(records: DataFrame, dst: str, rejects_dst: str) -> DataF
     lines in position order (key bytewise, then value); records without a
     bucket (-1) go to `rejects_dst`. Returns bucket, position, key, value.
     """
-    bucketed = records.withColumn("bucket", first_char_bucket("key"))
-    numbered = number_rows(bucketed, ["key", "value"], within="bucket", name="bucketed-records")
-    layout = group_ordered_layout(numbered, "bucket", "position")
-    write_partitioned_delimited(layout.where(F.col("bucket") != NO_BUCKET), dst, "bucket", ["key", "value"])
-    write_delimited(layout.where(F.col("bucket") == NO_BUCKET), rejects_dst, ["key", "value"])
-    return numbered.select("bucket", "position", "key", "value")
+    return write_buckets(records.withColumn("bucket", first_char_bucket("key")), dst, rejects_dst, ["key", "value"])
 
 
 def bucket_sort_job(spark: SparkSession, src: str | Sequence[str] | DataFrame, dst: str,

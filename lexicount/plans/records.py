@@ -21,7 +21,7 @@ from lexicount.plans.reference_sql import PARSED_RECORDS as _RECORDS
 from lexicount.plans.reference_sql import SAMPLE_AND_RANGES as _RANGES
 from lexicount.plans.reference_sql import first_char_bucket_sql as _bucket
 from lexicount.session import new_output_dir
-from lexicount.sources.sinks import write_delimited
+from lexicount.sources.sinks import readable_fields, write_delimited
 from lexicount.sources.tables import record_lines
 from lexicount.sources.text_files import read_key_values
 
@@ -145,12 +145,12 @@ def range_partitioned_sort(spark: SparkSession, folder: str, out: str | None = N
     Writes one `key<TAB>value` file per range, rows in position order, under
     `out`; reading the files in name order gives the global bytewise order.
     """
-    ranged = _ranged(spark, folder)
-    numbered = number_rows(ranged, ["key", "value", "record_id"], within="range_id",
-                           name="range-sort")
+    from lexicount.plans import jobs
+
     out = out or new_output_dir(spark, "range-partitioned-sort")
-    write_delimited(shard_layout(numbered, "range_id", ["position"], RANGES), out, ["key", "value"])
-    return numbered.select(F.col("range_id").cast("int"), "position", "key", "value")
+    layout = shard_layout(_ranged(spark, folder), "range_id", ["key", "value"], RANGES)
+    write_delimited(layout.select(*readable_fields(["key", "value"])), out, ["key", "value"])
+    return jobs.shards_written(spark, out, shard="range_id")
 
 
 # ------------------------------------------------------------- round trip

@@ -18,6 +18,17 @@ def delimited_line(cols: Sequence[str | Column], sep: str = "\t") -> Column:
     return F.concat_ws(sep, *parts)
 
 
+def readable_fields(cols: Sequence[str], sep: str = "\t") -> list[Column]:
+    """The columns, failing on a value that its line could not give back: a line break, or a separator before the last field."""
+
+    def checked(name: str, last: bool) -> Column:
+        broken = F.col(name).rlike("[\n\r]" if last else f"[\n\r{sep}]")
+        problem = F.raise_error(F.concat(F.lit(f"{name} does not fit a line of text: "), F.col(name)))
+        return F.when(broken, problem.cast("string")).otherwise(F.col(name)).alias(name)
+
+    return [checked(name, name == cols[-1]) for name in cols]
+
+
 def write_delimited(df: DataFrame, path: str, cols: Sequence[str | Column], sep: str = "\t") -> None:
     """Write one `c1<sep>c2` line per row, no header, quoting or escaping.
 
@@ -35,7 +46,14 @@ def write_delimited(df: DataFrame, path: str, cols: Sequence[str | Column], sep:
 def write_partitioned_delimited(
     df: DataFrame, path: str, by: str, cols: Sequence[str | Column], sep: str = "\t"
 ) -> None:
-    """Write `c1<sep>c2` lines into one sub-folder `<by>=<value>` per value of `by`."""
-    df.select(F.col(by), delimited_line(cols, sep).alias("value")).write.mode(
+    """Write `c1<sep>c2` lines into one sub-folder `<by>=<value>` per value of `by`.
+
+    A task writes several folders here, so it can't tell which line opens a file.
+    A line that begins with U+FEFF would lose it there, and fails the write; give
+    such groups a `write_delimited` of their own.
+    """
+    line = delimited_line(cols, sep)
+    marked = F.raise_error(F.lit("a line of a partitioned text folder must not begin with U+FEFF")).cast("string")
+    df.select(F.col(by), F.when(line.startswith("\ufeff"), marked).otherwise(line).alias("value")).write.mode(
         "errorifexists"
     ).partitionBy(by).text(path)

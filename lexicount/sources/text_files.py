@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicount.functions.records import count_problem, count_value, key_of, value_of
+from lexicount.functions.util import part_file_order
 
 
 def _paths(paths: str | Sequence[str]) -> list[str]:
@@ -23,17 +24,18 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(_paths(paths)).select(F.col("value").alias("line"))
 
 
-def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], through_folder: bool = False) -> DataFrame:
     """Lines with their file and 1-based line number: `file_path, line_no, line`.
 
-    Spark's line reader does not number lines, and numbering them with a sort
-    would shuffle every line. Instead each row keeps the start offset of the
-    file split it was read from and its index inside that split (rows of one
-    split are read in order by one task). One small table with a row per split
-    gives the number of lines in earlier splits of the same file, and a line's
-    number is that count plus its index in the split. The line reader itself
-    finishes a line that crosses a split boundary in the earlier split, so
-    every line is counted once.
+    With `through_folder`, numbers run on through the part files of a folder in
+    the order in which they were written, so a sorted output gets its positions.
+
+    Spark's line reader does not number lines, and a sort or join would shuffle
+    every line. But rows of one file split are read in order by one task. So the
+    lines of each split are counted, which says how far its line numbers are
+    from the row ids of the scan, and every scan task is told this for its own
+    splits. The line reader finishes a line that crosses a split boundary in the
+    earlier split, so every line is counted once.
     """
     raw = spark.read.text(_paths(paths)).select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -44,12 +46,20 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> Data
     splits = raw.groupBy("file_path", "_split").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
     )
-    earlier = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return raw.join(splits, ["file_path", "_split"]).select(
-        "file_path",
-        (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
-        "line",
+    folder = F.regexp_extract("file_path", r"^(.*)/", 1)
+    name = F.regexp_extract("file_path", r"([^/]*)$", 1)
+    run = Window.partitionBy(folder) if through_folder else Window.partitionBy("file_path")
+    order = [part_file_order(name), "file_path"] if through_folder else []
+    earlier = run.orderBy(*order, "_split").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    # A row id holds the number of its scan task above 33 bits.
+    tasks = splits.select(
+        F.shiftright("_first", 33).alias("_task"), F.struct("_first", (before - F.col("_first") + 1).alias("_shift")).alias("_at")
+    ).groupBy("_task").agg(F.collect_list("_at").alias("_splits"))
+    own = F.array_max(F.filter("_splits", lambda split: split["_first"] <= F.col("_row")))
+    # Two numbers for each split: less than the list of splits that the scan itself keeps on the driver.
+    return raw.withColumn("_task", F.shiftright("_row", 33)).join(F.broadcast(tasks), "_task").select(
+        "file_path", (F.col("_row") + own["_shift"]).alias("line_no"), "line"
     )
 
 

@@ -158,3 +158,39 @@ def test_top_bigrams_job_without_the_full_table(spark, tmp_out):
     got = jobs.top_bigrams_job(spark, src, f"{tmp_out}/top", k=1).collect()
     assert [(r.position, r["count"], r.bigram) for r in got] == [(1, 3, "the cat")]
     assert part_lines(f"{tmp_out}/top") == [["3\tthe cat"]]
+
+
+def test_a_hot_bucket_is_written_by_many_tasks(spark, tmp_out):
+    rows = [(f"k{i % 3}" if i % 3 else "hot", f"v{i % 50:02}") for i in range(6000)] + [("1", ""), ("é", "x"), (None, "x")]
+    df = spark.createDataFrame(rows, "key string, value string").repartition(3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = jobs.bucket_sort_records(df, f"{tmp_out}/buckets", f"{tmp_out}/rejects").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = part_lines(f"{tmp_out}/buckets/bucket=5")
+    assert len(files) > 4 and max(map(len, files)) < 3000
+    want = sorted(r for r in rows if r[0] and r[0][0] in "hk")
+    assert [(r.key, r.value) for r in sorted(got, key=lambda r: r.position) if r.bucket == 5] == want
+    assert [line for f in files for line in f] == ["\t".join(r) for r in want]
+    assert [(r.position, r.key) for r in got if r.bucket == -1] == [(1, ""), (2, "é")]
+
+
+def test_sorted_records_that_no_line_can_hold_are_refused(spark, tmp_out):
+    for at, row in enumerate([("a\tb", "x"), ("a", "x\ny"), ("a\r", "x")]):
+        df = spark.createDataFrame([row], "key string, value string")
+        with pytest.raises(Exception, match="does not fit a line of text"):
+            jobs.sort_records(df, f"{tmp_out}-{at}")
+
+
+def test_words_that_begin_with_a_mark_keep_it(spark, tmp_out):
+    """A reader takes a U+FEFF that opens a file for a byte-order mark."""
+    from lexicount.plans.corpus import word_bucket_sort
+
+    lines = [(1, "a.txt", 10, "\ufeffab \ufeff \ufeff\ufeffz apple Bee 7up"), (2, "a.txt", 0, "\ufeffmarked \ufeffab")]
+    spark.createDataFrame(lines, "line_id long, file_path string, byte_offset long, line string").write.parquet(
+        f"{tmp_out}/text_lines.parquet"
+    )
+    got = {(r.bucket, r.position): r.word for r in word_bucket_sort(spark, tmp_out, f"{tmp_out}-words").collect()}
+    assert got == {(2, 1): "7up", (3, 1): "Bee", (3, 2): "apple", (6, 1): "marked",
+                   (-1, 1): "\ufeff", (-1, 2): "\ufeffab", (-1, 3): "\ufeff\ufeffz"}
