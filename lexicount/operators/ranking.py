@@ -81,22 +81,9 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], within: str | None
     """
     spark = df.sparkSession
     data_cols = df.columns
-    # The input position is the last sort key: rows equal in every order column
-    # (a hot duplicate) can then still be cut into several ranges.
-    keys = ([F.col(within).asc()] if within else []) + _cols(order) + [F.col("_seq")]
-    path = new_output_dir(spark, name)
-    df.withColumn("_seq", F.monotonically_increasing_id()).orderBy(*keys).drop("_seq").write.mode(
-        "errorifexists"
-    ).parquet(path)
-
-    back = spark.read.parquet(path)
-    tagged = back.select(
-        "*",
-        part_file_order(F.col("_metadata.file_name")).alias("_part"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
+    tagged = written_in_order(df, ([F.col(within).asc()] if within else []) + _cols(order), name)
     if within is None:
-        offsets = _before(tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")))
+        offsets = rows_before(tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")))
         return tagged.join(F.broadcast(offsets), "_part").select(  # one number for each written file
             *data_cols, (F.col("_offset") + F.col("_row") + 1).alias(position)
         )
@@ -113,7 +100,25 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], within: str | None
     )
 
 
-def _before(files: DataFrame) -> DataFrame:
+def written_in_order(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Sort `df` over the cluster, write it, and read it back with `_part` and `_row`.
+
+    These are the order of a row's file and the row's index in it.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    # The input position is the last sort key: rows equal in every order column
+    # (a hot duplicate) can then still be cut into several ranges.
+    df.withColumn("_seq", F.monotonically_increasing_id()).orderBy(*_cols(order), "_seq").drop("_seq").write.mode(
+        "errorifexists"
+    ).parquet(path)
+    return df.sparkSession.read.parquet(path).select(
+        "*",
+        part_file_order(F.col("_metadata.file_name")).alias("_part"),
+        F.col("_metadata.row_index").alias("_row"),
+    )
+
+
+def rows_before(files: DataFrame) -> DataFrame:
     """Add `_offset`, the rows in earlier files, to a table of one row per file."""
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
@@ -126,7 +131,7 @@ def _group_starts(groups: DataFrame) -> DataFrame:
     order, so only the first group of a file can have started earlier, in which
     case its `_start` is negative. One row per file is enough to carry that on.
     """
-    files = _before(groups.groupBy("_part").agg(
+    files = rows_before(groups.groupBy("_part").agg(
         F.sum("_n").alias("_n"),
         F.min_by(F.struct("_group"), "_first").alias("_head"),
         F.max_by(F.struct("_group"), "_first").alias("_tail"),

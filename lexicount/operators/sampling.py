@@ -7,10 +7,11 @@ inspected, reused and tested.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexicount.functions.hashing import seeded_hash
+from lexicount.operators.ranking import rows_before, written_in_order
 
 # The draw is h < fraction * 2**32 for the seeded 32-bit hash h.
 HASH_RANGE = 2**32
@@ -27,9 +28,10 @@ def sample_keys(df: DataFrame, key: str, id_col: str, fraction: float = 0.15,
     h < fraction * 2**32. When more than `cap` rows are drawn, the `cap` rows
     with the smallest (h, id) are kept. Repeated keys stay repeated.
 
-    The cap is applied without sorting the whole sample: drawn rows are counted
-    per slice of h (at most 65,536 slices), slices that fit under the cap are
-    kept whole, and only the one slice the cap cuts through is ordered.
+    Drawn rows are first counted per slice of h (at most 65,536 slices), which
+    reads the ids alone and tells where the cap falls. A second scan then keeps the
+    rows below it. Only if the cap cuts through a slice are rows ordered, within
+    slices, and these are hardly more than the cap.
     """
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must be within [0, 1]")
@@ -44,21 +46,23 @@ def sample_keys(df: DataFrame, key: str, id_col: str, fraction: float = 0.15,
     )
     slices = drawn.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     # The slice table is bounded by 2**16 rows whatever the input size.
-    upto = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.withColumn("_before", F.coalesce(F.sum("_n").over(upto), F.lit(0)))
-    whole = slices.where(F.col("_before") + F.col("_n") <= cap).select("_slice")
-    cut = slices.where((F.col("_before") < cap) & (F.col("_before") + F.col("_n") > cap)).select(
-        "_slice", (F.lit(cap) - F.col("_before")).alias("_room")
-    )
-    kept_whole = drawn.join(F.broadcast(whole), "_slice", "left_semi")
-    in_cut = drawn.join(F.broadcast(cut), "_slice")
-    # Only the single slice the cap falls into is ordered here.
+    slices = slices.withColumn("_upto", F.sum("_n").over(Window.orderBy("_slice")))
+    cut = slices.where(F.col("_upto") > cap).orderBy("_slice").first()
+    if cut is None:
+        return drawn.drop("_slice")
     by_h = Window.partitionBy("_slice").orderBy("h", id_col)
-    kept_cut = in_cut.withColumn("_rn", F.row_number().over(by_h)).where(
-        F.col("_rn") <= F.col("_room")
-    )
-    cols = [id_col, key, "h"]
-    return kept_whole.select(*cols).unionByName(kept_cut.select(*cols))
+    kept = drawn.where(F.col("_slice") <= cut["_slice"]).withColumn("_rn", F.row_number().over(by_h))
+    room = cap - cut["_upto"] + cut["_n"]
+    return kept.where((F.col("_slice") < cut["_slice"]) | (F.col("_rn") <= room)).select(id_col, key, "h")
+
+
+def _choices_below(rank: str, n: str, ranges: int) -> Column:
+    """How many of the ranks round(n * i / ranges), i = 1..ranges-1, lie below `rank`.
+
+    That is i < ranges * (2 * rank - 1) / (2 * n), counted in whole numbers.
+    """
+    upto = F.expr(f"({ranges} * (2 * {rank} - 1) + 2 * {n} - 1) div (2 * {n}) - 1")
+    return F.when(F.col(rank) <= 0, 0).when(F.col(rank) >= F.col(n), ranges - 1).otherwise(F.least(upto, F.lit(ranges - 1)))
 
 
 def split_points(sample: DataFrame, key: str, ranges: int = 10,
@@ -70,23 +74,24 @@ def split_points(sample: DataFrame, key: str, ranges: int = 10,
     (halves up) is chosen, repeated choices are dropped, and the survivors are
     numbered `boundary_no` 1..m in key order. No rows when the sample is empty.
 
-    The sample is bounded by its cap, so numbering it in one ordered window is
-    bounded work.
+    No task sees the whole sample. Distinct keys are counted, sorted over the
+    cluster and written with their counts. The totals of the files tell which of
+    them hold a chosen index, and only there is the key looked up.
     """
     if ranges < 1:
         raise ValueError("ranges must be at least 1")
-    keys = sample.select(F.col(key).alias("_k"))
-    numbered = keys.withColumn("_idx", F.row_number().over(Window.orderBy("_k")) - 1).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
+    counts = sample.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_count"))
+    keys = written_in_order(counts, ["_k"], "sampled-keys")
+    files = rows_before(keys.groupBy("_part").agg(F.sum("_count").alias("_n"))).select(
+        "_part", "_offset", (F.col("_offset") + F.col("_n")).alias("_end"),
+        F.sum("_n").over(Window.partitionBy(F.lit(0))).alias("_total"),
     )
-    # round(n * i / ranges), halves up, in integers: floor((2*n*i + ranges) / (2*ranges)).
-    n = F.col("_n")
-    picks = F.array(*[
-        F.least(n - 1, F.floor((2 * n * i + ranges) / (2 * ranges)))
-        for i in range(1, ranges)
-    ]) if ranges > 1 else F.array().cast("array<bigint>")
-    chosen = numbered.where(F.array_contains(picks, F.col("_idx"))).select("_k").distinct()
-    return chosen.select(
+    chosen = _choices_below("_end", "_total", ranges) > _choices_below("_offset", "_total", ranges)
+    # One row for each written file.
+    in_file = keys.join(F.broadcast(files.where(chosen)), "_part").withColumn(
+        "_end", F.col("_offset") + F.sum("_count").over(Window.partitionBy("_part").orderBy("_k"))
+    ).withColumn("_offset", F.col("_end") - F.col("_count"))
+    return in_file.where(chosen).select(
         F.row_number().over(Window.orderBy("_k")).cast("int").alias("boundary_no"),
         F.col("_k").alias(out),
     )

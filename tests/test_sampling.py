@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
+
+import pytest
 
 from lexicount.operators.sampling import assign_ranges, sample_keys, split_points
 
@@ -31,6 +34,24 @@ def test_hot_key_takes_several_choices(spark):
     assert [r.lower_bound for r in split_points(df, "key", 10).orderBy("boundary_no").collect()] == ["a", "b", "c"]
 
 
+@pytest.mark.parametrize("ranges", [1, 2, 7, 10, 300])
+def test_split_points_match_a_sorted_list(spark, ranges):
+    rnd = random.Random(ranges)
+    for size in (1, 3, 9, 200):
+        keys = [rnd.choice(["hot", "", f"k{rnd.randint(0, 99)}", "é"]) for _ in range(size)]
+        points = split_points(spark.createDataFrame([(k,) for k in keys], "key string").repartition(3), "key", ranges)
+        ordered = sorted(keys, key=str.encode)
+        chosen = {ordered[min(size - 1, (2 * size * i + ranges) // (2 * ranges))] for i in range(1, ranges)}
+        assert [tuple(r) for r in points.orderBy("boundary_no").collect()] == list(enumerate(sorted(chosen, key=str.encode), 1))
+
+
+def test_the_sample_scans_records_at_most_twice(spark, tmp_out):
+    spark.range(3000).selectExpr("id", "concat('k', id % 37) as key").write.parquet(tmp_out)
+    for cap in (10, 10_000):
+        plan = sample_keys(spark.read.parquet(tmp_out), "key", "id", 0.3, cap)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Scan parquet") == 1  # the other one has counted the ids
+
+
 def test_empty_sample_gives_no_points(spark):
     df = spark.createDataFrame([], "key string")
     assert split_points(df, "key", 10).count() == 0
