@@ -35,7 +35,7 @@ from lexicount.operators.saved_counts import (
     merge_counts,
     valid_counts,
 )
-from lexicount.operators.upsert import create_store, read_store, upsert_counts
+from lexicount.operators.upsert import create_store, fold_rows, read_store, upsert_counts
 
 __all__ = [
     "add_shuffle_order",
@@ -46,6 +46,7 @@ __all__ = [
     "by_count_desc",
     "check_count_lines",
     "create_store",
+    "fold_rows",
     "explode_bigrams",
     "explode_lines",
     "explode_tokens",

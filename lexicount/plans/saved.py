@@ -7,6 +7,8 @@ with their file and line number; valid counts are summed exactly in 64 bits.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from lexicount.session import new_output_dir
 from lexicount.sources.sinks import write_delimited
 from lexicount.sources.tables import saved_count_lines, text_lines
 from lexicount.operators.counts import bigram_count, word_count
-from lexicount.operators.upsert import create_store, upsert_counts
+from lexicount.operators.upsert import fold_rows
 from lexicount.plans.reference_sql import NORMALIZED_BIGRAMS as _BIGRAMS
 from lexicount.plans.reference_sql import RAW_WORDS as _WORDS
 from lexicount.plans.reference_sql import saved_lines_sql
@@ -103,31 +105,30 @@ def compact_saved_bigram_counts(spark: SparkSession, folder: str, out: str | Non
 # --------------------------------------------------------- cumulative tables
 
 
+def _cumulative_counts(spark: SparkSession, folder: str, kind: str, store: str | None,
+                       count: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Fold saved counts and text lines that a store hasn't counted yet into it."""
+    store = store or new_output_dir(spark, f"cumulative-{kind}-counts")
+
+    def saved(lines: DataFrame) -> DataFrame:
+        return load_saved_counts(lines, kind, new_output_dir(spark, f"{kind}-count-quarantine")).select(_TERM[kind], "count")
+
+    fold_rows(spark, store, saved_count_lines(spark, folder, kind), saved, "saved-runs", ["file_path"], "line_no")
+    return fold_rows(spark, store, text_lines(spark, folder), count, "text-lines", ["file_path", "loaded_at"], "line_id")
+
+
 def cumulative_word_counts_upsert(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """word, count after folding the corpus word counts into the stored merged counts.
 
-    The store starts from the merged saved counts; the corpus is then applied
-    as one batch. The batch is recorded, so running the fold again leaves the
-    table unchanged.
+    The store holds the saved runs and the corpus. A later run with the same
+    `store` adds the lines that have come since, each once, and nothing else.
     """
-    store = store or new_output_dir(spark, "cumulative-word-counts")
-    initial = merged_saved_counts(spark, folder, "word", with_files=False)
-    create_store(spark, store, initial.select("word", "count"), "word", batch_id="saved-runs")
-    batch = word_count(text_lines(spark, folder))
-    batch_id = f"text_lines@{folder}"
-    upsert_counts(spark, store, batch, "word", batch_id)
-    return upsert_counts(spark, store, batch, "word", batch_id).select("word", "count")
+    return _cumulative_counts(spark, folder, "word", store, word_count)
 
 
 def cumulative_bigram_counts_upsert(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """bigram, count after folding the corpus bigram counts into the stored merged counts."""
-    store = store or new_output_dir(spark, "cumulative-bigram-counts")
-    initial = merged_saved_counts(spark, folder, "bigram", with_files=False)
-    create_store(spark, store, initial.select("bigram", "count"), "bigram", batch_id="saved-runs")
-    batch = bigram_count(text_lines(spark, folder))
-    batch_id = f"text_lines@{folder}"
-    upsert_counts(spark, store, batch, "bigram", batch_id)
-    return upsert_counts(spark, store, batch, "bigram", batch_id).select("bigram", "count")
+    return _cumulative_counts(spark, folder, "bigram", store, bigram_count)
 
 
 # ------------------------------------------------------------- restart jobs
