@@ -20,6 +20,7 @@ import base64
 import codecs
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -31,9 +32,9 @@ from pyspark.sql import functions as F
 # symbols (each with an optional leading space) and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-# Memory bounds per Python worker (about 0.2 GB). A full table takes nothing new:
-# what is frequent came early, and the rest is computed each time.
-CACHED_PIECES = 200_000
+# Memory bounds of a running task (about 0.2 GB). Full tables of states and pairs take
+# nothing new: what is frequent came early. A full table of pieces starts anew.
+CACHED_PIECES = 300_000
 CACHED_STATES = 100_000
 CACHED_PAIRS = 150_000
 # Ids decoded at a time.
@@ -117,7 +118,9 @@ class Transducer:
             if grown in ranks and self.fits(before, grown):
                 live.append((grown, b"", (*owed, ranks[grown])))
         # Every list of tokens begins with those that all hypotheses share.
-        shared = os.path.commonprefix([owed for _, _, owed in live])
+        shared = live[0][2] if live else ()
+        if shared and len(live) > 1:
+            shared = os.path.commonprefix([owed for _, _, owed in live])
         if shared:
             live = [(before, partial, owed[len(shared):]) for before, partial, owed in live]
         hypotheses = tuple(live)
@@ -152,15 +155,15 @@ class Cache(dict):
 
     def __missing__(self, text: str) -> bytes | None:
         packed = self.encode(text)
-        # Very long keys are rare and would fill the memory.
-        if len(self) < CACHED_PIECES and len(text) < 100:
+        if len(text) < 100:  # very long keys are rare and would fill the memory
+            if len(self) >= CACHED_PIECES:
+                self.clear()
             self[text] = packed
         return packed
 
 
-@lru_cache(maxsize=4)
 def encoder(path: str):
-    """A function from text to packed ids; built once per Python worker."""
+    """A function from text to packed ids, with tables that grow while it is used."""
     transducer, matches = Transducer(read_ranks(path)), regex.compile(SPLIT).findall
 
     def word_ids(word: str) -> bytes:
@@ -218,9 +221,11 @@ def encode_text(text: str | Column, vocabulary: str | None = None) -> Column:
     path = vocabulary or default_vocabulary()
 
     @F.arrow_udf("binary")
-    def packed_ids(texts: pa.Array) -> pa.Array:
+    def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Built for each task: workers outlive tasks, and would keep its tables.
         encode = encoder(path)
-        return pa.array([encode(t) for t in texts.to_pylist()], pa.binary())
+        for texts in batches:
+            yield pa.array([encode(t) for t in texts.to_pylist()], pa.binary())
 
     return packed_ids(text)
 
