@@ -1,10 +1,12 @@
 """Connected components of links that no single machine holds.
 
-Links are turned into stars in rounds of two steps: every node sends its larger
-neighbours to the smallest node it knows, then its smaller ones. Both are a
-grouped minimum and a join, so a node with very many links is summed up before
-the shuffle and its join partition can be split. The number of rounds grows
-with the logarithm of the longest chain.
+A link leads from a node to a smaller one. Links are turned into stars in rounds
+of two steps: each link is moved to the smallest neighbour of its smaller end,
+then all links of a node to the smallest one that it knows. Both look up a
+node's smallest neighbour, which is summed up and written first. The lookup is
+then a plain join, and adaptive execution splits it where a node is the centre of
+very many links. The number of rounds grows with the logarithm of the longest
+chain.
 """
 
 from __future__ import annotations
@@ -16,16 +18,22 @@ from pyspark.sql import functions as F
 from lexicount.llm.storage import stored
 
 
-def _larger(links: DataFrame) -> DataFrame:
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-    return both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+def _smallest(links: DataFrame) -> DataFrame:
+    """node, low: the smallest neighbour of each node that has a smaller one."""
+    return stored(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")), "smallest")
 
 
-def _smaller(links: DataFrame) -> DataFrame:
-    low = links.groupBy("a").agg(F.min("b").alias("low"))
-    rest = links.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return rest.unionByName(low.select("a", F.col("low").alias("b"))).distinct()
+def _moved(links: DataFrame) -> DataFrame:
+    """Every link, moved to the smallest neighbour of its smaller end."""
+    found = links.join(_smallest(links), F.col("b") == F.col("node"), "left")
+    return found.select("a", F.coalesce("low", "b").alias("b")).distinct()
+
+
+def _gathered(links: DataFrame) -> DataFrame:
+    """A link from each node, and from its other neighbours, to the smallest one that it knows."""
+    low = _smallest(links)
+    rest = links.join(low, F.col("a") == F.col("node")).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return rest.unionByName(low.select(F.col("node").alias("a"), F.col("low").alias("b"))).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -34,14 +42,15 @@ def components(links: DataFrame) -> DataFrame:
     `links` has the columns a and b (BIGINT); direction, repetition and links
     of a node to itself don't matter, and null ends are left out.
     """
-    stars = stored(links.where("a <> b").select("a", "b"), "links")
+    ends = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    stars = stored(ends.distinct(), "links")
     state = None
     while True:
         mark = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).collect()[0]
         if mark == state or not mark[0]:
             return stars.select(F.col("a").alias("id"), F.col("b").alias("component"))
         state = mark
-        stars = stored(_smaller(_larger(stars)), "links")
+        stars = stored(_gathered(stored(_moved(stars), "links")), "links")
 
 
 def local_roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

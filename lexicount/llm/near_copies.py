@@ -129,17 +129,16 @@ def leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     level = _crowd(sets.select("doc_id", F.explode(roots).alias("node"), F.lit(whole).alias("before")))
     small = level.where("small").select("node", "doc_id")
     dense = level.where("dense").select("node", "doc_id", "n")
-    for depth in range(DEPTH):
+    for _ in range(DEPTH):
         crowded = level.where("NOT small AND NOT dense")
         if crowded.isEmpty():
             return small, dense
-        if not depth:
-            crowded = crowded.hint("merge").join(sets, "doc_id")
         choice = [F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int") for i in range(3)]
         chosen = F.when(choice[2] % 4 == 0, F.array(*choice[:2])).otherwise(F.array(choice[0]))
-        moved = crowded.select("doc_id", "tokens", "node", "n", F.explode(chosen).alias("i"))
+        # Signatures are looked up again at each level: carried along, each would travel once for every tree.
+        moved = crowded.hint("merge").join(sets, "doc_id").select("doc_id", "tokens", "node", "n", F.explode(chosen).alias("i"))
         level = _crowd(moved.select(
-            "doc_id", "tokens", F.xxhash64("node", "i", F.col("tokens")[F.col("i")]).alias("node"), F.col("n").alias("before")
+            "doc_id", F.xxhash64("node", "i", F.col("tokens")[F.col("i")]).alias("node"), F.col("n").alias("before")
         ))
         small = small.unionByName(level.where("small").select("node", "doc_id"))
         dense = dense.unionByName(level.where("dense").select("node", "doc_id", "n"))
@@ -286,10 +285,13 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
     Two documents are linked when their sets of runs of `words` words share at
     least `percent` hundredths of their union. component_id is the smallest
     document reachable by links. Texts without words, null ones included, are
-    linked with nothing. Rows that repeat an id share its group; a null id is
-    its own group unless its set equals another document's.
+    linked with nothing. Rows that repeat an id share a group, which holds the near
+    copies of all their texts; so do rows without an id whose texts are near copies,
+    and it has no id if no other row belongs to it.
     """
     described = stored(describe_sets(docs, doc_id, text, words), "shingle-sets")
+    if described.count() > described.agg(F.count_distinct("doc_id")).collect()[0][0]:
+        return _row_copies(docs, doc_id, text, words, percent)
     same = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.first("tokens").alias("tokens")
     )
@@ -314,3 +316,19 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
     return described.join(places, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def _row_copies(docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
+    """`near_copies` where ids repeat or are missing: rows get numbers of their own, and rows of an id are joined afterwards."""
+    rows = stored(docs.select(
+        F.monotonically_increasing_id().alias("number"), F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text")
+    ), "numbered")
+    groups = near_copies(rows, "number", "text", words, percent)
+    found = stored(groups.join(rows.select("number", "id"), F.col("doc_id") == F.col("number")).select(
+        "id", "n_shingles", F.col("component_id").alias("of")
+    ), "row-groups")
+    named = stored(found.join(found.groupBy("of").agg(F.min("id").alias("low")), "of"), "named-groups")
+    joined = components(named.select(F.col("id").alias("a"), F.col("low").alias("b"))).withColumnRenamed("id", "node")
+    return named.join(joined, F.col("low") == F.col("node"), "left").select(
+        F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "low").alias("component_id")
+    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

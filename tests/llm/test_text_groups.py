@@ -95,6 +95,16 @@ def test_near_copies_of_empty_and_repeated_rows(spark):
     assert rows == [(-1, -1), (3, 3), (3, 3), (7, 3)]
 
 
+def test_near_copies_of_different_texts_under_one_id(spark):
+    one, other, third = varied_copies(4, 3, 1, 60, 0)
+    rows = [(5, one, ""), (5, other, ""), (2, other + " end", ""), (9, one + " end", ""), (4, third, ""),
+            (None, third, ""), (None, "alone here and now", "")]
+    got = near_copies.near_copies(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [
+        (0, 0, True), (0, 4, False), (2, 2, True), (4, 4, True), (5, 2, False), (5, 2, False), (9, 2, False)
+    ]
+
+
 def without_repeats(texts, size=50):
     """Remaining bytes and number of removed runs, by trying every string of `size` bytes."""
     seen, out = {}, []
