@@ -253,8 +253,7 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def confirmed_links(groups: DataFrame, docs: DataFrame, doc_id: str, text: str, words: int,
-                    percent: int) -> DataFrame:
+def confirmed_links(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """a, b: documents of a group joined by links on full sets, each to the smallest it reaches."""
 
     def confirm(table: pa.Table) -> pa.Table:
@@ -273,8 +272,7 @@ def confirmed_links(groups: DataFrame, docs: DataFrame, doc_id: str, text: str,
         return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
 
     calls = max(1, groups.count() // CALL_TEXTS)
-    whole = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    rows = groups.hint("merge").join(whole, "doc_id").select("group_id", "doc_id", "text")
+    rows = groups.hint("merge").join(texts, "doc_id").select("group_id", "doc_id", "text")
     return rows.groupBy(F.pmod("group_id", F.lit(calls))).applyInArrow(confirm, "a bigint, b bigint")
 
 
@@ -298,17 +296,17 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
     same = stored(same, "distinct-sets")
     distinct = same.where("first_id IS NOT NULL").select(F.col("first_id").alias("doc_id"), "tokens").dropDuplicates(["doc_id"])
 
-    def compared(nodes: DataFrame) -> DataFrame:
-        groups = candidate_groups(nodes, distinct, percent)
-        return confirmed_links(groups, docs, doc_id, text, words, percent)
-
     small, dense = leaves(distinct)
-    if dense.isEmpty():
-        links = compared(small)
-    else:
-        slices = stored(sliced(dense), "slices")
-        links = stored(compared(small.unionByName(with_heads(slices))), "links")
-        links = links.unionByName(compared(with_others(slices, links)))
+    slices = None if dense.isEmpty() else stored(sliced(dense), "slices")
+    groups = candidate_groups(small if slices is None else small.unionByName(with_heads(slices)), distinct, percent)
+    # Most documents have no candidates; the texts of the others are all that is needed from here on.
+    ids = groups.select("doc_id").unionByName(dense.select("doc_id")).distinct()
+    whole = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    texts = stored(whole.join(ids.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
+    links = stored(confirmed_links(groups, texts, words, percent), "links")
+    if slices is not None:
+        others = candidate_groups(with_others(slices, links), distinct, percent)
+        links = links.unionByName(confirmed_links(others, texts, words, percent))
     linked = components(links)
     places = same.join(linked, F.col("first_id") == F.col("id"), "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id")
