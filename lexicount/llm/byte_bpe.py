@@ -34,7 +34,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # Memory bounds of a running task (about 0.2 GB). Full tables of states and pairs take
 # nothing new: what is frequent came early. A full table of pieces starts anew.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 200_000
 CACHED_STATES = 100_000
 CACHED_PAIRS = 150_000
 # Ids decoded at a time.
@@ -146,6 +146,13 @@ class Transducer:
         return out
 
 
+    def clear(self) -> None:
+        """Free all states at once: they lead to each other, which would keep them until a full collection."""
+        for _, steps in self.states.values():
+            steps.clear()
+        self.states = {self.start[0]: self.start}
+
+
 class Cache(dict):
     """Text to packed ids (None where a text can't stand alone), filled on demand."""
 
@@ -162,9 +169,9 @@ class Cache(dict):
         return packed
 
 
-def encoder(path: str):
+def encoder(transducer: Transducer):
     """A function from text to packed ids, with tables that grow while it is used."""
-    transducer, matches = Transducer(read_ranks(path)), regex.compile(SPLIT).findall
+    matches = regex.compile(SPLIT).findall
 
     def word_ids(word: str) -> bytes:
         return array("I", transducer.encode(word.encode("utf-8"))).tobytes()
@@ -223,9 +230,11 @@ def encode_text(text: str | Column, vocabulary: str | None = None) -> Column:
     @F.arrow_udf("binary")
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Built for each task: workers outlive tasks, and would keep its tables.
-        encode = encoder(path)
+        transducer = Transducer(read_ranks(path))
+        encode = encoder(transducer)
         for texts in batches:
             yield pa.array([encode(t) for t in texts.to_pylist()], pa.binary())
+        transducer.clear()
 
     return packed_ids(text)
 

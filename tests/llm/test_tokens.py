@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import lru_cache
 import re
 import zlib
 
@@ -34,11 +35,16 @@ def test_byte_bpe_column_matches_the_library(docs):
         assert row.back == (row.text or "")
 
 
+@lru_cache(maxsize=1)
+def encoder():
+    return byte_bpe.encoder(byte_bpe.Transducer(byte_bpe.read_ranks(byte_bpe.default_vocabulary())))
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(max_size=60))
 def test_byte_bpe_of_any_text(text):
     path = byte_bpe.default_vocabulary()
-    packed = byte_bpe.encoder(path)(text)
+    packed = encoder()(text)
     assert np.frombuffer(packed, "<u4").tolist() == token_counts.encoding(path)[0].encode_ordinary(text)
     assert byte_bpe.decode(packed, byte_bpe.token_bytes(path)) == text
 
