@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from lexicount.plans import corpus, documents, records, saved, streams
+from lexicount.plans import analysis, corpus, documents, records, saved, streams
 
 TABLES = ["text_lines", "record_lines", "word_count_lines", "bigram_count_lines", "line_feed", "documents"]
 
@@ -72,12 +72,19 @@ CASES = [
     (corpus.word_frequency_spectrum, corpus.WORD_FREQUENCY_SPECTRUM_SQL),
     (corpus.bigram_successors, corpus.BIGRAM_SUCCESSORS_SQL),
     (records.record_key_fanout, records.RECORD_KEY_FANOUT_SQL),
+    (analysis.bigram_collocations_job, analysis.BIGRAM_COLLOCATIONS_SQL),
+    (analysis.file_keywords_job, analysis.FILE_KEYWORDS_SQL),
+    (analysis.top_words_per_load_day, analysis.TOP_WORDS_PER_LOAD_DAY_SQL),
+    (analysis.inverted_index_job, analysis.INVERTED_INDEX_SQL),
+    (analysis.saved_runs_audit_job, analysis.SAVED_RUNS_AUDIT_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)
     if isinstance(v, datetime):
