@@ -34,7 +34,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # Memory bounds of a running task (about 0.2 GB). Full tables of states and pairs take
 # nothing new: what is frequent came early. A full table of pieces starts anew.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 100_000
 CACHED_STATES = 100_000
 CACHED_PAIRS = 150_000
 # Ids decoded at a time.
@@ -233,7 +233,7 @@ def encode_text(text: str | Column, vocabulary: str | None = None) -> Column:
         transducer = Transducer(read_ranks(path))
         encode = encoder(transducer)
         for texts in batches:
-            yield pa.array([encode(t) for t in texts.to_pylist()], pa.binary())
+            yield pa.array([encode(text.as_py()) for text in texts], pa.binary())  # one text at a time
         transducer.clear()
 
     return packed_ids(text)
@@ -246,6 +246,6 @@ def decode_ids(ids: str | Column, vocabulary: str | None = None) -> Column:
     @F.arrow_udf("string")
     def text(packed: pa.Array) -> pa.Array:
         table = token_bytes(path)
-        return pa.array([decode(p, table) for p in packed.to_pylist()], pa.string())
+        return pa.array([decode(ids.as_py(), table) for ids in packed], pa.string())
 
     return text(ids)
