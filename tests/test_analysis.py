@@ -22,8 +22,8 @@ def test_collocations_of_a_small_table(spark):
 
 def test_words_are_found_in_a_written_index(spark, data_dir, tmp_out):
     analysis.inverted_index_job(spark, f"{data_dir}/sf0.001", tmp_out)
-    found = analysis.find_words(spark, tmp_out, "The,", "AND", "no such word")
-    assert {r.word for r in found.collect()} == {"the", "and"}
+    found = analysis.find_words(spark, tmp_out, "Ta,", "EN", "no such word")
+    assert {r.word for r in found.collect()} == {"ta", "en"}
     assert "PushedFilters: [In(word" in found._jdf.queryExecution().executedPlan().toString()
     with pytest.raises(AnalysisException):
         analysis.inverted_index_job(spark, f"{data_dir}/sf0.001", tmp_out)
