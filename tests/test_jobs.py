@@ -173,7 +173,7 @@ def test_a_hot_bucket_is_written_by_many_tasks(spark, tmp_out):
     want = sorted(r for r in rows if r[0] and r[0][0] in "hk")
     assert [(r.key, r.value) for r in sorted(got, key=lambda r: r.position) if r.bucket == 5] == want
     assert [line for f in files for line in f] == ["\t".join(r) for r in want]
-    assert [(r.position, r.key) for r in got if r.bucket == -1] == [(1, ""), (2, "é")]
+    assert sorted((r.position, r.key) for r in got if r.bucket == -1) == [(1, ""), (2, "é")]
 
 
 def test_sorted_records_that_no_line_can_hold_are_refused(spark, tmp_out):
