@@ -50,7 +50,8 @@ def test_similar_vectors_in_crowded_caps(spark, monkeypatch):
 
 
 def test_nearest_vectors_find_most_neighbours(spark, monkeypatch):
-    monkeypatch.setattr(nearest_vectors, "FEW", 100)
+    monkeypatch.setattr(nearest_vectors, "ROWS", 300)
+    monkeypatch.setattr(nearest_vectors, "QUERY_BLOCK", 40)
     random = np.random.default_rng(5)
     rows = random.standard_normal((3000, 16))
     data = [(i, [float(x) for x in v], 0, "") for i, v in enumerate(rows)]
@@ -71,7 +72,7 @@ def test_nearest_vectors_find_most_neighbours(spark, monkeypatch):
 
 
 def test_nearest_vectors_of_unequal_lengths(spark, monkeypatch):
-    monkeypatch.setattr(nearest_vectors, "FEW", 100)
+    monkeypatch.setattr(nearest_vectors, "ROWS", 300)
     random = np.random.default_rng(6)
     rows = random.standard_normal((3000, 16))
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
@@ -90,8 +91,34 @@ def test_nearest_vectors_of_unequal_lengths(spark, monkeypatch):
     assert hits >= 0.9 * 1500
 
 
+def test_clustered_queries_visit_few_vectors():
+    random = np.random.default_rng(8)
+    centres = random.standard_normal((200, 64))
+    rows = centres[np.arange(8000) % 200] + 0.5 * random.standard_normal((8000, 64))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    cosine = unit[:100] @ unit.T
+    cosine[np.arange(100), np.arange(100)] = -1
+    near = np.argsort(-cosine, axis=1)[:, :20]
+    nearness = np.sort(np.take_along_axis(cosine, near, 1).ravel())
+    tables = nearest_vectors.Tables(64, {0: nearness}, {0: 0})
+    visited = np.zeros((100, 8000), bool)
+    for table in range(nearest_vectors.TABLES):
+        cells = tables.cells(table, rows)
+        chances = tables.chances(table, 0, rows[:100])
+        for at, least in enumerate(tables.least(table, 0, rows[:100], chances)):
+            visited[at] |= chances[at][np.arange(cells.shape[1]), cells].sum(axis=1) >= least
+    assert visited.mean() < 0.25
+    assert np.take_along_axis(visited, near, 1).mean() >= 0.9
+
+
+def test_repeated_ids_count_once(spark):
+    df = spark.createDataFrame([(1, [1.0, 0.0], 0, ""), (2, [1.0, 1.0], 0, ""), (2, [1.0, 1.0], 0, ""), (3, [0.5, 0.0], 0, "")], SCHEMA)
+    got = nearest_vectors.nearest_vectors(df, F.lit(True), k=2).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in got] == [(1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2)]
+
+
 def test_queries_far_from_all_buckets_still_get_k_vectors(spark, monkeypatch):
-    monkeypatch.setattr(nearest_vectors, "FEW", 0)
+    monkeypatch.setattr(nearest_vectors, "SHARE", 0.3)
     rows = np.random.default_rng(7).standard_normal((21, 16))
     df = spark.createDataFrame([(i, v.tolist(), 0, "") for i, v in enumerate(rows)], SCHEMA)
     got = nearest_vectors.nearest_vectors(df, F.lit(True)).groupBy("query_id").count().collect()
