@@ -16,7 +16,9 @@ largest inner products belong to the nearest directions, so directions are
 hashed, and a query visits buckets of every range. Buckets that share their first
 cells form a group. Vectors are sent only to groups that a query visits, large
 groups are dealt over several tasks, and each task returns at most k candidates
-for a query. A query that finds fewer than k vectors is compared with all of them.
+for a query, leaving out those below the least score that was measured for a k-th
+neighbour. A query that finds fewer than k vectors is compared with all of them,
+without that bound, so the bound costs no neighbour.
 """
 
 from __future__ import annotations
@@ -130,11 +132,14 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
 
-def _sampled_scores(rows: DataFrame, k: int) -> np.ndarray:
-    """The k largest inner products of each of some queries, by the query's length, with all other vectors."""
+def _sampled_scores(rows: DataFrame, k: int) -> tuple[np.ndarray, float]:
+    """The k largest inner products of each of some queries, by the query's length, with all other vectors.
+
+    Also the least k-th one, or minus infinity if a query has fewer than k.
+    """
     sample = rows.where("asks").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "vector").collect()
     if not sample:
-        return np.zeros(0)
+        return np.zeros(0), float("-inf")
     ids = np.array([r.vec_id for r in sample])
     asked = np.array([np.frombuffer(r.vector) for r in sample])
     asked /= np.linalg.norm(asked, axis=1, keepdims=True)
@@ -151,12 +156,13 @@ def _sampled_scores(rows: DataFrame, k: int) -> np.ndarray:
 
     order = Window.partitionBy("query").orderBy(F.desc("score"))
     found = rows.select("vec_id", "vector").mapInArrow(scores, "query bigint, score double")
-    best = found.withColumn("at", F.row_number().over(order)).where(F.col("at") <= k)
-    return np.array([r.score for r in best.select("score").collect()])
+    best = found.withColumn("at", F.row_number().over(order)).where(F.col("at") <= k).collect()
+    last = [r.score for r in best if r["at"] == k]
+    return np.array([r.score for r in best]), min(last) if len(last) == len(ids) else float("-inf")
 
 
-def _best(k: int, tables: Tables):
-    """The k best candidates of each query in a call, by exact inner products."""
+def _best(k: int, tables: Tables, bound: float):
+    """The k best candidates of each query in a call, by exact inner products of at least `bound` times its length."""
 
     def best(rows: pa.Table, queries: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
@@ -175,6 +181,8 @@ def _best(k: int, tables: Tables):
                 open_ = visited[at_query % 256] & (ids != query)
                 near = np.flatnonzero(open_)
                 rough = vectors[near] @ vector
+                enough = rough >= bound * np.linalg.norm(vector) - 1e-9
+                near, rough = near[enough], rough[enough]
                 if len(near) > k:
                     floor = np.partition(rough, -k)[-k]
                     near = near[rough >= floor - 1e-9 * max(1.0, abs(floor))]
@@ -221,7 +229,8 @@ def _visits(queries: DataFrame, tables: Tables) -> DataFrame:
     return found.select("vec_id", F.inline("found"))
 
 
-def _compared(held: DataFrame, visits: DataFrame, asking: DataFrame, tables: Tables, k: int) -> DataFrame:
+def _compared(held: DataFrame, visits: DataFrame, asking: DataFrame, tables: Tables, k: int,
+              bound: float = float("-inf")) -> DataFrame:
     """The best candidates of every visit (vec_id, group, least), from blocks of bounded size."""
     def blocks(rows: DataFrame, name: str, size: int) -> DataFrame:
         return rows.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
@@ -234,7 +243,7 @@ def _compared(held: DataFrame, visits: DataFrame, asking: DataFrame, tables: Tab
     sizes = stored(blocks(held, "parts", ROWS).join(blocks(visits, "blocks", QUERY_BLOCK), "group"), "groups")
     queries = visits.join(asking, "vec_id").join(sizes, "group")
     return dealt(held.join(sizes, "group"), "parts", "blocks").cogroup(dealt(queries, "blocks", "parts")).applyInArrow(
-        _best(k, tables), "query_id bigint, vec_id bigint, score double"
+        _best(k, tables, bound), "query_id bigint, vec_id bigint, score double"
     )
 
 
@@ -280,7 +289,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, v
     shorter = F.floor((F.log(F.lit(longest)) - F.log("length")) / float(np.log(RATIO)))
     rows = rows.withColumn("range", F.coalesce(F.least(shorter, F.lit(LAST_RANGE)), F.lit(LAST_RANGE)).cast("bigint"))
     ranges = rows.groupBy("range").agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("longest")).collect()
-    scores = _sampled_scores(rows, k)
+    scores, bound = _sampled_scores(rows, k)
     if not len(scores):
         return spark.createDataFrame([], none)
     # In a range of shorter vectors, the same inner product takes a greater cosine.
@@ -293,7 +302,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, v
     asking = rows.where("asks")
     visits = stored(_visits(asking, tables), "visits")
     asking = asking.select("vec_id", "vector")
-    found = stored(_compared(held, visits, asking, tables, k).distinct(), "neighbours")
+    found = stored(_compared(held, visits, asking, tables, k, bound).distinct(), "neighbours")
     full = found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= k)
     short = stored(asking.select("vec_id").join(full, "vec_id", "left_anti"), "short-queries")
     if not short.isEmpty():
