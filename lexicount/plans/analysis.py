@@ -1,4 +1,4 @@
-"""Jobs that find out something about a corpus: collocations, keywords, a search index, and an audit of saved runs.
+"""Jobs that find out something about a corpus: collocations, keywords, misspellings, a search index, and an audit of saved runs.
 
 Each takes a tables folder and an output folder, which must not exist, writes its
 result there as a Parquet table and returns that table.
@@ -134,6 +134,54 @@ SELECT load_day, CAST(row_number() OVER (PARTITION BY load_day ORDER BY count DE
 FROM c QUALIFY position <= 10"""
 
 
+# ------------------------------------------------------------- misspellings
+
+# How many times more frequent a correction is, and the characters of the shortest word that gets one.
+MORE_FREQUENT = 100
+SHORTEST = 4
+
+
+def _shortened(words: DataFrame) -> DataFrame:
+    """Each word whole (place 0) and without the character at each place: rest, word, count, place, cut."""
+    word, place = F.col("word"), F.col("place")
+    places = words.withColumn("place", F.explode(F.sequence(F.lit(0), F.char_length("word"))))
+    left, right = word.substr(F.lit(1), place - 1), word.substr(place + 1, F.char_length("word"))
+    return places.select(
+        F.when(place == 0, word).otherwise(F.concat(left, right)).alias("rest"), "word", "count", "place",
+        word.substr(place, F.lit(1)).alias("cut"),
+    )
+
+
+def spelling_corrections(counts: DataFrame, factor: int = MORE_FREQUENT, shortest: int = SHORTEST) -> DataFrame:
+    """Words one slip away from a far more frequent one: word, count, correction, correction_count.
+
+    A slip inserts, deletes or replaces one character, or swaps two adjacent
+    ones. Two such words become equal when each loses at most one character, so
+    they meet in a join on what is left, and words are never compared in pairs.
+    Only words that are frequent enough to correct others, and words not longer
+    than those allow, are shortened. Of several corrections the most frequent
+    one counts, then the bytewise smallest.
+    """
+    length = F.char_length("word")
+    frequent = counts.where(F.col("count") >= factor)
+    longest = frequent.agg(F.max(length)).scalar()
+    rare = _shortened(counts.where((length >= shortest) & (length <= longest + 1)))
+    fixes = _shortened(frequent).withColumnsRenamed({c: f"fix_{c}" for c in ("word", "count", "place", "cut")})
+    one_longer = (F.col("place") == 0) != (F.col("fix_place") == 0)
+    replaced = (F.col("place") > 0) & (F.col("place") == F.col("fix_place"))
+    swapped = (F.least("place", "fix_place") > 0) & (F.abs(F.col("place") - F.col("fix_place")) == 1) & (F.col("cut") == F.col("fix_cut"))
+    near = rare.join(fixes, "rest").where((F.col("fix_count") >= factor * F.col("count")) & (one_longer | replaced | swapped))
+    best = near.groupBy("word", "count").agg(F.min(F.struct((-F.col("fix_count")).alias("order"), "fix_word")).alias("best"))
+    return best.select("word", "count", F.col("best.fix_word").alias("correction"), (-F.col("best.order")).alias("correction_count"))
+
+
+def spelling_corrections_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Probable misspellings among the normalized words of the corpus."""
+    lines = text_lines(spark, folder).select(normalize("line").alias("line"))
+    counts = _saved(word_count(lines), None, "word-counts")  # read three times
+    return _saved(spelling_corrections(counts), out, "spelling-corrections")
+
+
 # ------------------------------------------------------------- search index
 
 
@@ -169,6 +217,19 @@ def find_words(spark: SparkSession, index: str, *words: str) -> DataFrame:
     return spark.read.parquet(index).where(F.col("word").isin(wanted))
 
 
+# Compares each word with every far more frequent one, character by character.
+SPELLING_CORRECTIONS_SQL = f"""WITH {_NORMAL_WORDS},
+c AS MATERIALIZED (SELECT word, count(*) AS count, length(word) AS n FROM normal GROUP BY word)
+SELECT a.word, a.count, b.word AS correction, b.count AS correction_count
+FROM c AS a JOIN c AS b ON b.count >= {MORE_FREQUENT} * a.count AND abs(a.n - b.n) <= 1
+WHERE a.n >= {SHORTEST} AND len(list_filter(range(0, a.n + 1), lambda i: left(a.word, i) = left(b.word, i) AND (
+    substr(a.word, i + 2) = substr(b.word, i + 2) OR substr(a.word, i + 1) = substr(b.word, i + 2)
+    OR substr(a.word, i + 2) = substr(b.word, i + 1)
+    OR (substr(a.word, i + 3) = substr(b.word, i + 3) AND substr(a.word, i + 1, 1) = substr(b.word, i + 2, 1)
+        AND substr(a.word, i + 2, 1) = substr(b.word, i + 1, 1))))) > 0
+QUALIFY row_number() OVER (PARTITION BY a.word ORDER BY b.count DESC, b.word) = 1"""
+
+
 INVERTED_INDEX_SQL = f"""WITH {_NORMAL_WORDS},
 latest AS (SELECT line_id FROM (SELECT *, max(loaded_at) OVER (PARTITION BY file_path) AS newest FROM clean) WHERE loaded_at = newest
            QUALIFY row_number() OVER (PARTITION BY file_path, byte_offset ORDER BY line_id DESC) = 1)

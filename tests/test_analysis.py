@@ -37,3 +37,20 @@ def test_an_unordered_run_is_found_across_parts(spark):
     got = {r.run: r for r in analysis.audit_runs(lines, ("00000",)).collect()}
     assert got["runs/a"].sound and not got["runs/b"].sound
     assert (got["runs/b"].unordered_lines, got["runs/b"].negative_lines, got["runs/b"].missing_files) == (1, 2999, 0)
+
+
+def test_spelling_corrections_need_one_slip(spark):
+    counts = spark.createDataFrame([
+        ("letter", 500), ("better", 900), ("lettre", 5), ("leter", 5), ("lettter", 5), ("lotter", 5), ("etterl", 5),
+        ("ltetre", 5), ("getter", 6), ("latter", 4), ("letters", 50), ("cat", 1), ("cart", 800), ("слвоо", 1), ("слово", 100),
+        ("x" * 5000, 1),
+    ], "word string, count long")
+    got = {r.word: (r.correction, r.correction_count) for r in analysis.spelling_corrections(counts).collect()}
+    letter = ("letter", 500)
+    assert got == {"lettre": letter, "leter": letter, "lettter": letter, "lotter": letter, "latter": letter,
+                   "getter": ("better", 900), "слвоо": ("слово", 100)}
+
+
+def test_no_frequent_words_no_corrections(spark):
+    for rows in ([], [("word", 3), ("wrod", 1)]):
+        assert analysis.spelling_corrections(spark.createDataFrame(rows, "word string, count long")).count() == 0

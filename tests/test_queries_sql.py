@@ -76,6 +76,7 @@ CASES = [
     (analysis.file_keywords_job, analysis.FILE_KEYWORDS_SQL),
     (analysis.top_words_per_load_day, analysis.TOP_WORDS_PER_LOAD_DAY_SQL),
     (analysis.inverted_index_job, analysis.INVERTED_INDEX_SQL),
+    (analysis.spelling_corrections_job, analysis.SPELLING_CORRECTIONS_SQL),
     (analysis.saved_runs_audit_job, analysis.SAVED_RUNS_AUDIT_SQL),
 ]
 
