@@ -7,6 +7,8 @@ return the columns of `documents`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,15 @@ from lexicount.llm.storage import stored
 from lexicount.sources.tables import documents
 
 
+def _beside(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of `docs` after a step that adds some of its own, whatever names the input's columns have."""
+    names = [c if c in ("doc_id", "source", "text") else f"column_{at}" for at, c in enumerate(docs.columns)]
+    return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity network doesn't reject."""
-    return queries.rated(spark, docs, folder).where("predicted = 0").select(*docs.columns)
+    return _beside(docs, lambda rows: queries.rated(spark, rows, folder).where("predicted = 0"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +54,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated towards the target share of their source, in random order."""
-    return mixing.mix(docs).select(*docs.columns)
+    return _beside(docs, mixing.mix)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -256,6 +256,11 @@ def test_pipeline(spark, tmp_out):
     left = {r.doc_id for r in kept.collect()}
     assert len(left & {i for i, y in enumerate(toxic) if y}) <= 10
     assert len(left & set(clean)) >= 190
+    clashing = documents.selectExpr("*", "'a' AS score", "'b' AS predicted", "'c' AS held_out", "'d' AS copy")
+    for stage in ("toxicity", "source_mixing"):
+        got = stages[stage](spark, clashing, tmp_out)
+        assert got.columns == clashing.columns
+        assert {tuple(r) for r in got.select("score", "predicted", "held_out", "copy").collect()} == {("a", "b", "c", "d")}
     once = {r.doc_id for r in stages["near_copies"](spark, documents, tmp_out).collect()}
     assert set(range(400)) - once == {clean[1]}
     cut = {r.doc_id: r for r in stages["repeated_passages"](spark, documents, tmp_out).collect()}
