@@ -17,7 +17,7 @@ from lexicount.plans.reference_sql import CLEAN_TEXT_LINES as _CLEAN
 from lexicount.plans.reference_sql import NORMALIZED_BIGRAMS as _BIGRAMS
 from lexicount.plans.reference_sql import RAW_WORDS as _WORDS
 from lexicount.plans.reference_sql import normalize_sql, saved_lines_sql, tokens_sql
-from lexicount.session import new_output_dir
+from lexicount.sources.sinks import write_table as _saved
 from lexicount.sources.tables import saved_count_lines, text_lines
 
 TOP_K = 10
@@ -25,12 +25,6 @@ TOP_K = 10
 SIGNIFICANT = 10.83
 
 
-def _saved(df: DataFrame, out: str | None, name: str) -> DataFrame:
-    out = out or new_output_dir(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(out)
-    return df.sparkSession.read.schema(df.schema).parquet(out)
-
-
 # ------------------------------------------------------------- collocations
 
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexicount.session import new_output_dir
+
 
 def delimited_line(cols: Sequence[str | Column], sep: str = "\t") -> Column:
     """`c1<sep>c2...` with nulls written as empty fields (concat_ws would drop them)."""
@@ -57,3 +59,10 @@ def write_partitioned_delimited(
     df.select(F.col(by), F.when(line.startswith("\ufeff"), marked).otherwise(line).alias("value")).write.mode(
         "errorifexists"
     ).partitionBy(by).text(path)
+
+
+def write_table(df: DataFrame, path: str | None, name: str) -> DataFrame:
+    """Write `df` as a Parquet table and return that table; without a path, to a fresh shared folder called `name`."""
+    path = path or new_output_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
