@@ -43,10 +43,14 @@ _LAST = np.iinfo(np.int64).max
 
 
 class Block:
-    """The texts of a block as one byte array, documents in ascending order."""
+    """The texts of a block as one byte array, documents in ascending order.
+
+    Rows that share an id are in the order of their texts, so a place in the array
+    means the same whenever the block is read.
+    """
 
     def __init__(self, table: pa.Table):
-        self.table = table.sort_by("doc_id")
+        self.table = table.sort_by([("doc_id", "ascending"), ("data", "ascending")])
         self.ids = self.table["doc_id"].fill_null(_LAST).to_numpy()
         texts = [t or b"" for t in self.table["data"].to_pylist()]
         self.data = np.frombuffer(b"".join(texts), np.uint8)
@@ -159,16 +163,15 @@ def surroundings(table: pa.Table, replies: pa.Table, buckets: int) -> pa.Table:
     ids = block.ids[document]
     _, first, same = np.unique(around.view(f"V{AROUND + 2}").ravel(), return_index=True, return_inverse=True)
     early = ids[first[same]] < ids
-    local = place - block.starts[document]
     number = table["block"][0].as_py()
-    spans = np.stack([ids[early], (local - low)[early], (local + high)[early]], axis=1)
+    spans = np.stack([(place - low)[early], (place + high)[early]], axis=1)
     out = [(number % buckets, number, b"", b"", b"", spans.astype("<i8").tobytes())] if len(spans) else []
 
     send = np.flatnonzero(~early)
     send = send[np.argsort(key[send] >> np.uint64(32), kind="stable")]
     for bucket, run in _by_bucket(key[send] >> np.uint64(32)):
         rows = send[run]
-        out.append((bucket, number, ids[rows].astype("<i8").tobytes(), local[rows].astype("<i8").tobytes(),
+        out.append((bucket, number, ids[rows].astype("<i8").tobytes(), place[rows].astype("<i8").tobytes(),
                     around[rows].tobytes(), b""))
     return _table(_ROWS, out)
 
@@ -229,7 +232,7 @@ def earlier_spans(table: pa.Table) -> pa.Table:
     end = places - BEFORE + np.where(later, BEFORE + high, ends[same])
     hit = np.flatnonzero(begin < end)
     hit = hit[np.argsort(blocks[hit], kind="stable")]
-    spans = np.stack([ids[hit], begin[hit], end[hit]], axis=1).astype("<i8")
+    spans = np.stack([begin[hit], end[hit]], axis=1).astype("<i8")
     out += [(block, spans[run].tobytes()) for block, run in _by_bucket(blocks[hit])]
     return _table(_SPANS, out)
 
@@ -237,16 +240,10 @@ def earlier_spans(table: pa.Table) -> pa.Table:
 def without_spans(table: pa.Table, found: pa.Table) -> pa.Table:
     """The rows of a block with what is left of their texts."""
     block = Block(table)
-    spans = np.frombuffer(b"".join(found["spans"].to_pylist()), "<i8").reshape(-1, 3)
+    spans = np.frombuffer(b"".join(found["spans"].to_pylist()), "<i8").reshape(-1, 2)
     change = np.zeros(len(block.data) + 1, np.int64)
-    # Rows that repeat an id share its spans, as far as their texts reach.
-    for shift in range(int(np.unique(block.ids, return_counts=True)[1].max())):
-        row = np.searchsorted(block.ids, spans[:, 0]) + shift
-        own = row < len(block.ids)
-        own[own] = block.ids[row[own]] == spans[own, 0]
-        start, end = block.starts[row[own]], block.ends[row[own]]
-        np.add.at(change, np.minimum(start + spans[own, 1], end), 1)
-        np.add.at(change, np.minimum(start + spans[own, 2], end), -1)
+    np.add.at(change, spans[:, 0], 1)
+    np.add.at(change, spans[:, 1], -1)
     gone = np.cumsum(change[:-1]) > 0
     kept, removed, runs = [], [], []
     for a, b in zip(block.starts, block.ends, strict=True):
@@ -266,13 +263,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     `row` holds the other columns, `kept` the remaining UTF-8 bytes; a cut may
     fall inside a character. Null texts count as empty. Documents without an id
-    come after all others; rows that share an id don't take from each other.
+    come after all others; rows that share an id, or have none, don't take from
+    each other, and are dealt to different blocks by their texts.
     """
     total = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")).cast("bigint"))).collect()[0][0] or 0
     blocks, buckets = 1 + total // BLOCK_BYTES, 1 + total // BUCKET_BYTES
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
     texts = docs.select(
-        F.pmod(F.xxhash64(F.col(doc_id)), F.lit(blocks)).alias("block"), rest.alias("row"),
+        F.pmod(F.xxhash64(F.col(doc_id), F.col(text)), F.lit(blocks)).alias("block"), rest.alias("row"),
         F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("binary").alias("data"),
     )
     by_block = texts.groupBy("block")

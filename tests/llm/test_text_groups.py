@@ -136,6 +136,27 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, block_bytes):
     assert got == dict(enumerate(without_repeats(texts)))
 
 
+def test_repeated_passages_of_repeated_and_missing_ids(spark, monkeypatch):
+    """Made-up rows: ids of several texts, and many rows without one."""
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 2000)
+    draw = random.Random(9)
+    passages = ["".join(draw.choices("abcdefgh ", k=k)) for k in (50, 60, 120, 300)]
+    ids = [draw.choice([None, None, *range(8)]) for _ in range(70)]
+    texts = ["".join(draw.choice([*passages, "".join(draw.choices("ijklmnop", k=30))]) for _ in range(draw.randint(1, 6))) for _ in ids]
+    order = [99 if i is None else i for i in ids]
+    first = {}
+    for i, t in zip(order, texts, strict=True):
+        for at in range(len(t) - 49):
+            first[t[at:at + 50]] = min(i, first.get(t[at:at + 50], 99))
+    want = []
+    for i, t in zip(order, texts, strict=True):
+        gone = {p for at in range(len(t) - 49) if first[t[at:at + 50]] < i for p in range(at, at + 50)}
+        want.append("".join(c for p, c in enumerate(t) if p not in gone))
+    df = spark.createDataFrame([(i, t, str(n)) for n, (i, t) in enumerate(zip(ids, texts, strict=True))], DOCS)
+    got = {int(r.row[1]): bytes(r.kept).decode() for r in repeated_passages.remove_repeats(df).collect()}
+    assert got == dict(enumerate(want))
+
+
 def test_repeated_passages_of_empty_table_and_cut_characters(spark):
     empty = repeated_passages.remove_repeats(spark.createDataFrame([], DOCS))
     assert empty.count() == 0
