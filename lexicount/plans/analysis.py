@@ -17,12 +17,14 @@ from lexicount.plans.reference_sql import CLEAN_TEXT_LINES as _CLEAN
 from lexicount.plans.reference_sql import NORMALIZED_BIGRAMS as _BIGRAMS
 from lexicount.plans.reference_sql import RAW_WORDS as _WORDS
 from lexicount.plans.reference_sql import normalize_sql, saved_lines_sql, tokens_sql
-from lexicount.sources.sinks import write_table as _saved
+from lexicount.sources.sinks import write_table
 from lexicount.sources.tables import saved_count_lines, text_lines
 
 TOP_K = 10
 # A log-likelihood ratio that chance reaches once in a thousand pairs.
 SIGNIFICANT = 10.83
+# Text of a file, and of a partition, whose words are indexed together.
+PART_BYTES = 4 << 20
 
 
 # ------------------------------------------------------------- collocations
@@ -59,8 +61,8 @@ def collocations(bigrams: DataFrame, least: float = SIGNIFICANT) -> DataFrame:
 
 def bigram_collocations_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Collocations of the corpus, from normalized bigrams."""
-    counts = _saved(bigram_count(text_lines(spark, folder)), None, "bigram-counts")  # read four times
-    return _saved(collocations(counts), out, "collocations")
+    counts = write_table(bigram_count(text_lines(spark, folder)), None, "bigram-counts")  # read four times
+    return write_table(collocations(counts), out, "collocations")
 
 
 BIGRAM_COLLOCATIONS_SQL = f"""WITH {_BIGRAMS},
@@ -97,7 +99,7 @@ def keywords(lines: DataFrame, by: str = "file_path", line: str = "line", k: int
 
 def file_keywords_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The ten keywords of every source file."""
-    return _saved(keywords(text_lines(spark, folder)), out, "file-keywords")
+    return write_table(keywords(text_lines(spark, folder)), out, "file-keywords")
 
 
 _NORMAL_WORDS = f"""{_CLEAN},
@@ -172,37 +174,53 @@ def spelling_corrections(counts: DataFrame, factor: int = MORE_FREQUENT, shortes
 def spelling_corrections_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Probable misspellings among the normalized words of the corpus."""
     lines = text_lines(spark, folder).select(normalize("line").alias("line"))
-    counts = _saved(word_count(lines), None, "word-counts")  # read three times
-    return _saved(spelling_corrections(counts), out, "spelling-corrections")
+    counts = write_table(word_count(lines), None, "word-counts")  # read three times
+    return write_table(spelling_corrections(counts), out, "spelling-corrections")
 
 
 # ------------------------------------------------------------- search index
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:
-    """The lines of each file's latest load: file_path, byte_offset, line. Of repeated offsets the newest row counts."""
-    newest = lines.groupBy("file_path", "byte_offset").agg(F.max(F.struct("loaded_at", "line_id", "line")).alias("row"))
-    loads = lines.groupBy("file_path").agg(F.max("loaded_at").alias("latest"))
-    return newest.join(loads, "file_path").where("row.loaded_at = latest").select("file_path", "byte_offset", "row.line")
+    """The lines of each file's latest load: file_path, part, byte_offset, line. Of repeated offsets the newest row counts.
+
+    A `part` is a stretch of a file. Its lines lie in one partition, and partitions
+    stay small, since an index has far more rows than the lines.
+    """
+    loads = lines.groupBy("file_path", "loaded_at").agg(F.sum(F.octet_length("line")).alias("bytes"))
+    # Written, so that its size is known: a small table reaches the tasks whole, and no line is shuffled for it.
+    loads = write_table(loads.withColumn("latest", F.max("loaded_at").over(Window.partitionBy("file_path"))), None, "loads")
+    partitions = 1 + (loads.agg(F.sum("bytes")).first()[0] or 0) // PART_BYTES
+    older = loads.where("loaded_at < latest").select("file_path", "loaded_at")
+    current = lines.where("file_path IS NOT NULL AND loaded_at IS NOT NULL").join(older, ["file_path", "loaded_at"], "left_anti")
+    placed = current.withColumn("part", F.floor(F.col("byte_offset") / PART_BYTES)).repartition(partitions, "file_path", "part")
+    return placed.groupBy("file_path", "part", "byte_offset").agg(F.max(F.struct("line_id", "line")).alias("row")).select(
+        "file_path", "part", "byte_offset", "row.line"
+    )
 
 
 def inverted_index(lines: DataFrame) -> DataFrame:
-    """word, file_path, count, offsets: where each normalized word stands.
+    """word, file_path, count, offsets: where each normalized word stands in each part of a file.
 
     Words are counted by line first, so a word that fills a file is one row for
     each of its lines when it is collected.
     """
-    normal = lines.select("file_path", "byte_offset", normalize("line").alias("_line"))
-    by_line = word_count(normal, "_line", by=["file_path", "byte_offset"])
-    return by_line.groupBy("word", "file_path").agg(
-        F.sum("count").alias("count"), F.sort_array(F.collect_list("byte_offset")).alias("offsets")
-    )
+    place = ["file_path", "part"]
+    normal = lines.select(*place, "byte_offset", normalize("line").alias("_line"))
+    by_line = word_count(normal, "_line", by=[*place, "byte_offset"])
+    return by_line.groupBy(*place, "word").agg(
+        F.sum("count").alias("count"), F.collect_list("byte_offset").alias("offsets")
+    ).select("word", "file_path", "count", "offsets")
 
 
 def inverted_index_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the index of the files as last read, sorted by word, so that a look-up reads few row groups."""
-    index = inverted_index(latest_lines(text_lines(spark, folder)))
-    return _saved(index.repartitionByRange("word", "file_path").sortWithinPartitions("word", "file_path"), out, "inverted-index")
+    # Written first: a range sort reads its input twice.
+    parts = write_table(inverted_index(latest_lines(text_lines(spark, folder))), None, "index-parts")
+    index = parts.repartitionByRange("word", "file_path").groupBy("word", "file_path").agg(
+        F.sum("count").alias("count"), F.sort_array(F.flatten(F.collect_list("offsets"))).alias("offsets")
+    )
+    return write_table(index.sortWithinPartitions("word", "file_path"), out, "inverted-index")
 
 
 def find_words(spark: SparkSession, index: str, *words: str) -> DataFrame:
@@ -286,7 +304,7 @@ def saved_runs_audit_job(spark: SparkSession, folder: str, out: str | None = Non
         audit_runs(saved_count_lines(spark, folder, kind), endings).select(F.lit(kind).alias("source"), "*")
         for kind, endings in RUN_FILES.items()
     )
-    return _saved(word.unionByName(bigram), out, "runs-audit")
+    return write_table(word.unionByName(bigram), out, "runs-audit")
 
 
 def _audit_sql(kind: str) -> str:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from lexicount.plans import analysis
+from lexicount.sources.tables import text_lines
 
 
 def test_collocations_of_a_small_table(spark):
@@ -29,6 +31,20 @@ def test_words_are_found_in_a_written_index(spark, data_dir, tmp_out):
         analysis.inverted_index_job(spark, f"{data_dir}/sf0.001", tmp_out)
 
 
+def test_an_index_shuffles_lines_once_and_joins_the_parts_of_a_file(spark, tmp_out):
+    """Made-up loads: a file of several parts, one line of it twice, and a file that was read again."""
+    far = 5 * analysis.PART_BYTES
+    rows = [(1, "a", 0, "Old words", 1), (2, "a", 0, "new words", 2), (3, "a", 10, None, 2), (4, "b", 0, "x y x", 1), (5, "b", far, "gone", 1),
+            (6, "b", far, "X!", 1), (7, "b", 2 * far, "y", 1)]
+    spark.createDataFrame(rows, "line_id long, file_path string, byte_offset long, line string, at int").selectExpr(
+        "line_id", "file_path", "byte_offset", "line", "timestamp_seconds(at) AS loaded_at").write.parquet(f"{tmp_out}/text_lines.parquet")
+    got = analysis.inverted_index_job(spark, tmp_out, f"{tmp_out}/index").collect()
+    assert sorted(map(tuple, got)) == [("new", "a", 1, [0]), ("words", "a", 1, [0]), ("x", "b", 3, [0, far]), ("y", "b", 2, [0, 2 * far])]
+    parts = analysis.inverted_index(analysis.latest_lines(text_lines(spark, tmp_out)))
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("Exchange (?:hashpartitioning|SinglePartition)", plan)) == 1
+
+
 def test_an_unordered_run_is_found_across_parts(spark):
     """Made-up runs: one sorted file over many written parts, one with a term that comes too late."""
     good = [("runs/a/part-00000", i, f"t{i:05}\t1") for i in range(3000)]
