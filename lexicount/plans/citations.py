@@ -6,9 +6,10 @@ cites the record `value`. Lines without a key or a value cite nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexicount.functions.util import col_of
 from lexicount.operators.ranking import top_k_per_group
 from lexicount.plans.reference_sql import PARSED_RECORDS as _RECORDS
 from lexicount.session import new_output_dir
@@ -22,8 +23,13 @@ ERROR = 0.0005
 TOP_K = 10
 # Keys that both records of a related pair must have in common.
 LEAST_TOGETHER = 2
-# Citations of a key up to which its pairs of records are listed.
+# Citations of a key up to which its pairs of records are always listed.
 LISTED = 500
+# Listed pairs for each citation, where longer lists are listed too.
+PAIRS = 8
+# Pairs that one task makes, about, and classes of a long list that it compares with all others of that list.
+TASK_ROWS = 1_000_000
+SHARE = 100
 
 
 def citations(records: DataFrame) -> DataFrame:
@@ -95,7 +101,22 @@ FROM steps GROUP BY record"""
 
 
 def _strength(together: str | Column, one: str, other: str) -> Column:
-    return F.round(F.col(together) / F.sqrt(F.col(one).cast("double") * F.col(other)), 6)
+    return F.round(col_of(together) / F.sqrt(F.col(one).cast("double") * F.col(other)), 6)
+
+
+def _longest_listed(sizes: DataFrame) -> int:
+    """Citations of a key up to which its pairs are listed: as many as give PAIRS pairs for each citation, LISTED at least."""
+    lengths = sizes.groupBy("cites").agg(F.count(F.lit(1)).alias("keys"))  # few: they add up to the citations at most
+    so_far = Window.orderBy("cites").rowsBetween(Window.unboundedPreceding, 0)
+    pairs = F.sum(F.col("keys") * F.col("cites").cast("double") * (F.col("cites") - 1) / 2).over(so_far)
+    every = F.sum(F.col("keys") * F.col("cites")).over(Window.partitionBy())
+    fits = lengths.select("cites", (pairs <= PAIRS * every).alias("fits")).where("fits")
+    return max(LISTED, fits.agg(F.max("cites")).first()[0] or 0)
+
+
+def _tasks(rows: float | None) -> int:
+    """Partitions for a join that makes so many rows. Its input says little about them, so Spark can't choose."""
+    return 1 + int(rows or 0) // TASK_ROWS
 
 
 def _alike_by_long_lists(known: DataFrame, k: int, least: int) -> DataFrame:
@@ -105,41 +126,61 @@ def _alike_by_long_lists(known: DataFrame, k: int, least: int) -> DataFrame:
     equally related to any other record. They form a class, and the first names
     of a class stand for all of it: one more than k, as a record isn't related
     to itself. So only classes are compared, never their members.
+
+    Two classes with `least` lists in common meet at the first of these, which
+    can't be among the last ones of either; so the longest lists compare nothing.
     """
     same = ["long", "cited_by"]
     members = known.where(F.size("long") >= least)
-    classes = top_k_per_group(members, same, ["record"], k + 1).groupBy(*same).agg(F.collect_list("record").alias("names"))
-    listed = write_table(classes.withColumn("key", F.explode("long")), None, "record-classes")
-    others = listed.withColumnsRenamed({"long": "other_long", "cited_by": "other_cited_by", "names": "other_names"})
+    first = top_k_per_group(members, same, ["record"], k + 1).groupBy(*same).agg(F.sort_array(F.collect_list("record")).alias("names"))
+    classes = write_table(first.withColumn("class", F.monotonically_increasing_id()), None, "record-classes")
+    listed = classes.select("class", *same, F.get("names", F.lit(0)).alias("name"), F.explode(F.slice("long", F.lit(1), F.size("long") - (least - 1))).alias("key"))
+    on_list = listed.groupBy("key").agg(F.count(F.lit(1)).alias("classes"))
+    tasks = _tasks(on_list.agg(F.sum(F.col("classes").cast("double") * F.col("classes"))).first()[0])
+    # The classes of a list are dealt out, and each share meets all of them.
+    listed = listed.join(on_list.select("key", F.ceil(F.col("classes") / SHARE).alias("shares")), "key")
+    one = listed.withColumn("share", F.pmod("class", "shares")).drop("shares", "name").repartition(tasks, "key", "share")
+    other = listed.select(
+        "key", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1)).alias("share"), F.col("class").alias("other"),
+        F.col("long").alias("other_long"), F.col("cited_by").alias("other_cited_by"), "name"
+    ).repartition(tasks, "key", "share")
     common = F.array_intersect("long", "other_long")
-    pairs = listed.join(others, "key").where((F.size(common) >= least) & (F.get(common, F.lit(0)) == F.col("key")))
-    named = pairs.select(*same, F.size(common).cast("bigint").alias("together"), "other_cited_by", F.explode("other_names").alias("related"))
-    named = named.withColumn("strength", _strength("together", "cited_by", "other_cited_by"))
-    best = top_k_per_group(named, same, [F.desc("strength"), "related"], k + 1)
-    return members.join(best, same).where("record <> related").select("record", "related", "together", "strength")
+    pairs = one.join(other, ["key", "share"]).where((F.size(common) >= least) & (F.get(common, F.lit(0)) == F.col("key")))
+    alike = pairs.select("class", "other", "name", F.size(common).cast("bigint").alias("together"), _strength(F.size(common), "cited_by", "other_cited_by").alias("strength"))
+    # The best names stand in the classes that are best by their first name.
+    best = top_k_per_group(alike, "class", [F.desc("strength"), "name"], k + 1).drop("name", "position")
+    named = best.join(classes.select(F.col("class").alias("other"), F.explode("names").alias("related")), "other")
+    named = top_k_per_group(named, "class", [F.desc("strength"), "related"], k + 1).join(classes.select("class", *same), "class")
+    return members.join(named, same).where("record <> related").select("record", "related", "together", "strength")
 
 
-def related_records(cited: DataFrame, k: int = TOP_K, least: int = LEAST_TOGETHER, listed: int = LISTED) -> DataFrame:
+def related_records(cited: DataFrame, k: int = TOP_K, least: int = LEAST_TOGETHER, listed: int | None = None) -> DataFrame:
     """The k records that are most often cited together with each one: record, position, related, together, strength.
 
     `strength` is the number of keys that cite both, over the geometric mean of
     the numbers that cite each. Pairs are listed for keys with up to `listed`
-    citations, so their number grows with the citations. Longer lists would give
-    pairs by the square; they are few, and every record carries the names of
-    those that it stands on. These complete the counts of listed pairs, and
-    `_alike_by_long_lists` finds the pairs that no short list has.
+    citations, chosen so that their number grows with the citations. Longer lists
+    would give pairs by the square; they are few, and every record carries the
+    numbers of those that it stands on. These complete the counts of listed
+    pairs, and `_alike_by_long_lists` finds the pairs that no short list has.
     """
-    sizes = cited.groupBy("key").agg(F.count(F.lit(1)).alias("cites"))
-    sized = write_table(cited.join(sizes, "key"), None, "sized-citations")
-    long = F.sort_array(F.collect_list(F.when(F.col("cites") > listed, F.col("key"))))
-    known = write_table(
-        sized.groupBy(F.col("value").alias("record")).agg(F.count(F.lit(1)).alias("cited_by"), long.alias("long")), None, "cited-records"
-    )
-    short = sized.where(F.col("cites") <= listed).select("key", "value")
+    sizes = write_table(cited.groupBy("key").agg(F.count(F.lit(1)).alias("cites")), None, "list-sizes")
+    listed = _longest_listed(sizes) if listed is None else listed
+    is_long = F.col("cites") > listed
+    # Numbered from the shortest: few, as each holds more than `listed` citations.
+    numbers = sizes.where(is_long).select("key", F.row_number().over(Window.orderBy("cites", "key")).alias("number"))
+    sized = write_table(cited.join(write_table(numbers, None, "long-lists"), "key", "left"), None, "numbered-citations")
+    known = write_table(sized.groupBy(F.col("value").alias("record")).agg(
+        F.count(F.lit(1)).alias("cited_by"), F.sort_array(F.collect_list("number")).alias("long")
+    ), None, "cited-records")
+    tasks = _tasks(sizes.where(~is_long).agg(F.sum(F.col("cites").cast("double") * F.col("cites"))).first()[0])
+    short = sized.where("number IS NULL").select("key", "value").repartition(tasks, "key")
     pairs = short.withColumnRenamed("value", "record").join(short.withColumnRenamed("value", "related"), "key").where("record < related")
     counted = pairs.groupBy("record", "related").agg(F.count(F.lit(1)).alias("short"))
     other = known.select(F.col("record").alias("related"), F.col("cited_by").alias("other_cited_by"), F.col("long").alias("other_long"))
-    both = counted.join(known, "record").join(other, "related").withColumn(
+    # Most pairs stand on one list only, and go before they meet the other record.
+    possible = counted.join(known, "record").where(F.col("short") + F.size("long") >= least)
+    both = possible.join(other, "related").withColumn(
         "together", F.col("short") + F.size(F.array_intersect("long", "other_long"))
     ).where(F.col("together") >= least)
     both = both.select("record", "related", "together", _strength("together", "cited_by", "other_cited_by").alias("strength"))

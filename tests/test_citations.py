@@ -68,6 +68,21 @@ def test_long_lists_lose_no_related_record(spark, listed):
     assert set(map(tuple, got.collect())) == want
 
 
+def test_classes_of_crowded_lists_are_compared_in_shares(table, monkeypatch):
+    monkeypatch.setattr(c, "SHARE", 2)
+    monkeypatch.setattr(c, "TASK_ROWS", 50)
+    cited, duck = table
+    got = c.related_records(cited, listed=2)
+    assert sorted(map(tuple, got.collect())) == sorted(duck.execute(c.RELATED_RECORDS_SQL).fetchall())
+
+
+def test_longer_lists_are_listed_while_their_pairs_stay_few(spark):
+    sizes = spark.createDataFrame([(f"s{i}", 2) for i in range(300)] + [("a", 40), ("b", 60), ("hot", 5000)], "key string, cites long")
+    assert c._longest_listed(sizes) == c.LISTED
+    many = spark.range(100_000).selectExpr("string(id) AS key", "2L AS cites")
+    assert c._longest_listed(many.unionByName(sizes.where("key <> 'hot'")).unionByName(spark.sql("SELECT 'c' AS key, 900L AS cites"))) == 900
+
+
 def test_jobs_read_files_and_never_overwrite(spark, tmp_out):
     spark.createDataFrame([("a\tx",), ("a\tx",), ("a\ty",), ("b\tx",), ("b\ty",), ("no value",), ("\tz",)], "value string").write.text(f"{tmp_out}/in")
     assert {(r.record, r.related, r.together, r.strength) for r in c.related_records_job(spark, f"{tmp_out}/in", f"{tmp_out}/related").collect()} == {
