@@ -75,7 +75,9 @@ def top_bigrams_job(spark: SparkSession, src: str | Sequence[str], dst: str,
         counts = _read_back_counts(spark, counts_dst, "bigram")
     top = top_k(counts, by_count_desc("count", "bigram"), k)
     write_delimited(top.coalesce(1).sortWithinPartitions("position"), dst, ["count", "bigram"])
-    return top.select("position", "count", "bigram")
+    # Read back, so that whoever uses the rows doesn't count or rank everything again.
+    written = read_key_values(spark, dst).select(F.col("key").cast("bigint").alias("count"), F.col("value").alias("bigram"))
+    return top_k(written, by_count_desc("count", "bigram"), k).select("position", "count", "bigram")
 
 
 def word_count_job(spark: SparkSession, src: str | Sequence[str] | DataFrame, counts_dst: str,

@@ -194,3 +194,10 @@ def test_words_that_begin_with_a_mark_keep_it(spark, tmp_out):
     got = {(r.bucket, r.position): r.word for r in word_bucket_sort(spark, tmp_out, f"{tmp_out}-words").collect()}
     assert got == {(2, 1): "7up", (3, 1): "Bee", (3, 2): "apple", (6, 1): "marked",
                    (-1, 1): "\ufeff", (-1, 2): "\ufeffab", (-1, 3): "\ufeff\ufeffz"}
+
+
+def test_top_bigrams_are_read_from_the_written_rows(spark, tmp_out):
+    spark.createDataFrame([("a b c a b",)], "value string").write.text(f"{tmp_out}/in")
+    top = jobs.top_bigrams_job(spark, f"{tmp_out}/in", f"{tmp_out}/top", f"{tmp_out}/counts", k=2)
+    assert [tuple(r) for r in top.collect()] == [(1, 2, "a b"), (2, 1, "b c")]
+    assert top.inputFiles() and all("/top/" in f for f in top.inputFiles())
