@@ -38,6 +38,8 @@ AROUND = BEFORE + WINDOW
 # Texts in a block and anchors in a bucket, given in bytes of text.
 BLOCK_BYTES = 400_000
 BUCKET_BYTES = 6_000_000
+# Surroundings whose windows are compared at a time (about 3 KB each).
+COMPARED = 10_000
 _STEP = 1 << 18
 _LAST = np.iinfo(np.int64).max
 
@@ -193,6 +195,17 @@ def window_classes(texts: np.ndarray) -> np.ndarray:
     return bucket
 
 
+def _whole_groups(items: np.ndarray, group: np.ndarray) -> Iterator[np.ndarray]:
+    """Ascending items in parts of about COMPARED; those of a group stay together."""
+    order = np.argsort(group, kind="stable")
+    group = group[order]
+    starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(group) else np.zeros(0, np.int64)
+    cuts = starts[1:][starts[1:] // COMPARED != starts[:-1] // COMPARED]
+    for part in np.split(order, cuts):
+        if len(part):
+            yield items[np.sort(part)]
+
+
 def earlier_spans(table: pa.Table) -> pa.Table:
     """Spans of a bucket's surroundings that a document with a smaller id has as well."""
     out = [(b, s) for b, s in zip(table["block"].to_pylist(), table["spans"].to_pylist(), strict=True) if s]
@@ -214,19 +227,20 @@ def earlier_spans(table: pa.Table) -> pa.Table:
     _, kind, times = np.unique(anchors, return_inverse=True, return_counts=True)
     several = np.flatnonzero(times[kind] > 1)
 
-    # First and last window of a surrounding that an earlier document has.
+    # First and last window of a surrounding that an earlier document has. Equal windows
+    # name equal anchors, so surroundings of different anchors need no comparison.
     starts = np.full(len(holder), AROUND)
     ends = np.zeros(len(holder), np.int64)
-    if len(several):
-        rows_of = holder[several]
+    for part in _whole_groups(several, kind[several]):
+        rows_of = holder[part]
         window = np.arange(BEFORE + 1)
         valid = (window >= BEFORE - low[rows_of][:, None]) & (window + WINDOW <= BEFORE + high[rows_of][:, None])
         row, at = np.nonzero(valid)
         classes = window_classes(around[rows_of][:, :AROUND])[row, at]
         _, seen, of = np.unique(classes, return_index=True, return_inverse=True)
         again = ids[rows_of[row[seen[of]]]] < ids[rows_of[row]]
-        np.minimum.at(starts, several[row[again]], at[again])
-        np.maximum.at(ends, several[row[again]], at[again] + WINDOW)
+        np.minimum.at(starts, part[row[again]], at[again])
+        np.maximum.at(ends, part[row[again]], at[again] + WINDOW)
     later = ids[holder[same]] < ids
     begin = places - BEFORE + np.where(later, BEFORE - low, starts[same])
     end = places - BEFORE + np.where(later, BEFORE + high, ends[same])

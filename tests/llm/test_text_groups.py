@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from lexicount.llm import near_copies, repeated_passages
@@ -168,3 +169,19 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 60)] + [(9, 9), (None, 3)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == dict.fromkeys(range(101, 161), 100) | dict.fromkeys(range(6, 60), 5)
+
+
+def test_surroundings_are_compared_a_few_at_a_time(monkeypatch):
+    """Texts that share passages of 60 bytes, each between other bytes."""
+    monkeypatch.setattr(repeated_passages, "COMPARED", 20)
+    compare, sizes = repeated_passages.window_classes, []
+    monkeypatch.setattr(repeated_passages, "window_classes", lambda rows: sizes.append(len(rows)) or compare(rows))
+    draw = random.Random(7)
+    passages = ["".join(draw.choices("abcdefghij", k=60)) for _ in range(100)]
+    texts = ["".join(p + "".join(draw.choices("klmnopqrst", k=40)) for p in passages) for _ in range(2)]
+    block = pa.table({"block": pa.array([0, 0], pa.int64()), "row": [0, 1], "doc_id": [0, 1], "data": [t.encode() for t in texts]})
+    replies = repeated_passages.repeated_keys(repeated_passages.anchor_keys(block, 1))
+    spans = repeated_passages.earlier_spans(repeated_passages.surroundings(block, replies, 1))
+    kept = repeated_passages.without_spans(block, spans)
+    assert list(zip(kept["kept"].to_pylist(), kept["n_spans"].to_pylist(), strict=True)) == without_repeats(texts)
+    assert len(sizes) > 5 and max(sizes) <= 22
