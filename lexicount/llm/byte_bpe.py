@@ -3,11 +3,11 @@
 A BPE encoding is characterised by its neighbours: a token sequence is the
 encoding of its bytes exactly when no merge could have happened across any of
 its token boundaries. That makes encoding a finite-state job: read bytes, keep
-every token that may still be in progress together with the token before it,
-and drop what becomes impossible. `Transducer` compiles this on demand: a state
-is the set of live hypotheses with the tokens they have not agreed on yet, each
-(state, byte) step is computed once, and tokens are emitted as soon as all
-hypotheses share them, which the longest token of the vocabulary bounds.
+every token that may be in progress together with the token before it, and drop
+what becomes impossible. Of the tokens that end at a byte exactly one fits, so
+each state has a last token. `Transducer` compiles this on demand: each
+(state, byte) step is computed once, and the tokens of a word are its states'
+last tokens, read from its end backwards.
 
 `encode_text` and `decode_ids` are column functions, so they run inside any
 DataFrame plan, need no shuffle and hold one Arrow batch at a time. Ids travel
@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 # symbols (each with an optional leading space) and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-# Memory bounds of a running task (about 0.2 GB). Full tables of states and pairs take
-# nothing new: what is frequent came early. A full table of pieces starts anew.
-CACHED_PIECES = 100_000
-CACHED_STATES = 100_000
-CACHED_PAIRS = 150_000
+# Memory bounds of a running task (about 0.15 GB). Full tables of states and pairs take
+# nothing new: what is frequent came early. Pieces and words have a table each.
+CACHED_PIECES = 300_000
+CACHED_STATES = 50_000
+CACHED_PAIRS = 80_000
 # Ids decoded at a time.
 DECODE_STEP = 65_536
 
@@ -61,9 +61,9 @@ class Transducer:
         self._parts: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._edges: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
         self._fits: dict[tuple[bytes, bytes], bool] = {}
-        # A hypothesis is (token before, bytes of the token in progress, tokens not emitted yet).
-        # A state is its hypotheses and the steps known from it.
-        self.start = (((b"", b"", ()),), {})
+        # A hypothesis is (token before, bytes of the token in progress). A state is its
+        # hypotheses, the steps known from it, and the rank and length of its last token.
+        self.start = (((b"", b""),), {}, None)
         self.states = {self.start[0]: self.start}
 
     def parts(self, token: bytes) -> tuple[bytes, bytes] | None:
@@ -97,73 +97,79 @@ class Transducer:
         key = (left, right)
         known = self._fits.get(key)
         if known is None:
-            known, ranks, starts = True, self.ranks, self.edge(right, 0)
-            for a, a_end in self.edge(left, 1):
-                for b, b_end in starts:
-                    # Of two merges of the same rank the left one happens first.
-                    if (rank := ranks.get(a + b)) is not None and rank < a_end and rank <= b_end:
-                        known = False
+            known = not self.crossed(left, right)
             if len(self._fits) < CACHED_PAIRS:
                 self._fits[key] = known
         return known
 
-    def step(self, state: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
-        """The state after one more byte, and the tokens that are certain by then."""
-        live, ranks, one = [], self.ranks, bytes((byte,))
-        for before, partial, owed in state[0]:
-            grown = self.prefixes.get(partial + one)
-            if grown is None:
-                continue
-            live.append((before, grown, owed))
-            if grown in ranks and self.fits(before, grown):
-                live.append((grown, b"", (*owed, ranks[grown])))
-        # Every list of tokens begins with those that all hypotheses share.
-        shared = live[0][2] if live else ()
-        if shared and len(live) > 1:
-            shared = os.path.commonprefix([owed for _, _, owed in live])
-        if shared:
-            live = [(before, partial, owed[len(shared):]) for before, partial, owed in live]
+    def crossed(self, left: bytes, right: bytes) -> bool:
+        """Whether a merge would have happened across the boundary while both tokens grew."""
+        rank_of, starts = self.ranks.get, self.edge(right, 0)
+        for a, a_end in self.edge(left, 1):
+            for b, b_end in starts:
+                # Of two merges of the same rank the left one happens first.
+                if (rank := rank_of(a + b)) is not None and rank < a_end and rank <= b_end:
+                    return True
+        return False
+
+    def step(self, state: tuple, byte: int) -> tuple:
+        """The state after one more byte."""
+        live, last, ranks, prefixes, one = [], None, self.ranks, self.prefixes, bytes((byte,))
+        for before, partial in state[0]:
+            grown = prefixes.get(partial + one)
+            if grown is not None:
+                live.append((before, grown))
+                if last is None and grown in ranks and self.fits(before, grown):
+                    last = grown
+        live.append((last, b""))
         hypotheses = tuple(live)
         following = self.states.get(hypotheses)
         if following is None:
-            following = (hypotheses, {})
+            following = (hypotheses, {}, (ranks[last], len(last)))
             if len(self.states) >= CACHED_STATES:
-                return following, shared
+                return following
             self.states[hypotheses] = following
-        state[1][byte] = following, shared
-        return following, shared
+        state[1][byte] = following
+        return following
 
     def encode(self, word: bytes) -> list[int]:
         if word in self.ranks:
             return [self.ranks[word]]
-        state, out = self.start, []
+        state, last = self.start, []
         for byte in word:
-            state, tokens = state[1].get(byte) or self.step(state, byte)
-            if tokens:
-                out += tokens
-        # Exactly one hypothesis ends with the word.
-        out += next((owed for _, partial, owed in state[0] if not partial), ())
+            state = state[1].get(byte) or self.step(state, byte)
+            last.append(state[2])
+        out, at = [], len(word)
+        while at:
+            rank, length = last[at - 1]
+            out.append(rank)
+            at -= length
+        out.reverse()
         return out
 
-
     def clear(self) -> None:
         """Free all states at once: they lead to each other, which would keep them until a full collection."""
-        for _, steps in self.states.values():
+        for _, steps, _ in self.states.values():
             steps.clear()
         self.states = {self.start[0]: self.start}
 
 
 class Cache(dict):
-    """Text to packed ids (None where a text can't stand alone), filled on demand."""
+    """Text to packed ids (None where a text can't stand alone), filled on demand.
+
+    When half of the room is taken, entries retire; those asked for again come back.
+    """
 
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
+        self.retired: dict[str, bytes | None] = {}
 
     def __missing__(self, text: str) -> bytes | None:
-        packed = self.encode(text)
+        packed = self.retired[text] if text in self.retired else self.encode(text)
         if len(text) < 100:  # very long keys are rare and would fill the memory
-            if len(self) >= CACHED_PIECES:
+            if len(self) >= CACHED_PIECES // 2:
+                self.retired = dict(self)
                 self.clear()
             self[text] = packed
         return packed
@@ -172,11 +178,12 @@ class Cache(dict):
 def encoder(transducer: Transducer):
     """A function from text to packed ids, with tables that grow while it is used."""
     matches = regex.compile(SPLIT).findall
-
-    def word_ids(word: str) -> bytes:
-        return array("I", transducer.encode(word.encode("utf-8"))).tobytes()
+    words = Cache(lambda word: array("I", transducer.encode(word.encode("utf-8"))).tobytes())
+    word_ids = words.__getitem__
 
     def after_space(rest: str) -> bytes | None:
+        if rest.isalpha() and rest.isascii():
+            return word_ids(" " + rest)
         if rest.strip() != rest or not rest:
             return None
         return b"".join(map(word_ids, matches(" " + rest)))

@@ -118,3 +118,12 @@ def test_line_counts(docs):
         assert [r.n_chars for r in sorted(lines, key=lambda r: r.line_no)] == [
             len(line) for line in re.findall("[^\n]*\n|[^\n]+", text) or [""]
         ]
+
+
+def test_a_word_is_encoded_once_whatever_stands_behind_it(monkeypatch):
+    transducer, words = byte_bpe.Transducer({bytes([i]): i for i in range(256)}), []
+    encode = transducer.encode
+    monkeypatch.setattr(transducer, "encode", lambda word: words.append(word) or encode(word))
+    packed = byte_bpe.encoder(transducer)("a word word. word, (word) word")
+    assert np.frombuffer(packed, "<u4").tolist() == list(b"a word word. word, (word) word")
+    assert words.count(b" word") == 1
